@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 from urbanflow.plans import dashboard as d
 
+from conftest import data_root
 from support import assert_same_rows, duck_frame
 
 CASES = [
@@ -24,8 +27,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, mid_root, job, sql):
-    assert_same_rows(job(spark, mid_root), duck_frame(mid_root, sql))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, folder, job, sql):
+    root = os.path.join(data_root(), folder)
+    assert_same_rows(job(spark, root), duck_frame(root, sql))
 
 
 def test_newest_rows_use_take_ordered(spark, mid_root):
