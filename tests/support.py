@@ -32,7 +32,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
+            return None
         return float(f"{v:.10g}")
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v)
