@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
-from ..streaming import arrival, live
+from ..streaming import arrival, live, refresh
 
 
 def live_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +42,11 @@ def stream_until_arrival(spark: SparkSession, root: str) -> DataFrame:
     return arrival.stream_until_arrival(spark, root, new_run_dir(spark, "until-arrival"))
 
 
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the monitoring page, as the refresh job publishes it."""
+    return refresh.refresh(spark, root, new_run_dir(spark, "dashboard"))
+
+
 LIVE_COUNTS_SQL = """
 WITH names AS (SELECT * FROM (VALUES ('vehicle_data'), ('gps_data'), ('traffic_data'),
                                      ('weather_data'), ('emergency_data')) v(grp)),
