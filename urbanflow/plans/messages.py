@@ -14,7 +14,7 @@ from ..session import new_run_dir
 from ..sources.bus import capture_stream, publish, records_of
 from ..sources.tables import read_feed, read_messages, table_path
 from ..streaming.ingest import read_batches
-from .ingest import RECORD_KEY
+from .ingest import RECORD_KEY, narrow
 
 MAX_DELAY_S = 600  # a record is late when the bus got it over ten minutes after event time
 
@@ -75,23 +75,32 @@ SOURCE_SCHEMA = T.StructType([
 def topic_source(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
     """Read the capture's records as a stream from the start; one row per distinct record.
 
-    Copies of a record are removed within each micro-batch: a live bus never
-    delivers one offset in two batches, and a file capture keeps copies in one
-    file.  Each batch is written under its id, so a replay overwrites.
+    Copies of a record within a micro-batch collapse; a copy arriving in a
+    later batch is dropped by a lookup of the keys written so far, narrowed to
+    the batch's own keys.  Each batch is written under its id, so a replay
+    overwrites.
     """
     topics = topics or [FEEDS[f].topic_name for f in FEED_NAMES]
     out = new_run_dir(spark, "source")
+    path = f"{out}/records"
     stream = records_of(capture_stream(spark, table_path(root, "feed_messages")), topics)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.dropDuplicates(RECORD_KEY).write.mode("overwrite")
-         .parquet(f"{out}/records/batch_id={batch_id}"))
+        fresh = batch.dropDuplicates(RECORD_KEY).persist()
+        try:
+            keys = fresh.select(*RECORD_KEY)
+            earlier = read_batches(batch.sparkSession, path, SOURCE_SCHEMA, before=batch_id)
+            seen = narrow(earlier.select(*RECORD_KEY), keys, RECORD_KEY, keys.count())
+            (fresh.join(seen, RECORD_KEY, "left_anti").write.mode("overwrite")
+             .parquet(f"{path}/batch_id={batch_id}"))
+        finally:
+            fresh.unpersist()
 
     q = (stream.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_batches(spark, f"{out}/records", SOURCE_SCHEMA)
+    return read_batches(spark, path, SOURCE_SCHEMA)
 
 
 def fan_out(wide: DataFrame, feeds: list[FeedSpec], defaults: dict[str, object] | None = None,
