@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 
@@ -26,26 +27,33 @@ def time_bucket(ts: str | Column, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(t) / F.lit(seconds * 1_000_000))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def _zero(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(dtype)
 
 
-def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach per-(key, bucket) summary columns; NULL keys match each other."""
-    on = list(keys) + [BUCKET]
-    renamed = summary
-    for c in on:
-        renamed = renamed.withColumnRenamed(c, f"_r{c}")
-    cond = None
-    for c in on:
-        e = df[c].eqNullSafe(renamed[f"_r{c}"])
-        cond = e if cond is None else cond & e
-    out = df.join(renamed, cond, "left")
-    return out.drop(*[f"_r{c}" for c in on])
+def with_group_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add NULL-safe key columns: (value or a zero, is-NULL) per key.
+
+    Windows and joins both use exactly these columns, so the partitioning a
+    window creates is the one the join back needs, and only the small
+    per-bucket summary is shuffled for the join.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), _zero(dtype)))
+        df = df.withColumn(f"_n{i}", F.col(k).isNull())
+        cols += [f"_k{i}", f"_n{i}"]
+    return df, cols
+
+
+def _join_back(df: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Attach per-(key, bucket) summary columns with a plain equi-join."""
+    return df.join(summary, list(group) + [BUCKET], "left")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -57,15 +65,15 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     gets NULLs and ``has_prev`` false.
     """
     packed = F.struct(*[F.col(c).alias(c) for c in list(order) + list(carry)])
-    d = df.withColumn(BUCKET, bucket)
-    inner = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    d, group = with_group_key(df.withColumn(BUCKET, bucket), keys)
+    inner = Window.partitionBy(*group, BUCKET).orderBy(*order)
     d = d.withColumn("_prev", F.lag(packed).over(inner))
     # Last row of each bucket: the largest packed value, since order leads.
-    last = d.groupBy(*keys, BUCKET).agg(F.max(packed).alias("_last"))
+    last = d.groupBy(*group, BUCKET).agg(F.max(packed).alias("_last"))
     last = last.withColumn(
-        "_bprev", F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET))
+        "_bprev", F.lag("_last").over(Window.partitionBy(*group).orderBy(BUCKET))
     ).drop("_last")
-    d = _join_back(d, last, keys)
+    d = _join_back(d, last, group)
     prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_bprev"))
     d = d.withColumn("_p", prev)
     for c in carry:
@@ -73,7 +81,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for c in order:
         if c not in carry:
             d = d.withColumn(prefix + c, F.col("_p").getField(c))
-    return d.withColumn("has_prev", F.col("_p").isNotNull()).drop("_prev", "_bprev", "_p", BUCKET)
+    return d.withColumn("has_prev", F.col("_p").isNotNull()).drop(
+        "_prev", "_bprev", "_p", BUCKET, *group)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -83,30 +92,31 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
     With ``total_suffix``, also add each key's grand total as ``name + suffix``.
     """
-    d = df.withColumn(BUCKET, bucket)
+    d, group = with_group_key(df.withColumn(BUCKET, bucket), keys)
     for name, expr in values.items():
         d = d.withColumn(f"_v_{name}", expr)
-    inner = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    inner = (Window.partitionBy(*group, BUCKET).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for name in values:
         d = d.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(inner))
-    totals = d.groupBy(*keys, BUCKET).agg(
+    totals = d.groupBy(*group, BUCKET).agg(
         *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
-    before = (Window.partitionBy(*keys).orderBy(BUCKET)
+    before = (Window.partitionBy(*group).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
-    whole = Window.partitionBy(*keys)
+    whole = Window.partitionBy(*group)
     cols = []
     for name in values:
         cols.append(F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_o_{name}"))
         if total_suffix is not None:
             cols.append(F.sum(f"_t_{name}").over(whole).alias(f"_g_{name}"))
-    summary = totals.select(*keys, BUCKET, *cols)
-    d = _join_back(d, summary, keys)
+    summary = totals.select(*group, BUCKET, *cols)
+    d = _join_back(d, summary, group)
     for name in values:
         d = d.withColumn(name, F.col(f"_in_{name}") + F.col(f"_o_{name}"))
         if total_suffix is not None:
             d = d.withColumn(name + total_suffix, F.col(f"_g_{name}"))
-    drop = [c for c in d.columns if c.startswith(("_v_", "_in_", "_o_", "_g_"))] + [BUCKET]
+    drop = [c for c in d.columns if c.startswith(("_v_", "_in_", "_o_", "_g_"))]
+    drop += [BUCKET, *group]
     return d.drop(*drop)
 
 
