@@ -62,15 +62,26 @@ def encode_value(spec: FeedSpec) -> Column:
     """UTF-8 JSON bytes of the feed's declared fields (the ingest stamp excluded).
 
     Times are written as ISO-8601 text without offset, with microseconds only
-    when they are not zero; NULL fields are written as null.
+    when they are not zero; NULL fields are written as null and NaN as a bare
+    NaN.  Spark's JSON writer quotes NaN, so NaN fields are written as null
+    and that one token is then replaced; a key followed by ``:null`` cannot
+    occur inside a JSON string, where quotes are escaped.
     """
-    fields = []
+    fields, nan_fields = [], []
     for c in spec.columns:
         col = F.col(c.name)
         if isinstance(c.dtype, T.TimestampType):
             col = format_event_time(col)
+        elif isinstance(c.dtype, (T.DoubleType, T.FloatType)):
+            nan_fields.append(c.name)
+            col = F.when(~F.isnan(col), col)
         fields.append(col.alias(c.name))
-    return F.to_json(F.struct(*fields), ENCODE_OPTIONS).cast("binary")
+    text = F.to_json(F.struct(*fields), ENCODE_OPTIONS)
+    for name in nan_fields:
+        token = f'"{name}":null'
+        text = F.when(F.isnan(F.col(name)),
+                      F.replace(text, F.lit(token), F.lit(f'"{name}":NaN'))).otherwise(text)
+    return text.cast("binary")
 
 
 def encode_messages(df: DataFrame, spec: FeedSpec, topic: str | None = None) -> DataFrame:

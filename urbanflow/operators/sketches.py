@@ -36,7 +36,8 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float],
     x = F.when(~F.isnan(column), F.col(column))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     q = df.agg(F.percentile_approx(x, probs, accuracy).alias("_q"))
-    pairs = F.arrays_zip(probs.alias("probability"), F.col("_q").alias("value"))
+    none = F.array(*[F.lit(None).cast("double") for _ in probabilities])
+    pairs = F.arrays_zip(probs.alias("probability"), F.coalesce("_q", none).alias("value"))
     out = q.select(F.explode(pairs).alias("_p"))
     return out.select(F.col("_p.probability").alias("probability"),
                       F.col("_p.value").alias(column))
