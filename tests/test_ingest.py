@@ -97,3 +97,26 @@ def test_accepted_rows_fit_the_store(spark, ingested):
         assert rows.groupBy("id").count().where("count > 1").count() == 0
         for c in t.feed.bounded_text:
             assert rows.where(f"length({c.name}) > {c.max_chars}").count() == 0
+
+
+def test_field_errors_listed(spark, ingested):
+    _, targets = ingested
+    report = si.field_error_report(spark, list(targets.values()))
+    led = {t: si.ledger_rows(spark, targets[t]) for t in targets}
+    for r in report.collect():
+        assert r.field in FEEDS[r.feed].field_names
+        assert r.records <= led[r.feed].where("typed_error").count()
+    for t in targets:
+        # a nulled field always comes with a type error; a type error need not
+        # null a field (arrays, truncated or non-object values have none)
+        assert led[t].where("size(nulled_fields) > 0 AND NOT typed_error").count() == 0
+
+
+def test_fail_on_violation_stops_before_writing(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.001")
+    from urbanflow.sources.bus import capture_stream
+    targets = si.targets_for(root, str(tmp_path / "out"), ["vehicle_data"])
+    with pytest.raises(Exception):
+        si.run_feeds(spark, lambda: capture_stream(
+            spark, os.path.join(root, "feed_messages.parquet")), targets, on_violation="fail")
+    assert si.appended_rows(spark, targets[0]).count() == 0

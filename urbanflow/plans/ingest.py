@@ -13,9 +13,9 @@ this order, the first failed rule giving the reject reason:
                  batch of this run.
 
 Accepted records become rows of the feed table, stamped with one
-``processed_at`` per batch.  Every record also gets a ledger row (its outcome
-and whether it was malformed), which is what quality reports and cross-batch
-duplicate checks read.
+``processed_at`` per batch.  Every record also gets a ledger row: its outcome,
+whether it was malformed and which fields a type error turned to NULL.
+Quality reports and cross-batch duplicate checks read the ledger.
 
 Lookups into large tables (stored ids, earlier ledgers) first narrow the big
 side with a semi-join against the batch's own keys; the batch side is
@@ -27,17 +27,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..feeds import FeedSpec
 from ..functions.payload import CORRUPT, decode_value, malformed_flag, parse_fields
+from ..operators.quality import (check_lengths, narrow, require_key, stamp_processed_at,
+                                 unique_key)
 
 RECORD_KEY = ["topic", "partition", "offset"]
 REASONS = ["null_id", "too_long", "stored_id", "repeated_id"]
-# Largest number of batch keys sent to every task as a broadcast; above it the
-# lookups use shuffle joins.
-BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 @dataclass
@@ -46,16 +46,7 @@ class BatchResult:
 
     accepted: DataFrame  # declared columns + processed_at
     rejects: DataFrame   # topic, partition, offset, reason, value
-    ledger: DataFrame    # topic, partition, offset, id, outcome, malformed
-
-
-def _maybe_broadcast(df: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(df) if size <= BROADCAST_KEYS_LIMIT else df
-
-
-def narrow(big: DataFrame, keys: DataFrame, on: list[str], key_count: int) -> DataFrame:
-    """Rows of ``big`` whose key occurs in ``keys`` (a semi-join led by the batch)."""
-    return big.join(_maybe_broadcast(keys, key_count), on, "left_semi")
+    ledger: DataFrame    # record key, id, outcome, malformed, typed_error, nulled_fields
 
 
 def distinct_records(batch: DataFrame, topic: str) -> DataFrame:
@@ -63,38 +54,36 @@ def distinct_records(batch: DataFrame, topic: str) -> DataFrame:
     return batch.where(F.col("topic") == F.lit(topic)).dropDuplicates(RECORD_KEY)
 
 
+def _as_text(spec: FeedSpec) -> T.StructType:
+    return T.StructType([T.StructField(c.name, T.StringType()) for c in spec.columns])
+
+
 def parse_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Records with their text, the feed's fields and the malformed flag."""
+    """Records with their text, the feed's fields, the malformed flag and type errors.
+
+    ``nulled_fields`` lists the fields present with a value that the declared
+    type could not hold: the value reads as text but not as its type.
+    """
     text = decode_value("value")
     d = records.select(*RECORD_KEY, text.alias("value_text"))
     d = d.withColumn("_p", parse_fields(F.col("value_text"), spec))
+    d = d.withColumn("_t", F.from_json("value_text", _as_text(spec), {"mode": "PERMISSIVE"}))
+    nulled = F.filter(
+        F.array(*[F.when(F.col(f"_p.{c.name}").isNull() & F.col(f"_t.{c.name}").isNotNull(),
+                         F.lit(c.name)) for c in spec.columns]),
+        lambda x: x.isNotNull())
     return d.select(
         *RECORD_KEY, "value_text",
         *[F.col("_p").getField(c.name).alias(c.name) for c in spec.columns],
         malformed_flag(F.col("value_text"), F.col("_p")).alias("malformed"),
         F.col("_p").getField(CORRUPT).isNotNull().alias("_typed_error"),
+        nulled.alias("nulled_fields"),
     )
 
 
-def length_checks(spec: FeedSpec) -> tuple[Column, list[Column]]:
-    """(any field too long, fields with excess trailing spaces cut)."""
-    too_long = F.lit(False)
-    fixed = []
-    for c in spec.columns:
-        col = F.col(c.name)
-        if c.max_chars is None:
-            fixed.append(col.alias(c.name))
-            continue
-        over = F.length(F.rtrim(col)) > F.lit(c.max_chars)
-        too_long = too_long | F.coalesce(over, F.lit(False))
-        fixed.append(F.when(F.length(col) > F.lit(c.max_chars),
-                            F.substring(col, 1, c.max_chars)).otherwise(col).alias(c.name))
-    return too_long, fixed
-
-
 def prepare(batch: DataFrame, spec: FeedSpec, earlier_ledger: DataFrame | None = None
             ) -> DataFrame:
-    """Distinct, parsed records of the batch with the first two rules evaluated.
+    """Distinct, parsed records of the batch with the key and length rules evaluated.
 
     Records already in ``earlier_ledger`` (copies delivered in an earlier
     batch) are left out: each record is judged once.
@@ -104,57 +93,36 @@ def prepare(batch: DataFrame, spec: FeedSpec, earlier_ledger: DataFrame | None =
         keys = records.select(*RECORD_KEY)
         seen = narrow(earlier_ledger.select(*RECORD_KEY), keys, RECORD_KEY, keys.count())
         records = records.join(seen, RECORD_KEY, "left_anti")
-    parsed = parse_records(records, spec)
-    too_long, fixed = length_checks(spec)
-    return parsed.select(*RECORD_KEY, "value_text", "malformed", "_typed_error",
-                         F.col("id").isNull().alias("_null_id"),
-                         too_long.alias("_too_long"), *fixed)
+    parsed = require_key(parse_records(records, spec), spec.key)
+    return check_lengths(parsed, spec)
 
 
-def classify(prepared: DataFrame, stored: DataFrame, appended: DataFrame | None = None
-             ) -> DataFrame:
+def classify(prepared: DataFrame, stored: DataFrame, appended: DataFrame | None = None,
+             key: str = "id") -> DataFrame:
     """Every prepared record with ``reason`` (NULL for accepted records).
 
     ``stored`` holds the feed table as it was before the run and ``appended``
     the rows earlier batches of this run added.  ``prepared`` is read several
     times, so callers should persist it.
     """
-    d = prepared
-    candidates = d.where(~F.col("_null_id") & ~F.col("_too_long"))
-    cand_ids = candidates.select("id").distinct()
-    n_ids = cand_ids.count()
-    stored_hits = narrow(stored.select("id"), cand_ids, ["id"], n_ids).distinct()
-    d = d.join(stored_hits.withColumn("_stored", F.lit(True)), "id", "left")
-    # Smallest (partition, offset) per id among records passing the first
-    # three rules.  The per-id minimum is a partial aggregation and the
-    # join back runs on the full record key, so a very common id is not
-    # gathered into one task.
-    live = d.where(~F.col("_null_id") & ~F.col("_too_long") & F.col("_stored").isNull())
-    firsts = live.groupBy("id").agg(F.min(F.struct("partition", "offset")).alias("_m")).select(
-        "id", F.col("_m.partition").alias("partition"), F.col("_m.offset").alias("offset"),
-        F.lit(True).alias("_first"))
-    d = d.join(firsts, ["id", "partition", "offset"], "left")
-    earlier = F.lit(False)
-    if appended is not None:
-        earlier_hits = narrow(appended.select("id"), cand_ids, ["id"], n_ids).distinct()
-        d = d.join(earlier_hits.withColumn("_earlier", F.lit(True)), "id", "left")
-        earlier = F.coalesce(F.col("_earlier"), F.lit(False))
+    eligible = ~F.col("_null_id") & ~F.col("_too_long")
+    d = unique_key(prepared, eligible, stored, ["partition", "offset"], key, appended)
     reason = (F.when(F.col("_null_id"), F.lit("null_id"))
               .when(F.col("_too_long"), F.lit("too_long"))
-              .when(F.col("_stored").isNotNull(), F.lit("stored_id"))
-              .when(F.col("_first").isNull() | earlier, F.lit("repeated_id")))
+              .when(F.col("_stored"), F.lit("stored_id"))
+              .when(F.col("_repeated"), F.lit("repeated_id")))
     return d.withColumn("reason", reason)
 
 
 def split_outcomes(classified: DataFrame, spec: FeedSpec, processed_at) -> BatchResult:
     """Table rows, rejects and ledger of a classified batch."""
     ok = classified.where(F.col("reason").isNull())
-    accepted = ok.select(*[F.col(c) for c in spec.field_names],
-                         F.lit(processed_at).cast("timestamp").alias(spec.stamp_column))
+    accepted = stamp_processed_at(ok.select(*spec.field_names), processed_at,
+                                  spec.stamp_column)
     rejects = classified.where(F.col("reason").isNotNull()).select(
         *RECORD_KEY, "reason", F.col("value_text").alias("value"))
     ledger = classified.select(
         *RECORD_KEY, "id",
         F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
-        "malformed", F.col("_typed_error").alias("typed_error"))
+        "malformed", F.col("_typed_error").alias("typed_error"), "nulled_fields")
     return BatchResult(accepted, rejects, ledger)

@@ -76,3 +76,8 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: records, malformed, accepted and rejects by reason."""
     return si.outcome_report(spark, run_ingest(spark, root, FEED_NAMES))
+
+
+def ingest_field_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and field: records whose value had the wrong type and was stored as NULL."""
+    return si.field_error_report(spark, run_ingest(spark, root, FEED_NAMES))

@@ -14,7 +14,8 @@ from ..session import new_run_dir
 from ..sources.bus import capture_stream, publish, records_of
 from ..sources.tables import read_feed, read_messages, table_path
 from ..streaming.ingest import read_batches
-from .ingest import RECORD_KEY, narrow
+from ..operators.quality import narrow
+from .ingest import RECORD_KEY
 
 MAX_DELAY_S = 600  # a record is late when the bus got it over ten minutes after event time
 

@@ -12,7 +12,7 @@ Folder layout of one feed's output (``out_dir``)::
 
     table/batch_id=N/        accepted rows, the feed's stored columns
     quarantine/batch_id=N/   topic, partition, offset, reason, value
-    ledger/batch_id=N/       topic, partition, offset, id, outcome, malformed, typed_error
+    ledger/batch_id=N/       record key, id, outcome, malformed, typed_error, nulled_fields
     checkpoint/              the streaming query's offsets and commits
 """
 
@@ -40,6 +40,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("malformed", T.BooleanType()),
     T.StructField("typed_error", T.BooleanType()),
+    T.StructField("nulled_fields", T.ArrayType(T.StringType())),
 ])
 
 REJECT_SCHEMA = T.StructType([
@@ -92,21 +93,41 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+class RejectedRecords(RuntimeError):
+    """Raised when a feed ingest runs with ``on_violation="fail"`` and a record breaks a rule."""
+
+
 def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
-                 after_write: Callable[[int], None] | None = None):
-    """The ``foreachBatch`` function of one feed's ingest."""
+                 after_write: Callable[[int], None] | None = None,
+                 on_violation: str = "quarantine"):
+    """The ``foreachBatch`` function of one feed's ingest.
+
+    With ``on_violation="fail"`` a batch holding any rejected record stops the
+    stream before anything is written, instead of quarantining the record.
+    """
     spec = target.feed
 
+    def earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int):
+        if not exists(spark, path):
+            return None
+        return read_batches(spark, path, schema, before=batch_id)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stamp = clock()
         stored = read_parquet(spark, target.stored_path, spec.stored_schema)
-        appended = read_batches(spark, target.table_dir, spec.stored_schema, before=batch_id)
-        ledger = read_batches(spark, target.ledger_dir, LEDGER_SCHEMA, before=batch_id)
+        appended = earlier(spark, target.table_dir, spec.stored_schema, batch_id)
+        ledger = earlier(spark, target.ledger_dir, LEDGER_SCHEMA, batch_id)
         prepared = prepare(batch, spec, ledger).persist()
         classified = classify(prepared, stored, appended).persist()
         try:
             out = split_outcomes(classified, spec, stamp)
+            if on_violation == "fail":
+                bad = out.rejects.limit(1).collect()
+                if bad:
+                    raise RejectedRecords(
+                        f"{spec.name}: record {bad[0].partition}/{bad[0].offset} "
+                        f"rejected ({bad[0].reason})")
             part = f"batch_id={batch_id}"
             out.accepted.write.mode("overwrite").parquet(f"{target.table_dir}/{part}")
             out.rejects.write.mode("overwrite").parquet(f"{target.quarantine_dir}/{part}")
@@ -122,12 +143,13 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
 
 def start_feed(records: DataFrame, target: FeedTarget, available_now: bool = True,
                processing_time: str | None = None, clock: Callable[[], datetime] = utc_now,
-               after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+               after_write: Callable[[int], None] | None = None,
+               on_violation: str = "quarantine") -> StreamingQuery:
     """Start one feed's ingest over a stream of bus records."""
     spec = target.feed
     stream = records.where(F.col("topic") == F.lit(spec.topic_name))
     w = (stream.writeStream.queryName(f"ingest_{spec.name}")
-         .foreachBatch(batch_writer(target, clock, after_write))
+         .foreachBatch(batch_writer(target, clock, after_write, on_violation))
          .option("checkpointLocation", target.checkpoint_dir))
     if available_now:
         w = w.trigger(availableNow=True)
@@ -139,7 +161,8 @@ def start_feed(records: DataFrame, target: FeedTarget, available_now: bool = Tru
 def run_feeds(spark: SparkSession, records: Callable[[], DataFrame],
               targets: list[FeedTarget], available_now: bool = True,
               clock: Callable[[], datetime] = utc_now,
-              after_write: Callable[[str, int], None] | None = None) -> None:
+              after_write: Callable[[str, int], None] | None = None,
+              on_violation: str = "quarantine", processing_time: str | None = None) -> None:
     """Run one streaming query per feed from one entry point.
 
     ``records`` builds the record stream; each feed gets its own query and
@@ -150,7 +173,8 @@ def run_feeds(spark: SparkSession, records: Callable[[], DataFrame],
     try:
         for t in targets:
             hook = (lambda bid, name=t.feed.name: after_write(name, bid)) if after_write else None
-            queries.append(start_feed(records(), t, available_now, clock=clock, after_write=hook))
+            queries.append(start_feed(records(), t, available_now, processing_time, clock=clock,
+                                      after_write=hook, on_violation=on_violation))
         if available_now:
             for q in queries:
                 q.awaitTermination()
@@ -190,6 +214,17 @@ def ledger_rows(spark: SparkSession, target: FeedTarget) -> DataFrame:
     return read_batches(spark, target.ledger_dir, LEDGER_SCHEMA)
 
 
+def field_error_report(spark: SparkSession, targets: list[FeedTarget]) -> DataFrame:
+    """Per feed and field: records where a type error turned the field to NULL."""
+    parts = [ledger_rows(spark, t).select(F.lit(t.feed.name).alias("feed"),
+                                          F.explode("nulled_fields").alias("field"))
+             for t in targets]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("feed", "field").agg(F.count(F.lit(1)).alias("records"))
+
+
 def outcome_report(spark: SparkSession, targets: list[FeedTarget]) -> DataFrame:
     """Per feed: records, malformed, accepted and rejects by reason, from the ledgers."""
     parts = []
