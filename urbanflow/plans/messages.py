@@ -40,16 +40,22 @@ _TIME_FIELDS = T.StructType([T.StructField("id", T.StringType()),
 
 def late_records(messages: DataFrame, topics: list[str], max_delay_s: float = MAX_DELAY_S
                  ) -> DataFrame:
-    """Records whose broker time is over ``max_delay_s`` after their event time."""
-    recs = distinct_records(messages, topics)
+    """Records whose broker time is over ``max_delay_s`` after their event time.
+
+    Copies of a record are identical rows, so the late ones are found first and
+    only those are de-duplicated: the shuffle carries the few late records,
+    not the whole bus.
+    """
+    recs = messages.where(F.col("topic").isin(topics))
     p = F.from_json(decode_value("value"), _TIME_FIELDS, PARSE_OPTIONS)
     d = recs.select(*RECORD_KEY, F.col("timestamp").alias("broker_time"), p.alias("_p"))
     d = d.select(*RECORD_KEY, F.col("_p.id").alias("id"),
                  F.col("_p.timestamp").alias("event_time"), "broker_time")
     delay = (F.unix_micros("broker_time") - F.unix_micros("event_time")).cast("double") / 1e6
-    return (d.withColumn("delay_s", delay)
+    late = (d.withColumn("delay_s", delay)
             .where(F.col("event_time").isNotNull() & (F.col("delay_s") > F.lit(float(max_delay_s))))
             .select(*RECORD_KEY, "id", "event_time", "broker_time", "delay_s"))
+    return late.dropDuplicates(RECORD_KEY)
 
 
 def late_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,28 +36,32 @@ STATE_SCHEMA = T.StructType([
 
 def _cut(key: tuple, chunks: Iterator[pd.DataFrame], st: GroupState) -> Iterator[pd.DataFrame]:
     arrived, sum_dlat, sum_dlon, last_seq = (st.get if st.exists else (False, 0, 0, -(2 ** 62)))
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    if arrived or pdf.empty:
+    if arrived:
         return
+    pdf = pd.concat(list(chunks), ignore_index=True)
     pdf = pdf.drop_duplicates("seq").sort_values("seq")
     pdf = pdf[pdf["seq"] > last_seq]
-    out = []
-    for row in pdf.itertuples(index=False):
-        sum_dlat += int(row.dlat_e6)
-        sum_dlon += int(row.dlon_e6)
-        last_seq = int(row.seq)
-        lat = (int(round(row.origin_lat * 1_000_000)) + sum_dlat) / 1e6
-        lon = (int(round(row.origin_lon * 1_000_000)) + sum_dlon) / 1e6
-        dest = row.dest_lat
-        if dest is not None and not pd.isna(dest):
-            north = dest > row.origin_lat
-            if (lat >= dest) if north else (lat <= dest):
-                arrived = True
-                break
-        out.append((key[0], last_seq, lat, lon))
-    st.update((arrived, sum_dlat, sum_dlon, last_seq))
-    if out:
-        yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
+    if pdf.empty:
+        return
+    origin_lat, origin_lon = float(pdf["origin_lat"].iloc[0]), float(pdf["origin_lon"].iloc[0])
+    dest = pdf["dest_lat"].iloc[0]
+    lat_e6 = round(origin_lat * 1_000_000) + sum_dlat + pdf["dlat_e6"].astype("int64").cumsum()
+    lon_e6 = round(origin_lon * 1_000_000) + sum_dlon + pdf["dlon_e6"].astype("int64").cumsum()
+    lat, lon = lat_e6.to_numpy() / 1e6, lon_e6.to_numpy() / 1e6
+    n = len(pdf)
+    stop = n
+    if dest is not None and not pd.isna(dest):
+        hit = lat >= dest if dest > origin_lat else lat <= dest
+        if hit.any():
+            stop = int(np.argmax(hit))
+            arrived = True
+    seqs = pdf["seq"].to_numpy()
+    last = stop if arrived else n - 1
+    st.update((arrived, int(lat_e6.iloc[last]) - round(origin_lat * 1_000_000),
+               int(lon_e6.iloc[last]) - round(origin_lon * 1_000_000), int(seqs[last])))
+    if stop > 0:
+        yield pd.DataFrame({"journey_id": key[0], "seq": seqs[:stop],
+                            "latitude": lat[:stop], "longitude": lon[:stop]})
 
 
 def until_arrival_stream(steps: DataFrame, journeys: DataFrame) -> DataFrame:
