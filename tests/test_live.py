@@ -109,3 +109,18 @@ def test_replayed_batch_changes_nothing(spark, split_root):
         os.remove(crc)
     again = live.incident_status(spark, dst, out, max_files=1)
     assert sorted(map(tuple, again.collect())) == want
+
+
+def test_compaction_keeps_the_table(spark, split_root):
+    from urbanflow.operators import incidents as inc
+    from urbanflow.streaming import state
+    src, dst = split_root
+    out = _out(spark)
+    before = live.incident_status(spark, dst, out, max_files=1)
+    want = sorted(map(tuple, before.collect()))
+    path = f"{out}/table"
+    upto = state.compact(spark, path, live.INCIDENT_SCHEMA, inc.merge_records,
+                         f"{out}/checkpoint")
+    assert upto is not None
+    after = state.read_merged(spark, path, live.INCIDENT_SCHEMA, inc.merge_records)
+    assert sorted(map(tuple, after.select(*inc.REPORT_COLUMNS).collect())) == want

@@ -5,8 +5,8 @@ timestamp with NULL earliest, then processed_at, then id), the first report
 time and the number of rows merged.  Records merge associatively and
 commutatively, so a table of records can absorb batches of new rows in any
 order and grouping.  Each row must be merged once: the streaming job writes
-each micro-batch's merged table under the batch id, so a replayed batch
-rebuilds the same version instead of adding its rows again.
+each micro-batch's records under the batch id, so a replayed batch replaces
+its own records instead of adding its rows again.
 """
 
 from __future__ import annotations
@@ -47,8 +47,13 @@ def summarize(rows: DataFrame) -> DataFrame:
 
 def merge(records: DataFrame, more: DataFrame) -> DataFrame:
     """Merge two record tables; a record changes only for a later current row."""
-    both = records.select(*RECORD_COLUMNS).unionByName(more.select(*RECORD_COLUMNS))
-    agg = both.groupBy("incident_id").agg(
+    return merge_records(records.select(*RECORD_COLUMNS).unionByName(
+        more.select(*RECORD_COLUMNS)))
+
+
+def merge_records(records: DataFrame) -> DataFrame:
+    """Fold a table of records that may hold several per incident."""
+    agg = records.select(*RECORD_COLUMNS).groupBy("incident_id").agg(
         _current("last_timestamp", "last_processed_at", "last_id"),
         F.min("opened_at").alias("opened_at"),
         F.sum("updates").alias("updates"))

@@ -7,8 +7,11 @@ aggregates are small (one row per group), so every micro-batch publishes the
 complete result as a new snapshot.
 
 Keyed tables (latest reading per device, incident status, activity sessions)
-and the newest-N list are merged per micro-batch into a versioned table
-(:mod:`urbanflow.streaming.state`), which makes a replayed batch harmless.
+are merged on read: each micro-batch writes only its own partial result under
+its batch id, and readers fold those with the table's associative merge
+(:mod:`urbanflow.streaming.state`).  A batch costs the size of the batch, and a
+replayed batch overwrites its own result.  The newest-N list is small and kept
+as one version per batch.
 """
 
 from __future__ import annotations
@@ -170,19 +173,22 @@ def latest_per_device(rows: DataFrame) -> DataFrame:
 
 def device_latest(spark: SparkSession, root: str, out_dir: str, available_now: bool = True,
                   processing_time: str | None = "5 seconds",
-                max_files: int | None = None) -> DataFrame:
-    """Latest reading per device, upserted into a state table after every batch."""
+                  max_files: int | None = None) -> DataFrame:
+    """Latest reading per device, upserted after every batch (merged on read).
+
+    Each batch writes only its own latest row per device; the table is the
+    latest over those, so a late row replaces the current one only if it is
+    later, whatever order the batches came in.
+    """
     path = f"{out_dir}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_version(batch.sparkSession, path, DEVICE_LATEST_SCHEMA, batch_id)
-        merged = latest_per_device(prev.unionByName(latest_per_device(batch)))
-        state.write_version(merged, path, batch_id)
+        state.append_delta(latest_per_device(batch), path, batch_id)
 
     rows = stream_feed(spark, root, "vehicle_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
     _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
-    return state.latest_version(spark, path, DEVICE_LATEST_SCHEMA)
+    return state.read_merged(spark, path, DEVICE_LATEST_SCHEMA, latest_per_device)
 
 
 # ---------------------------------------------------------------- incidents
@@ -198,18 +204,23 @@ INCIDENT_SCHEMA = T.StructType([
 
 def incident_status(spark: SparkSession, root: str, out_dir: str, available_now: bool = True,
                     processing_time: str | None = "5 seconds",
-                max_files: int | None = None) -> DataFrame:
-    """Incident table keyed by incident id, merged with every micro-batch."""
+                    max_files: int | None = None) -> DataFrame:
+    """Incident table keyed by incident id, merged with every micro-batch.
+
+    Each batch writes the records of its own rows; reading merges them with
+    the incident merge rule (a later current row wins, counts add up), and a
+    replayed batch overwrites its own records instead of adding them again.
+    """
     path = f"{out_dir}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_version(batch.sparkSession, path, INCIDENT_SCHEMA, batch_id)
-        state.write_version(inc.merge(prev, inc.summarize(batch)), path, batch_id)
+        state.append_delta(inc.summarize(batch), path, batch_id)
 
     rows = stream_feed(spark, root, "emergency_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
     _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
-    return state.latest_version(spark, path, INCIDENT_SCHEMA).select(*inc.REPORT_COLUMNS)
+    return state.read_merged(spark, path, INCIDENT_SCHEMA, inc.merge_records).select(
+        *inc.REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- sessions
@@ -223,28 +234,21 @@ SESSION_SCHEMA = T.StructType([
 
 def device_sessions(spark: SparkSession, root: str, out_dir: str, gap_s: float = 600,
                     available_now: bool = True, processing_time: str | None = "1 minute",
-                            max_files: int | None = None) -> DataFrame:
+                    max_files: int | None = None) -> DataFrame:
     """Activity sessions per device, refolded as late readings merge or split them.
 
-    Each batch's readings become sessions on their own; those are merged with
-    the stored sessions of the same devices.  Merging spans is exact, so the
-    table always equals the sessions of all readings read so far.
+    Each batch writes the sessions of its own readings.  Reading merges all
+    of them: spans closer than the gap join, so the result always equals the
+    sessions of all readings read so far, however they were split.
     """
     path = f"{out_dir}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_version(batch.sparkSession, path, SESSION_SCHEMA, batch_id)
-        fresh = dev.sessions(batch, gap_s).select(*SESSION_SCHEMA.names)
-        touched = fresh.select("device_id").distinct()
-        keep = prev.join(touched, prev["device_id"].eqNullSafe(touched["device_id"]),
-                         "left_anti")
-        redo = prev.join(touched, prev["device_id"].eqNullSafe(touched["device_id"]),
-                         "left_semi")
-        merged = dev.merge_sessions(redo.unionByName(fresh), gap_s)
-        state.write_version(keep.unionByName(merged.select(*SESSION_SCHEMA.names)), path,
-                            batch_id)
+        state.append_delta(dev.sessions(batch, gap_s).select(*SESSION_SCHEMA.names), path,
+                           batch_id)
 
     rows = stream_feed(spark, root, "vehicle_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
     _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
-    return state.latest_version(spark, path, SESSION_SCHEMA)
+    return state.read_merged(spark, path, SESSION_SCHEMA,
+                             lambda d: dev.merge_sessions(d, gap_s).select(*SESSION_SCHEMA.names))
