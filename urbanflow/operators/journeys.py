@@ -9,10 +9,10 @@ seconds and micro-degrees until the final division, so they are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordered import previous_row, running_sum
+from .ordered import BUCKET, running_sum
 
 SEQ_BUCKET = 4096  # steps per bucket of a journey's running sums
 EARTH_RADIUS_KM = 6371.0088  # mean earth radius for great-circle lengths
@@ -22,30 +22,46 @@ def seq_bucket(size: int = SEQ_BUCKET) -> Column:
     return F.floor(F.col("seq") / F.lit(size))
 
 
-def distinct_steps(steps: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Steps once each, joined to their journey; steps of unknown journeys drop out."""
-    s = steps.dropDuplicates(["journey_id", "seq"]).drop("device_id")
-    j = journeys.select("journey_id", "device_id", "start_time", "origin_lat", "origin_lon",
-                        "dest_lat")
-    return s.join(j, "journey_id", "inner")
-
+def rebuild(steps: DataFrame, journeys: DataFrame, bucket_size: int = SEQ_BUCKET) -> DataFrame:
+    """Every distinct step with its rebuilt time (``timestamp``) and position.
 
-def rebuild(steps: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Every distinct step with its rebuilt time (``timestamp``) and position."""
-    d = distinct_steps(steps, journeys)
-    d = running_sum(d, ["journey_id"], ["seq"], {
+    Steps are partitioned once by (journey, seq range); copies are dropped and
+    running sums taken inside that partitioning, and the per-range totals are
+    joined back on the same keys.  The journeys table is then joined once; it
+    leaves the rows partitioned by journey, which every later per-journey step
+    (first arrival, cut-off, lengths) reuses without another shuffle.  Also
+    returns ``first_step`` and the previous position (``prev_latitude``,
+    ``prev_longitude``), the origin for the first step.
+    """
+    s = (steps.select("journey_id", "seq", "gap_s", "dlat_e6", "dlon_e6")
+         .where(F.col("journey_id").isNotNull() & F.col("seq").isNotNull())
+         .withColumn(BUCKET, seq_bucket(bucket_size))
+         .repartition("journey_id", BUCKET)
+         .dropDuplicates(["journey_id", BUCKET, "seq"]))
+    s = running_sum(s, ["journey_id"], ["seq"], {
         "_secs": F.coalesce(F.col("gap_s").cast("long"), F.lit(0)),
         "_dlat": F.col("dlat_e6").cast("long"),
         "_dlon": F.col("dlon_e6").cast("long"),
-    }, seq_bucket())
+        "_n": F.lit(1).cast("long"),
+    }, None, nullable_keys=False)
+    j = journeys.select("journey_id", "device_id", "start_time", "origin_lat", "origin_lon",
+                        "dest_lat")
+    d = s.join(j, "journey_id")
     lat0 = F.round(F.col("origin_lat") * F.lit(1_000_000)).cast("long")
     lon0 = F.round(F.col("origin_lon") * F.lit(1_000_000)).cast("long")
+    first = F.col("_n") == 1
+    lat, lon = lat0 + F.col("_dlat"), lon0 + F.col("_dlon")
     return d.select(
         "journey_id", "device_id", "seq", "origin_lat", "origin_lon", "dest_lat",
         F.timestamp_micros(F.unix_micros("start_time") + F.col("_secs") * F.lit(1_000_000))
         .alias("timestamp"),
-        ((lat0 + F.col("_dlat")) / F.lit(1e6)).alias("latitude"),
-        ((lon0 + F.col("_dlon")) / F.lit(1e6)).alias("longitude"),
+        (lat / F.lit(1e6)).alias("latitude"),
+        (lon / F.lit(1e6)).alias("longitude"),
+        first.alias("first_step"),
+        F.when(first, F.col("origin_lat"))
+        .otherwise((lat - F.col("dlat_e6")) / F.lit(1e6)).alias("prev_latitude"),
+        F.when(first, F.col("origin_lon"))
+        .otherwise((lon - F.col("dlon_e6")) / F.lit(1e6)).alias("prev_longitude"),
     )
 
 
@@ -61,26 +77,24 @@ def arrived(lat: Column | str = "latitude") -> Column:
                       F.lit(False))
 
 
-def first_arrivals(track: DataFrame) -> DataFrame:
-    """Per journey: its number of steps and its first arrived step and time."""
-    first = F.min(F.when(arrived(), F.struct(F.col("seq").alias("seq"),
-                                             F.col("timestamp").alias("ts"))))
-    return track.groupBy("journey_id").agg(
-        F.count(F.lit(1)).alias("steps"), first.alias("_first"))
-
-
 def until_arrival(track: DataFrame) -> DataFrame:
-    """Steps before each journey's first arrived step (all steps if it never arrives)."""
-    firsts = first_arrivals(track).select(
-        "journey_id", F.col("_first").getField("seq").alias("_stop"))
-    t = track.join(firsts, "journey_id", "left")
+    """Steps before each journey's first arrived step (all steps if it never arrives).
+
+    The first arrival is a window minimum per journey: the track is already
+    partitioned by journey, so this adds no shuffle and computes the track once.
+    """
+    stop = F.min(F.when(arrived(), F.col("seq"))).over(Window.partitionBy("journey_id"))
+    t = track.withColumn("_stop", stop)
     keep = F.col("_stop").isNull() | (F.col("seq") < F.col("_stop"))
     return t.where(keep).select("journey_id", "seq", "latitude", "longitude")
 
 
 def arrival_report(track: DataFrame, journeys: DataFrame) -> DataFrame:
-    firsts = first_arrivals(track)
-    return firsts.join(journeys.select("journey_id", "device_id"), "journey_id").select(
+    firsts = track.groupBy("journey_id", "device_id").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.min(F.when(arrived(), F.struct(F.col("seq").alias("seq"),
+                                         F.col("timestamp").alias("ts")))).alias("_first"))
+    return firsts.select(
         "journey_id", "device_id",
         F.col("_first").getField("seq").alias("arrival_seq"),
         F.col("_first").getField("ts").alias("arrival_time"),
@@ -97,12 +111,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 def track_lengths(track: DataFrame, journeys: DataFrame) -> DataFrame:
     """Great-circle length of each journey from its origin through its steps."""
-    d = previous_row(track, ["journey_id"], ["seq"], ["latitude", "longitude"], seq_bucket())
-    lat0 = F.when(F.col("has_prev"), F.col("prev_latitude")).otherwise(F.col("origin_lat"))
-    lon0 = F.when(F.col("has_prev"), F.col("prev_longitude")).otherwise(F.col("origin_lon"))
-    legs = d.select("journey_id", haversine_km(lat0, lon0, F.col("latitude"),
-                                               F.col("longitude")).alias("_km"))
-    per = legs.groupBy("journey_id").agg(F.count(F.lit(1)).alias("steps"),
-                                         F.sum("_km").alias("distance_km"))
-    return per.join(journeys.select("journey_id", "device_id"), "journey_id").select(
-        "journey_id", "device_id", "steps", "distance_km")
+    legs = track.select("journey_id", "device_id", haversine_km(
+        F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"),
+        F.col("longitude")).alias("_km"))
+    return legs.groupBy("journey_id", "device_id").agg(
+        F.count(F.lit(1)).alias("steps"), F.sum("_km").alias("distance_km"))

@@ -35,13 +35,22 @@ def _zero(dtype: T.DataType) -> Column:
     return F.lit(0).cast(dtype)
 
 
-def with_group_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def group_columns(keys: Sequence[str]) -> list[str]:
+    """Names of the NULL-safe key columns ``with_group_key`` adds for ``keys``."""
+    return [name for i in range(len(keys)) for name in (f"_k{i}", f"_n{i}")]
+
+
+def with_group_key(df: DataFrame, keys: Sequence[str], nullable: bool = True
+                   ) -> tuple[DataFrame, list[str]]:
     """Add NULL-safe key columns: (value or a zero, is-NULL) per key.
 
     Windows and joins both use exactly these columns, so the partitioning a
     window creates is the one the join back needs, and only the small
-    per-bucket summary is shuffled for the join.
+    per-bucket summary is shuffled for the join.  Keys that cannot be NULL
+    are used as they are, which keeps a partitioning on them usable.
     """
+    if not nullable:
+        return df, list(keys)
     cols = []
     for i, k in enumerate(keys):
         dtype = df.schema[k].dataType
@@ -57,15 +66,18 @@ def _join_back(df: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataF
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 carry: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+                 carry: Sequence[str], bucket: Column, prefix: str = "prev_",
+                 nullable_keys: bool = True, keep_group: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous row.
 
     Rows are ordered by ``order`` (ascending, never NULL) within each key;
     ``bucket`` must not decrease along that order.  The first row of a key
-    gets NULLs and ``has_prev`` false.
+    gets NULLs and ``has_prev`` false.  With ``keep_group`` the key columns and
+    ``_bucket`` stay, so a following ``running_sum(..., group=...)`` reuses
+    the partitioning instead of shuffling again.
     """
     packed = F.struct(*[F.col(c).alias(c) for c in list(order) + list(carry)])
-    d, group = with_group_key(df.withColumn(BUCKET, bucket), keys)
+    d, group = with_group_key(df.withColumn(BUCKET, bucket), keys, nullable_keys)
     inner = Window.partitionBy(*group, BUCKET).orderBy(*order)
     d = d.withColumn("_prev", F.lag(packed).over(inner))
     # Last row of each bucket: the largest packed value, since order leads.
@@ -81,18 +93,28 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for c in order:
         if c not in carry:
             d = d.withColumn(prefix + c, F.col("_p").getField(c))
-    return d.withColumn("has_prev", F.col("_p").isNotNull()).drop(
-        "_prev", "_bprev", "_p", BUCKET, *group)
+    own = [] if (not nullable_keys or keep_group) else group
+    d = d.withColumn("has_prev", F.col("_p").isNotNull()).drop("_prev", "_bprev", "_p", *own)
+    return d if keep_group else d.drop(BUCKET)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                values: dict[str, Column], bucket: Column, total_suffix: str | None = None
-                ) -> DataFrame:
+                values: dict[str, Column], bucket: Column | None, total_suffix: str | None = None,
+                nullable_keys: bool = True, keep_bucket: bool = False,
+                group: Sequence[str] | None = None) -> DataFrame:
     """Add an inclusive running sum per key for each named value expression.
 
     With ``total_suffix``, also add each key's grand total as ``name + suffix``.
+    ``bucket=None`` uses a ``_bucket`` column the frame already has (for
+    example one it is partitioned on); ``keep_bucket`` leaves it in place.
+    ``group`` names key columns the frame already has (from ``previous_row``
+    with ``keep_group``); they are used as they are and dropped at the end.
     """
-    d, group = with_group_key(df.withColumn(BUCKET, bucket), keys)
+    base = df if bucket is None else df.withColumn(BUCKET, bucket)
+    if group is not None:
+        d, group, nullable_keys = base, list(group), True
+    else:
+        d, group = with_group_key(base, keys, nullable_keys)
     for name, expr in values.items():
         d = d.withColumn(f"_v_{name}", expr)
     inner = (Window.partitionBy(*group, BUCKET).orderBy(*order)
@@ -116,7 +138,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
         if total_suffix is not None:
             d = d.withColumn(name + total_suffix, F.col(f"_g_{name}"))
     drop = [c for c in d.columns if c.startswith(("_v_", "_in_", "_o_", "_g_"))]
-    drop += [BUCKET, *group]
+    if not keep_bucket:
+        drop.append(BUCKET)
+    if nullable_keys:
+        drop += group
     return d.drop(*drop)
 
 

@@ -10,14 +10,19 @@ from ..sources.tables import read_feed
 
 
 def daily_feed_volumes(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per feed and UTC day (NULL day for rows without a time)."""
-    parts = [read_feed(spark, root, f).groupBy(F.to_date("timestamp").alias("day"))
-             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(f).alias("feed"), "day", "rows")
+    """Rows per feed and UTC day (NULL day for rows without a time).
+
+    The five tables are projected to (feed, day) and counted in one grouped
+    aggregation; each task pre-aggregates, so one row per feed, day and task
+    crosses the shuffle.
+    """
+    parts = [read_feed(spark, root, f).select(F.lit(f).alias("feed"),
+                                              F.to_date("timestamp").alias("day"))
              for f in FEED_NAMES]
-    out = parts[0]
+    u = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        u = u.unionByName(p)
+    return u.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def feed_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
