@@ -76,10 +76,18 @@ def top_groups(df: DataFrame, column: str, n: int, count_name: str = "readings")
 
 def counts_by_table(tables: dict[str, DataFrame], label: str = "feed",
                     name: str = "c") -> DataFrame:
-    """One row per named table with its row count; empty tables give 0."""
-    parts = [count_rows(df, name).select(F.lit(t).alias(label), F.col(name))
-             for t, df in tables.items()]
-    out = parts[0]
+    """One row per named table with its row count; empty tables give 0.
+
+    The tables are tagged and unioned, then counted in one grouped
+    aggregation (one partial count per table and task crosses the shuffle).
+    Names are joined from a small list so a table with no rows still appears.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    parts = [df.select(F.lit(t).alias(label)) for t, df in tables.items()]
+    u = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        u = u.unionByName(p)
+    counts = u.groupBy(label).agg(F.count(F.lit(1)).alias(name))
+    names = spark.createDataFrame([(t,) for t in tables], f"{label} string")
+    return names.join(counts, label, "left").select(
+        label, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name))

@@ -13,12 +13,17 @@ SPEED_PROBABILITIES = [0.5, 0.9, 0.99]
 
 
 def approx_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
-    parts = [ops.approx_distinct(read_feed(spark, root, f), "device_id", "approx_devices")
-             .select(F.lit(f).alias("feed"), "approx_devices") for f in FEED_NAMES]
-    out = parts[0]
+    """Estimated distinct devices per feed, from one grouped sketch aggregation."""
+    parts = [read_feed(spark, root, f).select(F.lit(f).alias("feed"), "device_id")
+             for f in FEED_NAMES]
+    u = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        u = u.unionByName(p)
+    est = u.groupBy("feed").agg(
+        F.approx_count_distinct("device_id", ops.DISTINCT_RSD).cast("long").alias("n"))
+    names = spark.createDataFrame([(f,) for f in FEED_NAMES], "feed string")
+    return names.join(est, "feed", "left").select(
+        "feed", F.coalesce("n", F.lit(0)).cast("long").alias("approx_devices"))
 
 
 def approx_distinct_cameras(spark: SparkSession, root: str) -> DataFrame:
