@@ -54,3 +54,11 @@ def test_dashboard_refresh_figures(spark, files, tmp_path):
     assert_same_rows(recent, duck_frame(root, dashboard.RECENT_VEHICLE_EVENTS_SQL), ordered=True)
     shares = figs.where("figure = 'weather_share'").agg(F.sum("value")).collect()[0][0]
     assert abs(shares - 1.0) < 1e-9
+
+
+def test_command_line_lists_and_runs_jobs(capsys):
+    from urbanflow.__main__ import jobs, main
+    table = jobs()
+    assert {"weather_condition_counts", "tick_join", "stream_all_feeds"} <= set(table)
+    main(["weather_condition_counts", os.path.join(data_root(), "sf0.001"), "--show", "3"])
+    assert "weather_condition" in capsys.readouterr().out
