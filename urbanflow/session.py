@@ -34,6 +34,15 @@ SCALE_SETTINGS = {
 
 
 def build_session(master: str | None = None, app: str = "urbanflow", **conf) -> SparkSession:
+    """A session with the large-input defaults, or the running one unchanged.
+
+    A session that already runs keeps its own settings; only the time zone
+    is pinned.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        pin_result_settings(active)
+        return active
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
