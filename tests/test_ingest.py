@@ -117,6 +117,6 @@ def test_fail_on_violation_stops_before_writing(spark, tmp_path):
     from urbanflow.sources.bus import capture_stream
     targets = si.targets_for(root, str(tmp_path / "out"), ["vehicle_data"])
     with pytest.raises(Exception):
-        si.run_feeds(spark, lambda: capture_stream(
+        si.run_feeds(spark, lambda topic: capture_stream(
             spark, os.path.join(root, "feed_messages.parquet")), targets, on_violation="fail")
     assert si.appended_rows(spark, targets[0]).count() == 0

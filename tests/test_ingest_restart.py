@@ -35,7 +35,7 @@ def test_restart_and_replay_equal_one_run(spark):
     glob = f"{work}/capture/*"
 
     targets = si.targets_for(root, f"{work}/out")
-    si.run_feeds(spark, lambda: capture_stream(spark, glob), targets)   # first arrival, clean stop
+    si.run_feeds(spark, lambda topic: capture_stream(spark, glob), targets)   # first arrival, clean stop
 
     msgs.where(~cut).write.parquet(f"{work}/capture/arrival=2")
 
@@ -43,11 +43,11 @@ def test_restart_and_replay_equal_one_run(spark):
         raise Crash(f"{feed} {batch_id}")
 
     with pytest.raises(Exception):
-        si.run_feeds(spark, lambda: capture_stream(spark, glob), targets, after_write=crash)
-    si.run_feeds(spark, lambda: capture_stream(spark, glob), targets)   # restart, replays
+        si.run_feeds(spark, lambda topic: capture_stream(spark, glob), targets, after_write=crash)
+    si.run_feeds(spark, lambda topic: capture_stream(spark, glob), targets)   # restart, replays
 
     once = si.targets_for(root, f"{work}/once")
-    si.run_feeds(spark, lambda: capture_stream(spark, os.path.join(root, "feed_messages.parquet")),
+    si.run_feeds(spark, lambda topic: capture_stream(spark, os.path.join(root, "feed_messages.parquet")),
                  once)
     got, want = _ids(spark, targets), _ids(spark, once)
     assert len(got) == len(set(got))

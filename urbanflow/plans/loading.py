@@ -25,7 +25,7 @@ def run_ingest(spark: SparkSession, root: str, feeds: list[str] | None = None,
     out = out_root or new_run_dir(spark, "ingest")
     targets = si.targets_for(root, out, feeds)
     path = table_path(root, messages)
-    si.run_feeds(spark, lambda: capture_stream(spark, path), targets)
+    si.run_feeds(spark, lambda topic: capture_stream(spark, path), targets)
     return targets
 
 

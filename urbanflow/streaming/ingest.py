@@ -158,22 +158,25 @@ def start_feed(records: DataFrame, target: FeedTarget, available_now: bool = Tru
     return w.start()
 
 
-def run_feeds(spark: SparkSession, records: Callable[[], DataFrame],
+def run_feeds(spark: SparkSession, records: Callable[[str], DataFrame],
               targets: list[FeedTarget], available_now: bool = True,
               clock: Callable[[], datetime] = utc_now,
               after_write: Callable[[str, int], None] | None = None,
               on_violation: str = "quarantine", processing_time: str | None = None) -> None:
     """Run one streaming query per feed from one entry point.
 
-    ``records`` builds the record stream; each feed gets its own query and
-    checkpoint.  When one query fails, all are stopped and the error is
-    raised.
+    ``records(topic)`` builds the record stream for one topic: against Kafka,
+    ``lambda t: kafka_stream(spark, servers, [t])`` makes each query read only
+    its own topic; a file capture holding all topics is filtered per feed.
+    Each feed gets its own query and checkpoint.  When one query fails, all
+    are stopped and the error is raised.
     """
     queries = []
     try:
         for t in targets:
             hook = (lambda bid, name=t.feed.name: after_write(name, bid)) if after_write else None
-            queries.append(start_feed(records(), t, available_now, processing_time, clock=clock,
+            queries.append(start_feed(records(t.feed.topic_name), t, available_now,
+                                      processing_time, clock=clock,
                                       after_write=hook, on_violation=on_violation))
         if available_now:
             for q in queries:
