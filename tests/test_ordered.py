@@ -64,3 +64,14 @@ def test_trailing_window_matches_brute_force(spark):
         for r in g.itertuples():
             m = (ts > r.ts - pd.Timedelta(seconds=3600)) & (ts <= r.ts)
             assert got[r.id] == (int(m.sum()), int(g.v.to_numpy()[m].sum())), r
+
+
+def test_running_max_before_matches_cummax(spark):
+    from urbanflow.operators.ordered import running_max_before
+    got = running_max_before(_frame(spark), ["k"], ["ts", "id"], F.col("v"), "m",
+                             time_bucket("ts", 600))
+    got = {r.id: r.m for r in got.collect()}
+    pdf = _pdf().assign(kk=lambda d: d.k.fillna("<null key>")).sort_values(["kk", "ts", "id"])
+    pdf["m"] = pdf.groupby("kk").v.transform(lambda s: s.cummax().shift())
+    for r in pdf.itertuples():
+        assert got[r.id] == (None if pd.isna(r.m) else int(r.m)), r

@@ -22,15 +22,21 @@ def group_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_shares(df: DataFrame, column: str) -> DataFrame:
-    """Rows per group and the group's fraction of all rows.
+def with_total(df: DataFrame, column: str, name: str = "_total") -> DataFrame:
+    """Attach the column's grand total to every row.
 
-    The total is summed over the grouped rows (one per category), so the
-    window below runs over the handful of groups, never over the table.
+    The total is a one-row aggregate joined by broadcast on a constant key,
+    so the rows stay where they are and no task gathers them all.
     """
-    counts = group_counts(df, column)
-    total = F.sum("count").over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("share", F.col("count").cast("double") / total)
+    total = df.agg(F.sum(column).alias(name)).withColumn("_one", F.lit(1))
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+
+
+def group_shares(df: DataFrame, column: str) -> DataFrame:
+    """Rows per group and the group's fraction of all rows."""
+    counts = with_total(group_counts(df, column), "count")
+    return counts.select(column, "count",
+                         (F.col("count").cast("double") / F.col("_total")).alias("share"))
 
 
 def newest_first() -> list[Column]:

@@ -145,6 +145,30 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return d.drop(*drop)
 
 
+def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       value: Column, name: str, bucket: Column,
+                       keep_group: bool = False) -> DataFrame:
+    """Add ``name``: the largest ``value`` over the earlier rows of each key.
+
+    NULL for a key's first row.  Within a bucket a window takes the maximum of
+    the rows before; across buckets the maxima of earlier buckets come from a
+    per-bucket summary joined back on (key, bucket).  With ``keep_group`` the
+    key columns and ``_bucket`` stay for a following ``running_sum``.
+    """
+    d, group = with_group_key(df.withColumn(BUCKET, bucket), keys)
+    d = d.withColumn("_mx_v", value)
+    inner = (Window.partitionBy(*group, BUCKET).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("_mx_in", F.max("_mx_v").over(inner))
+    tops = d.groupBy(*group, BUCKET).agg(F.max("_mx_v").alias("_mx_t"))
+    before = (Window.partitionBy(*group).orderBy(BUCKET)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    summary = tops.select(*group, BUCKET, F.max("_mx_t").over(before).alias("_mx_o"))
+    d = _join_back(d, summary, group)
+    d = d.withColumn(name, F.greatest("_mx_in", "_mx_o")).drop("_mx_v", "_mx_in", "_mx_o")
+    return d if keep_group else d.drop(BUCKET, *group)
+
+
 def trailing_window(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
                     aggregates: dict[str, Column], bucket_seconds: int | None = None
                     ) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..feeds import FEED_NAMES
-from ..operators.dashboard import newest_first
+from ..operators.dashboard import newest_first, with_total
 from ..sources.tables import stream_feed
 from . import state
 
@@ -113,10 +113,10 @@ def figures(counts: DataFrame, lists: DataFrame) -> DataFrame:
     cats = counts.where(F.col("view") != "feed").select(
         F.col("view").alias("figure"), F.col("grp").alias("label"),
         F.col("count").cast("double").alias("value"))
-    weather = counts.where(F.col("view") == "weather_condition")
+    weather = with_total(counts.where(F.col("view") == "weather_condition"), "count")
     shares = weather.select(
         F.lit("weather_share").alias("figure"), F.col("grp").alias("label"),
-        (F.col("count") / F.sum("count").over(Window.partitionBy(F.lit(0)))).alias("value"))
+        (F.col("count") / F.col("_total")).alias("value"))
     scalar = feed_counts.unionByName(cats).unionByName(shares).select(
         "figure", "label", F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("timestamp").alias("timestamp"), "value",
