@@ -23,8 +23,7 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine, so a local folder stands in for the shared one.
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", work)
-    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+        s.sparkContext.setCheckpointDir(work)
     yield s
 
 

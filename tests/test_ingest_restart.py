@@ -10,6 +10,8 @@ from urbanflow.feeds import FEED_NAMES
 from urbanflow.sources.bus import capture_stream
 from urbanflow.streaming import ingest as si
 
+from urbanflow.session import local_path, shared_dir
+
 from conftest import data_root
 
 
@@ -28,7 +30,7 @@ def _ids(spark, targets):
 
 def test_restart_and_replay_equal_one_run(spark):
     root = os.path.join(data_root(), "sf0.001")
-    work = tempfile.mkdtemp(prefix="restart-", dir=spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(prefix="restart-", dir=local_path(shared_dir(spark)))
     msgs = spark.read.parquet(os.path.join(root, "feed_messages.parquet"))
     cut = F.col("timestamp") < F.lit("2026-03-16 00:00:00").cast("timestamp_ntz")
     msgs.where(cut).write.parquet(f"{work}/capture/arrival=1")

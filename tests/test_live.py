@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from urbanflow.plans import devices, incidents, journeys, live as live_plans
 from urbanflow.streaming import arrival, live
 
+from urbanflow.session import local_path, shared_dir
+
 from conftest import data_root
 from support import assert_same_rows, duck_frame
 
@@ -25,7 +27,7 @@ def split_root(spark):
     earlier ones, which is the late-data case.
     """
     src = os.path.join(data_root(), "odd")
-    dst = tempfile.mkdtemp(prefix="split-", dir=spark.conf.get("spark.checkpoint.dir"))
+    dst = tempfile.mkdtemp(prefix="split-", dir=local_path(shared_dir(spark)))
     for t in TABLES:
         df = spark.read.parquet(os.path.join(src, f"{t}.parquet"))
         if t == "journeys":
@@ -43,7 +45,7 @@ def split_root(spark):
 
 
 def _out(spark):
-    return tempfile.mkdtemp(prefix="live-", dir=spark.conf.get("spark.checkpoint.dir"))
+    return tempfile.mkdtemp(prefix="live-", dir=local_path(shared_dir(spark)))
 
 
 @pytest.mark.parametrize("files", [None, 1])
@@ -124,3 +126,31 @@ def test_compaction_keeps_the_table(spark, split_root):
     assert upto is not None
     after = state.read_merged(spark, path, live.INCIDENT_SCHEMA, inc.merge_records)
     assert sorted(map(tuple, after.select(*inc.REPORT_COLUMNS).collect())) == want
+
+
+def test_live_counts_keep_running(spark, tmp_path):
+    """Run continuously: a file landing while the query runs is counted at the next trigger."""
+    src = os.path.join(data_root(), "odd")
+    root = str(tmp_path / "tables")
+    for t in ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data"]:
+        df = spark.read.parquet(os.path.join(src, f"{t}.parquet"))
+        df.limit(100).coalesce(1).write.parquet(os.path.join(root, f"{t}.parquet"))
+    out = str(tmp_path / "out")
+    live.live_counts(spark, root, out, available_now=False, processing_time="1 second")
+    q = [s for s in spark.streams.active if s.name == "live_counts"][0]
+    try:
+        q.processAllAvailable()
+        extra = spark.read.parquet(os.path.join(src, "vehicle_data.parquet")).limit(50)
+        extra.coalesce(1).write.mode("append").parquet(os.path.join(root, "vehicle_data.parquet"))
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            q.processAllAvailable()
+            from urbanflow.streaming import state
+            snap = state.latest_version(spark, f"{out}/snapshots", live.COUNT_SCHEMA)
+            got = {r.grp: r["count"] for r in snap.where("view = 'feed'").collect()}
+            if got.get("vehicle_data") == 150:
+                break
+            time.sleep(1)
+        assert got["vehicle_data"] == 150 and got["gps_data"] == 100
+    finally:
+        q.stop()

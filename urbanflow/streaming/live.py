@@ -30,8 +30,16 @@ from ..sources.tables import stream_feed
 from . import state
 
 
-def _run(stream_writer, checkpoint: str, available_now: bool, processing_time: str | None):
+def _run(stream_writer, checkpoint: str, available_now: bool, processing_time: str | None,
+         name: str | None = None):
+    """Start the query; with ``available_now`` wait until it has read everything.
+
+    Run continuously, the query keeps going under ``name`` (see
+    ``spark.streams.active``) and the function returns the current result.
+    """
     w = stream_writer.option("checkpointLocation", checkpoint)
+    if name:
+        w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:
@@ -77,6 +85,8 @@ def count_keys(spark: SparkSession, root: str, max_files: int | None = None) ->
 
 def _with_zero_feeds(counts: DataFrame) -> DataFrame:
     spark = counts.sparkSession
+    counts = counts.select("view", F.when(~F.col("_grp_null"), F.col("_grp")).alias("grp"),
+                           "count")
     feeds = spark.createDataFrame([("feed", f) for f in FEED_NAMES], "view string, grp string")
     missing = feeds.join(counts.where("view = 'feed'"), ["view", "grp"], "left_anti")
     return counts.unionByName(missing.withColumn("count", F.lit(0).cast("long")))
@@ -85,12 +95,18 @@ def _with_zero_feeds(counts: DataFrame) -> DataFrame:
 def live_counts(spark: SparkSession, root: str, out_dir: str, available_now: bool = True,
                 processing_time: str | None = "5 seconds",
                 max_files: int | None = None) -> DataFrame:
-    """Dashboard counts (per feed, per weather condition, per incident type), kept current."""
-    counts = count_keys(spark, root, max_files).groupBy("view", "grp").agg(
-        F.count(F.lit(1)).alias("count"))
+    """Dashboard counts (per feed, per weather condition, per incident type), kept current.
+
+    The group text is kept in the streaming state as (text or '', is-NULL):
+    state keys are never NULL, whichever feeds a micro-batch happens to hold.
+    """
+    keys = count_keys(spark, root, max_files)
+    counts = keys.groupBy(
+        "view", F.coalesce("grp", F.lit("")).alias("_grp"),
+        F.col("grp").isNull().alias("_grp_null")).agg(F.count(F.lit(1)).alias("count"))
     w = (counts.writeStream.outputMode("complete")
          .foreachBatch(_snapshot_writer(f"{out_dir}/snapshots", _with_zero_feeds)))
-    _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
+    _run(w, f"{out_dir}/checkpoint", available_now, processing_time, "live_counts")
     return state.latest_version(spark, f"{out_dir}/snapshots", COUNT_SCHEMA)
 
 
@@ -118,7 +134,7 @@ def hourly_volumes(spark: SparkSession, root: str, out_dir: str, available_now:
                       F.col("w.end").alias("window_end"), "rows")
     w = flat.writeStream.outputMode("complete").foreachBatch(
         _snapshot_writer(f"{out_dir}/snapshots"))
-    _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
+    _run(w, f"{out_dir}/checkpoint", available_now, processing_time, "hourly_volumes")
     return state.latest_version(spark, f"{out_dir}/snapshots", VOLUME_SCHEMA)
 
 
@@ -149,7 +165,7 @@ def live_latest(spark: SparkSession, root: str, out_dir: str, n: int = 20,
 
     rows = stream_feed(spark, root, "vehicle_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
-    _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
+    _run(w, f"{out_dir}/checkpoint", available_now, processing_time, "live_latest")
     snap = state.latest_version(spark, path, schema)
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*newest_first()))
     return snap.select(rank.cast("int").alias("rank"), "device_id", "timestamp", "speed",
@@ -187,7 +203,7 @@ def device_latest(spark: SparkSession, root: str, out_dir: str, available_now: b
 
     rows = stream_feed(spark, root, "vehicle_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
-    _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
+    _run(w, f"{out_dir}/checkpoint", available_now, processing_time, "device_latest")
     return state.read_merged(spark, path, DEVICE_LATEST_SCHEMA, latest_per_device)
 
 
@@ -218,7 +234,7 @@ def incident_status(spark: SparkSession, root: str, out_dir: str, available_now:
 
     rows = stream_feed(spark, root, "emergency_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
-    _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
+    _run(w, f"{out_dir}/checkpoint", available_now, processing_time, "incident_status")
     return state.read_merged(spark, path, INCIDENT_SCHEMA, inc.merge_records).select(
         *inc.REPORT_COLUMNS)
 
@@ -249,6 +265,6 @@ def device_sessions(spark: SparkSession, root: str, out_dir: str, gap_s: float =
 
     rows = stream_feed(spark, root, "vehicle_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
-    _run(w, f"{out_dir}/checkpoint", available_now, processing_time)
+    _run(w, f"{out_dir}/checkpoint", available_now, processing_time, "device_sessions")
     return state.read_merged(spark, path, SESSION_SCHEMA,
                              lambda d: dev.merge_sessions(d, gap_s).select(*SESSION_SCHEMA.names))
