@@ -120,3 +120,32 @@ def test_fail_on_violation_stops_before_writing(spark, tmp_path):
         si.run_feeds(spark, lambda topic: capture_stream(
             spark, os.path.join(root, "feed_messages.parquet")), targets, on_violation="fail")
     assert si.appended_rows(spark, targets[0]).count() == 0
+
+
+def test_feeds_keep_running_and_load_new_arrivals(spark, tmp_path):
+    import time
+    from pyspark.sql import functions as F
+    from urbanflow.sources.bus import capture_stream
+    root = os.path.join(data_root(), "sf0.001")
+    msgs = spark.read.parquet(os.path.join(root, "feed_messages.parquet"))
+    cut = F.col("timestamp") < F.lit("2026-03-16 00:00:00").cast("timestamp_ntz")
+    cap = str(tmp_path / "capture")
+    msgs.where(cut).write.parquet(f"{cap}/arrival=1")
+    targets = si.targets_for(root, str(tmp_path / "out"), ["weather_data"])
+    (q,) = si.start_feeds(lambda topic: capture_stream(spark, f"{cap}/*"), targets,
+                          available_now=False, processing_time="1 second")
+    try:
+        q.processAllAvailable()
+        first = si.ledger_rows(spark, targets[0]).count()
+        msgs.where(~cut).write.parquet(f"{cap}/arrival=2")
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            q.processAllAvailable()
+            total = si.ledger_rows(spark, targets[0]).count()
+            if total > first:
+                break
+            time.sleep(1)
+    finally:
+        q.stop()
+    want = msgs.where("topic = 'weather_data'").select("partition", "offset").distinct().count()
+    assert first < want and si.ledger_rows(spark, targets[0]).count() == want

@@ -158,18 +158,17 @@ def start_feed(records: DataFrame, target: FeedTarget, available_now: bool = Tru
     return w.start()
 
 
-def run_feeds(spark: SparkSession, records: Callable[[str], DataFrame],
-              targets: list[FeedTarget], available_now: bool = True,
-              clock: Callable[[], datetime] = utc_now,
-              after_write: Callable[[str, int], None] | None = None,
-              on_violation: str = "quarantine", processing_time: str | None = None) -> None:
-    """Run one streaming query per feed from one entry point.
+def start_feeds(records: Callable[[str], DataFrame], targets: list[FeedTarget],
+                available_now: bool = True, processing_time: str | None = None,
+                clock: Callable[[], datetime] = utc_now,
+                after_write: Callable[[str, int], None] | None = None,
+                on_violation: str = "quarantine") -> list[StreamingQuery]:
+    """Start one streaming query per feed and return them without waiting.
 
     ``records(topic)`` builds the record stream for one topic: against Kafka,
     ``lambda t: kafka_stream(spark, servers, [t])`` makes each query read only
     its own topic; a file capture holding all topics is filtered per feed.
-    Each feed gets its own query and checkpoint.  When one query fails, all
-    are stopped and the error is raised.
+    Each feed gets its own query (named ``ingest_<feed>``) and checkpoint.
     """
     queries = []
     try:
@@ -178,6 +177,27 @@ def run_feeds(spark: SparkSession, records: Callable[[str], DataFrame],
             queries.append(start_feed(records(t.feed.topic_name), t, available_now,
                                       processing_time, clock=clock,
                                       after_write=hook, on_violation=on_violation))
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise
+    return queries
+
+
+def run_feeds(spark: SparkSession, records: Callable[[str], DataFrame],
+              targets: list[FeedTarget], available_now: bool = True,
+              clock: Callable[[], datetime] = utc_now,
+              after_write: Callable[[str, int], None] | None = None,
+              on_violation: str = "quarantine", processing_time: str | None = None) -> None:
+    """Run the feeds' queries from one entry point until they end.
+
+    With ``available_now`` every query reads what is there and stops; run
+    continuously, the call returns when any query ends.  When one query fails,
+    all are stopped and the error is raised.
+    """
+    queries = start_feeds(records, targets, available_now, processing_time, clock, after_write,
+                          on_violation)
+    try:
         if available_now:
             for q in queries:
                 q.awaitTermination()

@@ -153,8 +153,8 @@ def refresh(spark: SparkSession, root: str, out_dir: str, period: str = "5 secon
         lst = state.read_version(s, lists_path, LIST_SCHEMA)
         state.write_version(figures(c, lst), fig_path, batch_id)
 
-    w = (feed_rows(spark, root, max_files).writeStream.foreachBatch(write)
-         .option("checkpointLocation", f"{out_dir}/checkpoint"))
+    w = (feed_rows(spark, root, max_files).writeStream.queryName("dashboard_refresh")
+         .foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=period)
     q = w.start()
     if available_now:
