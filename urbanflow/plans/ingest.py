@@ -62,14 +62,17 @@ def parse_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Records with their text, the feed's fields, the malformed flag and type errors.
 
     ``nulled_fields`` lists the fields present with a value that the declared
-    type could not hold: the value reads as text but not as its type.
+    type could not hold: the value reads as text but not as its type.  That
+    second, all-text parse runs only for records that had a type error.
     """
     text = decode_value("value")
     d = records.select(*RECORD_KEY, text.alias("value_text"))
     d = d.withColumn("_p", parse_fields(F.col("value_text"), spec))
-    d = d.withColumn("_t", F.from_json("value_text", _as_text(spec), {"mode": "PERMISSIVE"}))
+    typed_error = F.col("_p").getField(CORRUPT).isNotNull()
+    d = d.withColumn("_t", F.when(typed_error, F.from_json(
+        "value_text", _as_text(spec), {"mode": "PERMISSIVE"})))
     nulled = F.filter(
-        F.array(*[F.when(F.col(f"_p.{c.name}").isNull() & F.col(f"_t.{c.name}").isNotNull(),
+        F.array(*[F.when(F.col(f"_p.{c.name}").isNull() & F.col("_t").getField(c.name).isNotNull(),
                          F.lit(c.name)) for c in spec.columns]),
         lambda x: x.isNotNull())
     return d.select(
