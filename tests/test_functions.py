@@ -67,3 +67,21 @@ def test_quantiles_of_nothing_are_null(spark):
     assert [(r.probability, r.speed) for r in out.collect()] == [(0.5, None), (0.9, None)]
     nan_only = spark.createDataFrame([(float("nan"),), (None,)], "speed double")
     assert approx_quantiles(nan_only, "speed", [0.5]).collect()[0].speed is None
+
+
+def test_location_round_trip_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    coords = st.floats(allow_nan=False, allow_infinity=False, width=64)
+
+    @settings(max_examples=30, deadline=None)
+    @given(st.lists(st.tuples(coords, coords), min_size=1, max_size=40))
+    def check(pairs):
+        df = spark.createDataFrame(pairs, "a double, b double")
+        text = df.select("a", "b", format_location("a", "b").alias("t"))
+        back = text.select("a", "b", latitude("t").alias("la"), longitude("t").alias("lo"))
+        for r in back.collect():
+            assert (r.la, r.lo) == (r.a, r.b)
+
+    check()
