@@ -39,8 +39,8 @@ def test_newest_rows_use_take_ordered(spark, mid_root):
 
 
 def test_empty_tables_count_zero(spark, tmp_path):
-    from urbanflow.sources.tables import reset_feed_tables
-    reset_feed_tables(spark, str(tmp_path))
+    from urbanflow.sources.tables import create_feed_tables
+    create_feed_tables(spark, str(tmp_path))
     assert d.vehicle_count(spark, str(tmp_path)).collect()[0].c == 0
     rows = {r.feed: r.c for r in d.feed_counts(spark, str(tmp_path)).collect()}
     assert rows == {f: 0 for f in ["vehicle_data", "gps_data", "traffic_data", "weather_data",

@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     df = table[args.job](spark, args.root)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

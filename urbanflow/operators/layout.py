@@ -23,13 +23,14 @@ def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 def write_time_layout(df: DataFrame, path: str, ts: str = "timestamp",
                       partitions: int | None = None) -> None:
+    """Write the rows to a new folder ``path`` (an existing one is left alone: error)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     d = with_event_date(df, ts)
     d = d.repartitionByRange(n, F.col("event_date").asc_nulls_first(),
                              F.col(ts).asc_nulls_first())
     (d.sortWithinPartitions(F.col("event_date").asc_nulls_first(), F.col(ts).asc_nulls_first())
-     .write.mode("overwrite").partitionBy("event_date").parquet(path))
+     .write.mode("errorifexists").partitionBy("event_date").parquet(path))
 
 
 def read_time_layout(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -13,6 +13,7 @@ from ..functions.timefmt import format_event_time
 from ..session import new_run_dir
 from ..sources.bus import capture_stream, publish, records_of
 from ..sources.tables import read_feed, read_messages, table_path
+from ..streaming.batches import write_batch
 from ..streaming.ingest import read_batches
 from ..operators.quality import narrow
 from .ingest import RECORD_KEY
@@ -84,26 +85,25 @@ def topic_source(spark: SparkSession, root: str, topics: list[str] | None = None
 
     Copies of a record within a micro-batch collapse; a copy arriving in a
     later batch is dropped by a lookup of the keys written so far, narrowed to
-    the batch's own keys.  Each batch is written under its id, so a replay
-    overwrites.
+    the batch's own keys.  Each batch is written once under its id, so a
+    replay adds nothing.
     """
     topics = topics or [FEEDS[f].topic_name for f in FEED_NAMES]
     out = new_run_dir(spark, "source")
     path = f"{out}/records"
     stream = records_of(capture_stream(spark, table_path(root, "feed_messages")), topics)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(RECORD_KEY).persist()
         try:
             keys = fresh.select(*RECORD_KEY)
             earlier = read_batches(batch.sparkSession, path, SOURCE_SCHEMA, before=batch_id)
             seen = narrow(earlier.select(*RECORD_KEY), keys, RECORD_KEY, keys.count())
-            (fresh.join(seen, RECORD_KEY, "left_anti").write.mode("overwrite")
-             .parquet(f"{path}/batch_id={batch_id}"))
+            write_batch(fresh.join(seen, RECORD_KEY, "left_anti"), path, batch_id)
         finally:
             fresh.unpersist()
 
-    q = (stream.writeStream.foreachBatch(write_batch)
+    q = (stream.writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -1,4 +1,4 @@
-"""Reading and resetting the stored tables.
+"""Reading and creating the stored tables.
 
 A catalog is a folder holding one Parquet table per name (``<root>/<name>.parquet``,
 a file or a folder of files).  Every read applies the declared schema, so
@@ -90,16 +90,19 @@ def stream_feed(spark: SparkSession, root: str, feed: str | FeedSpec, **kw) -> D
     return stream_parquet(spark, table_path(root, spec.name), spec.stored_schema, **kw)
 
 
-def reset_feed_tables(spark: SparkSession, root: str, feeds=None) -> list[str]:
-    """Create empty typed feed tables, replacing existing ones.
+def create_feed_tables(spark: SparkSession, root: str, feeds=None) -> list[str]:
+    """Create empty typed feed tables where none exist yet.
 
-    Readers always apply the declared schema, so an empty table reads back
-    with its columns even though it holds no data files.
+    Existing tables are left as they are: clearing a table is for its owner to
+    do.  Readers always apply the declared schema, so an empty table reads
+    back with its columns.
     """
     written = []
     for name in feeds or list(FEEDS):
         spec = FEEDS[name] if isinstance(name, str) else name
         path = table_path(root, spec.name)
-        spark.createDataFrame([], spec.stored_schema).write.mode("overwrite").parquet(path)
+        if exists(spark, path):
+            continue
+        spark.createDataFrame([], spec.stored_schema).write.mode("errorifexists").parquet(path)
         written.append(path)
     return written

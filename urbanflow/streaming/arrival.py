@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..feeds import STEP_SCHEMA
 from ..sources.tables import read_journeys, stream_parquet, table_path
+from .batches import write_batch
 from .ingest import read_batches
 
 OUTPUT_SCHEMA = T.StructType([
@@ -81,7 +82,7 @@ def stream_until_arrival(spark: SparkSession, root: str, out_dir: str,
     path = f"{out_dir}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_batch(batch, path, batch_id)
 
     w = (cut.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", f"{out_dir}/checkpoint"))

@@ -4,16 +4,20 @@ Each micro-batch runs the feed's ingest rules (:mod:`urbanflow.plans.ingest`)
 and writes three folders under the batch id: accepted rows (the table),
 rejects with their reason and raw text (the quarantine) and a ledger of every
 record's outcome.  ``foreachBatch`` is at-least-once: a batch that ran but was
-not committed runs again after a restart with the same id and the same input,
-and overwrites its own folders, so nothing is lost or stored twice.  Lookups of
-earlier batches read only folders with a smaller batch id.
+not committed runs again after a restart with the same id and the same input.
+Each output is written once per batch (:mod:`urbanflow.streaming.batches`): a
+replay finds the outputs already committed and skips them, and finishes any
+that were not, so nothing is lost or stored twice and nothing is deleted.
+Lookups of earlier batches read only committed batches with a smaller id.
 
 Folder layout of one feed's output (``out_dir``)::
 
-    table/batch_id=N/        accepted rows, the feed's stored columns
-    quarantine/batch_id=N/   topic, partition, offset, reason, value
-    ledger/batch_id=N/       record key, id, outcome, malformed, typed_error, nulled_fields
-    checkpoint/              the streaming query's offsets and commits
+    table/        accepted rows, the feed's stored columns
+    quarantine/   topic, partition, offset, reason, value
+    ledger/       record key, id, outcome, malformed, typed_error, nulled_fields
+    checkpoint/   the streaming query's offsets and commits
+
+each holding ``batch_id=N/attempt=<id>`` folders and ``_commits`` markers.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..feeds import FEEDS, FeedSpec
 from ..plans.ingest import REASONS, classify, prepare, split_outcomes
-from ..session import exists
+from . import batches
 from ..sources.tables import read_parquet
 
 LEDGER_SCHEMA = T.StructType([
@@ -79,14 +83,8 @@ class FeedTarget:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
-    """Rows of the ``batch_id=N`` folders under ``path`` (only N < ``before`` if given)."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(with_batch).option("basePath", path).parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < F.lit(before))
-    return df.drop("batch_id")
+    """Rows of the committed micro-batches under ``path`` (only ids < ``before`` if given)."""
+    return batches.read_batches(spark, path, schema, before=before)
 
 
 def utc_now() -> datetime:
@@ -108,7 +106,7 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
     spec = target.feed
 
     def earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int):
-        if not exists(spark, path):
+        if not batches.batch_paths(spark, path, before=batch_id):
             return None
         return read_batches(spark, path, schema, before=batch_id)
 
@@ -128,10 +126,9 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
                     raise RejectedRecords(
                         f"{spec.name}: record {bad[0].partition}/{bad[0].offset} "
                         f"rejected ({bad[0].reason})")
-            part = f"batch_id={batch_id}"
-            out.accepted.write.mode("overwrite").parquet(f"{target.table_dir}/{part}")
-            out.rejects.write.mode("overwrite").parquet(f"{target.quarantine_dir}/{part}")
-            out.ledger.write.mode("overwrite").parquet(f"{target.ledger_dir}/{part}")
+            batches.write_batch(out.accepted, target.table_dir, batch_id)
+            batches.write_batch(out.rejects, target.quarantine_dir, batch_id)
+            batches.write_batch(out.ledger, target.ledger_dir, batch_id)
         finally:
             classified.unpersist()
             prepared.unpersist()

@@ -4,17 +4,17 @@ Two layouts, both safe when a micro-batch is replayed after a failure:
 
 *Versioned* (small tables such as a newest-N list): a micro-batch reads the
 newest version written by an earlier batch, merges its rows in and writes the
-result as ``v=<batch id>``.  A replay reads the same earlier version and
-overwrites its own version with the same result.
+result as the version of its own batch id.  A replay finds that version
+already committed and keeps it.
 
 *Merge on read* (keyed tables that grow with the data: latest row per device,
 incident records, sessions): a micro-batch writes only its own partial result
-under ``deltas/batch_id=<id>``, so its cost follows the batch, not the table.
+under ``deltas``, so its cost follows the batch, not the table.
 Readers combine the newest compacted base with the deltas after it, using the
 table's merge function, which must be associative and commutative.
-``compact`` folds the deltas into a new base; a base counts only once its
-write has committed (Spark's ``_SUCCESS`` marker), so readers never see a
-partial one.
+``compact`` folds the deltas into a new base.  Every write goes through
+:mod:`urbanflow.streaming.batches`: written once, committed by a marker,
+never overwritten, so readers never see a partial one.
 """
 
 from __future__ import annotations
@@ -22,34 +22,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import exists, list_dirs
-
-
-def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, path):
-        if name.startswith(prefix):
-            try:
-                out.append(int(name[len(prefix):]))
-            except ValueError:
-                continue
-    return sorted(out)
+from . import batches
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
     """The newest version (older than ``before`` if given); empty when none."""
-    vs = [v for v in _numbered(spark, path, "v=") if before is None or v < before]
-    if not vs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={vs[-1]}")
+    return batches.latest(spark, path, schema, before)
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    """Write the version of one micro-batch; a replay keeps the committed one."""
+    batches.write_batch(df, path, batch_id)
 
 
 def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,39 +45,28 @@ def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> Data
 # ---------------------------------------------------------------- merge on read
 
 def append_delta(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's partial result; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(f"{path}/deltas/batch_id={batch_id}")
+    """Write one micro-batch's partial result once."""
+    batches.write_batch(df, f"{path}/deltas", batch_id)
 
 
 def _committed_base(spark: SparkSession, path: str) -> int | None:
-    done = [m for m in _numbered(spark, f"{path}/base", "upto=")
-            if exists(spark, f"{path}/base/upto={m}/_SUCCESS")]
-    return done[-1] if done else None
+    done = batches.committed(spark, f"{path}/base")
+    return max(done) if done else None
 
 
-def _deltas(spark: SparkSession, path: str, schema: T.StructType, after: int | None,
-            upto: int | None = None) -> DataFrame:
-    root = f"{path}/deltas"
-    if not exists(spark, root):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    d = spark.read.schema(full).option("basePath", root).parquet(root)
-    if after is not None:
-        d = d.where(F.col("batch_id") > F.lit(after))
-    if upto is not None:
-        d = d.where(F.col("batch_id") <= F.lit(upto))
-    return d.drop("batch_id")
+def _with_base(spark: SparkSession, path: str, schema: T.StructType, deltas: DataFrame,
+               base_id: int | None) -> DataFrame:
+    if base_id is None:
+        return deltas
+    return batches.latest(spark, f"{path}/base", schema).unionByName(deltas)
 
 
 def read_merged(spark: SparkSession, path: str, schema: T.StructType,
                 merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The table: ``merge`` over the newest base and every delta after it."""
     base_id = _committed_base(spark, path)
-    parts = _deltas(spark, path, schema, base_id)
-    if base_id is not None:
-        parts = spark.read.schema(schema).parquet(f"{path}/base/upto={base_id}").unionByName(
-            parts)
-    return merge(parts)
+    deltas = batches.read_batches(spark, f"{path}/deltas", schema, after=base_id)
+    return merge(_with_base(spark, path, schema, deltas, base_id))
 
 
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
@@ -111,15 +86,13 @@ def compact(spark: SparkSession, path: str, schema: T.StructType,
     """Fold the deltas of committed batches into a new base; returns its batch id.
 
     Only batches the query has committed are folded, so a batch that may still
-    be replayed never enters a base.
+    be replayed never enters a base.  Bases are written once, like deltas.
     """
     upto = last_committed_batch(spark, checkpoint)
     base_id = _committed_base(spark, path)
     if upto is None or (base_id is not None and upto <= base_id):
         return base_id
-    parts = _deltas(spark, path, schema, base_id, upto)
-    if base_id is not None:
-        parts = spark.read.schema(schema).parquet(f"{path}/base/upto={base_id}").unionByName(
-            parts)
-    merge(parts).write.mode("overwrite").parquet(f"{path}/base/upto={upto}")
+    deltas = batches.read_batches(spark, f"{path}/deltas", schema, after=base_id, upto=upto)
+    batches.write_batch(merge(_with_base(spark, path, schema, deltas, base_id)),
+                        f"{path}/base", upto)
     return upto
