@@ -6,7 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from urbanflow.feeds import FEED_NAMES
 from urbanflow.sources.bus import capture_stream
 from urbanflow.streaming import ingest as si
 
