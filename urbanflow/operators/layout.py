@@ -21,11 +21,32 @@ def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn("event_date", F.to_date(ts))
 
 
+TARGET_TASK_BYTES = 256 * 1024 * 1024  # input bytes per writing task
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads (file metadata only)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
 def write_time_layout(df: DataFrame, path: str, ts: str = "timestamp",
                       partitions: int | None = None) -> None:
-    """Write the rows to a new folder ``path`` (an existing one is left alone: error)."""
+    """Write the rows to a new folder ``path`` (an existing one is left alone: error).
+
+    The number of writing tasks follows the input size (about 256 MB of input
+    each, at least the session's shuffle partitions), so files stay a workable
+    size however large the table is.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          -(-input_bytes(df) // TARGET_TASK_BYTES))
     d = with_event_date(df, ts)
     d = d.repartitionByRange(n, F.col("event_date").asc_nulls_first(),
                              F.col(ts).asc_nulls_first())
