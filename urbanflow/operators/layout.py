@@ -25,15 +25,13 @@ TARGET_TASK_BYTES = 256 * 1024 * 1024  # input bytes per writing task
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads (file metadata only)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+    """Spark's own size estimate of the data a DataFrame reads.
+
+    Taken from the optimized plan's statistics, which come from the file
+    listing Spark already made, so no extra calls reach the file system.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size))
 
 
 def write_time_layout(df: DataFrame, path: str, ts: str = "timestamp",
