@@ -63,6 +63,9 @@ class FeedTarget:
     feed: FeedSpec
     stored_path: str  # the feed table as it is before the run
     out_dir: str
+    # Opt-in look-back: check new ids only against stored rows with
+    # processed_at at or after this instant.  None checks the whole table.
+    stored_since: datetime | None = None
 
     @property
     def table_dir(self) -> str:
@@ -114,6 +117,8 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
         spark = batch.sparkSession
         stamp = clock()
         stored = read_parquet(spark, target.stored_path, spec.stored_schema)
+        if target.stored_since is not None:
+            stored = stored.where(F.col(spec.stamp_column) >= F.lit(target.stored_since))
         appended = earlier(spark, target.table_dir, spec.stored_schema, batch_id)
         ledger = earlier(spark, target.ledger_dir, LEDGER_SCHEMA, batch_id)
         prepared = prepare(batch, spec, ledger).persist()
@@ -210,15 +215,20 @@ def run_feeds(spark: SparkSession, records: Callable[[str], DataFrame],
 
 
 def targets_for(stored_root: str, out_root: str, feeds: list[str] | None = None,
-                topics: dict[str, str] | None = None) -> list[FeedTarget]:
-    """Targets of the named feeds (all five by default); topics default to the names."""
+                topics: dict[str, str] | None = None,
+                stored_since: datetime | None = None) -> list[FeedTarget]:
+    """Targets of the named feeds (all five by default); topics default to the names.
+
+    ``stored_since`` limits the stored-id check to rows stored since then
+    (opt-in; it trades the full uniqueness check for a bounded scan).
+    """
     out = []
     for name in feeds or list(FEEDS):
         spec = FEEDS[name]
         if topics and name in topics:
             spec = spec.with_topic(topics[name])
         out.append(FeedTarget(spec, f"{stored_root.rstrip('/')}/{name}.parquet",
-                              f"{out_root.rstrip('/')}/{name}"))
+                              f"{out_root.rstrip('/')}/{name}", stored_since))
     return out
 
 
