@@ -133,3 +133,80 @@ def test_fan_out_five_messages_per_row(spark):
         F.lit(None).cast("binary").alias("key"), "value"), FEEDS["gps_data"])
     assert gps.where("vehicle_type = 'private'").count() == n
     assert gps.where("malformed").count() == 0
+
+
+def _brute_weather(root):
+    """Parsed id, condition, humidity, temperature and malformed flag, one record at a time."""
+    msgs = pq.read_table(os.path.join(root, "feed_messages.parquet")).to_pylist()
+    out = {}
+    for r in msgs:
+        if r["topic"] != "weather_data":
+            continue
+        key = (r["partition"], r["offset"])
+        text = None if r["value"] is None else r["value"].decode("utf-8", errors="replace")
+        try:
+            obj = json.loads(text) if text is not None and text.strip() else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            out[key] = (None, None, None, None, True)
+            continue
+        bad = False
+
+        def text_field(v):
+            return v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+        def int_field(v):
+            nonlocal bad
+            if v is None:
+                return None
+            if isinstance(v, int) and not isinstance(v, bool) and -2**31 <= v < 2**31:
+                return v
+            bad = True
+            return None
+
+        def double_field(v):
+            nonlocal bad
+            if v is None:
+                return None
+            if isinstance(v, (int, float)) and not isinstance(v, bool):
+                return float(v)
+            bad = True
+            return None
+
+        def time_field(v):
+            nonlocal bad
+            if v is None or (isinstance(v, int) and not isinstance(v, bool)):
+                return
+            if isinstance(v, str):
+                try:
+                    datetime.fromisoformat(v.strip().replace("Z", "+00:00"))
+                    return
+                except ValueError:
+                    pass
+            bad = True
+
+        for name in ("precipitation", "wind_speed", "air_quality_index"):
+            double_field(obj.get(name))
+        time_field(obj.get("timestamp"))
+        row = (text_field(obj.get("id")), text_field(obj.get("weather_condition")),
+               int_field(obj.get("humidity")), double_field(obj.get("temperature")))
+        out[key] = row + (bad,)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_payload_brute_force(spark, folder):
+    root = os.path.join(data_root(), folder)
+    want = _brute_weather(root)
+    got = {}
+    for r in m.parse_weather_payloads(spark, root).collect():
+        t = r.temperature
+        got[(r.partition, r.offset)] = (r.id, r.weather_condition, r.humidity,
+                                        None if t is None else t, r.malformed)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        # NaN compares unequal; compare the rest and the NaN-ness
+        same = all((a == b) or (a != a and b != b) for a, b in zip(g[:4], w[:4]))
+        assert same and g[4] == w[4], (k, g, w)
