@@ -85,3 +85,14 @@ def test_location_round_trip_property(spark):
             assert (r.la, r.lo) == (r.a, r.b)
 
     check()
+
+
+def test_decode_value_replaces_invalid_bytes(spark):
+    from urbanflow.functions.payload import decode_value
+    # Made-up byte strings: valid text, stray bytes, a cut multi-byte sequence.
+    samples = [b'{"id": "a"}\n', b"\xff\xfeabc", "café".encode() + b"\xc3",
+               "กข".encode(), b"", None]
+    df = spark.createDataFrame([(v,) for v in samples], "value binary")
+    got = [r.t for r in df.select(decode_value("value").alias("t")).collect()]
+    want = [None if v is None else v.decode("utf-8", errors="replace") for v in samples]
+    assert got == want
