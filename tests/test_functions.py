@@ -96,3 +96,19 @@ def test_decode_value_replaces_invalid_bytes(spark):
     got = [r.t for r in df.select(decode_value("value").alias("t")).collect()]
     want = [None if v is None else v.decode("utf-8", errors="replace") for v in samples]
     assert got == want
+
+
+def test_event_time_text_reads_back_exactly(spark):
+    from datetime import timedelta
+    from pyspark.sql import functions as F
+    rng = random.Random(3)
+    base = datetime(1900, 1, 1)
+    times = [base + timedelta(seconds=rng.randint(0, 200 * 365 * 86400),
+                              microseconds=rng.choice([0, rng.randint(0, 999_999)]))
+             for _ in range(500)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp")
+    back = df.select("t", format_event_time("t").alias("s")).select(
+        "t", "s", F.to_timestamp("s").alias("b"))
+    for r in back.collect():
+        assert r.b == r.t, (r.t, r.s)
+        assert ("." in r.s) == (r.t.microsecond != 0)
