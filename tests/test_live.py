@@ -154,3 +154,21 @@ def test_live_counts_keep_running(spark, tmp_path):
         assert got["vehicle_data"] == 150 and got["gps_data"] == 100
     finally:
         q.stop()
+
+
+def test_live_counts_resume_without_double_counting(spark, tmp_path):
+    src = os.path.join(data_root(), "odd")
+    root = str(tmp_path / "tables")
+    for t in ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data"]:
+        df = spark.read.parquet(os.path.join(src, f"{t}.parquet"))
+        df.limit(200).coalesce(1).write.parquet(os.path.join(root, f"{t}.parquet"))
+    out = str(tmp_path / "out")
+    first = {(r.view, r.grp): r["count"] for r in live.live_counts(spark, root, out).collect()}
+    again = {(r.view, r.grp): r["count"] for r in live.live_counts(spark, root, out).collect()}
+    assert again == first
+    extra = spark.read.parquet(os.path.join(src, "weather_data.parquet")).limit(40)
+    extra.coalesce(1).write.mode("append").parquet(os.path.join(root, "weather_data.parquet"))
+    later = {(r.view, r.grp): r["count"] for r in live.live_counts(spark, root, out).collect()}
+    assert later[("feed", "weather_data")] == first[("feed", "weather_data")] + 40
+    assert sum(c for (v, _), c in later.items() if v == "weather_condition") == (
+        later[("feed", "weather_data")])
