@@ -172,3 +172,30 @@ def test_live_counts_resume_without_double_counting(spark, tmp_path):
     assert later[("feed", "weather_data")] == first[("feed", "weather_data")] + 40
     assert sum(c for (v, _), c in later.items() if v == "weather_condition") == (
         later[("feed", "weather_data")])
+
+
+def test_hourly_volumes_and_refresh_resume(spark, tmp_path):
+    from urbanflow.streaming import refresh
+    src = os.path.join(data_root(), "odd")
+    root = str(tmp_path / "tables")
+    for t in ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data"]:
+        df = spark.read.parquet(os.path.join(src, f"{t}.parquet"))
+        df.limit(150).coalesce(1).write.parquet(os.path.join(root, f"{t}.parquet"))
+    vol_out, dash_out = str(tmp_path / "vol"), str(tmp_path / "dash")
+
+    def total_rows():
+        return sum(r.rows for r in live.hourly_volumes(spark, root, vol_out).where(
+            "feed = 'gps_data'").collect())
+
+    def gps_count():
+        figs = refresh.refresh(spark, root, dash_out)
+        return [int(r.value) for r in figs.where("figure = 'count' AND label = 'gps_data'")
+                .collect()][0]
+
+    before_rows, before_count = total_rows(), gps_count()
+    assert (total_rows(), gps_count()) == (before_rows, before_count)
+    extra = spark.read.parquet(os.path.join(src, "gps_data.parquet")).where(
+        "timestamp IS NOT NULL").limit(30)
+    extra.coalesce(1).write.mode("append").parquet(os.path.join(root, "gps_data.parquet"))
+    assert total_rows() == before_rows + 30
+    assert gps_count() == before_count + 30
