@@ -199,3 +199,19 @@ def test_hourly_volumes_and_refresh_resume(spark, tmp_path):
     extra.coalesce(1).write.mode("append").parquet(os.path.join(root, "gps_data.parquet"))
     assert total_rows() == before_rows + 30
     assert gps_count() == before_count + 30
+
+
+def test_merged_tables_resume_with_new_rows(spark, tmp_path):
+    src = os.path.join(data_root(), "odd")
+    root = str(tmp_path / "tables")
+    v = spark.read.parquet(os.path.join(src, "vehicle_data.parquet"))
+    first, rest = v.where("id < '8'"), v.where("NOT (id < '8')")
+    first.coalesce(1).write.parquet(os.path.join(root, "vehicle_data.parquet"))
+    lat_out, ses_out = str(tmp_path / "latest"), str(tmp_path / "sessions")
+    live.device_latest(spark, root, lat_out)
+    live.device_sessions(spark, root, ses_out)
+    rest.coalesce(1).write.mode("append").parquet(os.path.join(root, "vehicle_data.parquet"))
+    assert_same_rows(live.device_latest(spark, root, lat_out),
+                     duck_frame(src, live_plans.STREAM_DEVICE_LATEST_SQL))
+    assert_same_rows(live.device_sessions(spark, root, ses_out),
+                     duck_frame(src, devices.DEVICE_SESSIONS_SQL))
