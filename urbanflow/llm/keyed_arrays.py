@@ -58,3 +58,15 @@ def ranges(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
 def arrays(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
     """What each row's binary value holds."""
     return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def dense(values: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers by place value, all lowest bytes first.
+
+    High bytes are mostly zero and stand together, so that shuffles can compress them.
+    """
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def undense(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8")[:, 0]

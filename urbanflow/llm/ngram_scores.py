@@ -21,18 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .keyed_arrays import (BLOCK, PART, ROW, answered, arrays, beside, column, in_blocks,
-                           parts_of, ranges)
+from .keyed_arrays import (BLOCK, PART, ROW, answered, beside, column, dense, in_blocks, parts_of,
+                           ranges, undense)
 from .words import Words, hash_words, mix
 
 ORDER = 2
 BACKOFF = 64.0  # imagined occurrences of each context, spread as the shorter context says
 LEARN = "_learn"
 _END = np.uint64(0x243F6A8885A308D3)  # stands after the last word of each text
-_SENT = f"{PART} int, {BLOCK} int, size int, keys binary, counts binary"
+_SENT = f"{PART} int, {BLOCK} int, keys array<binary>, counts array<binary>"
 _ADDED = ("n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
           "score double")
-_BACK = f"{BLOCK} int, {PART} int, size int, counts binary, tokens bigint, words bigint"
+_BACK = f"{BLOCK} int, {PART} int, counts array<binary>, tokens bigint, words bigint"
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -53,40 +53,48 @@ def _ngrams(tokens: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.nda
 
 
 def _ask(rows: pa.Table, text: str, order: int, parts: int) -> pa.Table:
-    """A block's distinct n-grams, with how often its training texts have them."""
+    """A block's distinct n-grams, with how often its training texts have them.
+
+    One row for each range of hashes, with a list entry for each size of n-gram.
+    """
     tokens = _tokens(column(rows, text))
     learn = np.asarray(column(rows, LEARN)).astype(bool)
     weight = np.repeat(learn, np.diff(tokens.bounds))
-    found: list[tuple] = []
+    found = {part: ([b""] * order, [b""] * order) for part in range(parts)}
     for size, ends, hashes in _ngrams(tokens, order):
         keys, which = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(which, weight[ends], len(keys)).astype("<u4")
-        found += ((part, rows[BLOCK][0].as_py(), size, keys[at].tobytes(),
-                   counts[at].tobytes()) for part, at in ranges(keys, parts))
-    columns = list(zip(*found, strict=True)) or [[]] * 5
-    types = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                    names=[PART, BLOCK, "size", "keys", "counts"])
-
-
-def _answer(rows: pa.Table, blocks: int) -> pa.Table:
+        counts = np.bincount(which, weight[ends], len(keys))
+        for part, at in ranges(keys, parts):
+            found[part][0][size - 1] = dense(np.diff(keys[at], prepend=np.uint64(0)))
+            found[part][1][size - 1] = dense(counts[at])
+    found = {part: x for part, x in found.items() if any(x[0])}
+    keys, counts = zip(*found.values(), strict=True) if found else ((), ())
+    return pa.table({PART: pa.array(found, pa.int32()),
+                     BLOCK: pa.array([rows[BLOCK][0].as_py()] * len(found), pa.int32()),
+                     "keys": pa.array(keys, pa.list_(pa.binary())),
+                     "counts": pa.array(counts, pa.list_(pa.binary()))})
+
+
+def _answer(rows: pa.Table, blocks: int, order: int) -> pa.Table:
     """The counts over all blocks, in each block's order; and to every block, the sums."""
-    part, out = rows[PART][0].as_py(), []
-    sizes = np.asarray(rows["size"])
-    for size in np.unique(sizes).tolist():
-        own = rows.take(np.flatnonzero(sizes == size))
-        keys = arrays(own["keys"], "<u8")
+    told: dict[int, list[bytes]] = {block: [] for block in range(blocks)}
+    sums = 0, 0
+    asked = rows[BLOCK].to_pylist()
+    for size in range(order):
+        keys = [np.cumsum(undense(x[size].as_buffer()), dtype=np.uint64) for x in rows["keys"]]
+        counts = np.concatenate([undense(x[size].as_buffer()) for x in rows["counts"]])
         every, which = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(which, np.concatenate(arrays(own["counts"], "<u4")), len(every))
-        if size == 1:
-            sums = int(counts.sum()), int((counts > 0).sum())
-            out += ((block, part, 0, b"", *sums) for block in range(blocks))
+        total = np.bincount(which, counts, len(every))
+        if not size:
+            sums = int(total.sum()), int((total > 0).sum())
         ends = np.cumsum([len(x) for x in keys])[:-1]
-        for block, one in zip(own[BLOCK].to_pylist(), np.split(counts[which], ends), strict=True):
-            out.append((block, part, size, one.astype("<u8").tobytes(), 0, 0))
-    types = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)],
-                    names=[BLOCK, PART, "size", "counts", "tokens", "words"])
+        for block, one in zip(asked, np.split(total[which], ends), strict=True):
+            told[block].append(dense(one))
+    return pa.table({BLOCK: pa.array(told, pa.int32()),
+                     PART: pa.array([rows[PART][0].as_py()] * blocks, pa.int32()),
+                     "counts": pa.array(told.values(), pa.list_(pa.binary())),
+                     "tokens": pa.array([sums[0]] * blocks, pa.int64()),
+                     "words": pa.array([sums[1]] * blocks, pa.int64())})
 
 
 class Automaton:
@@ -169,15 +177,14 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
         return _ask(rows, text_column, order, parts)
 
     def answer(rows: pa.Table) -> pa.Table:
-        return _answer(rows, blocks)
+        return _answer(rows, blocks, order)
 
     def score(rows: pa.Table, told: pa.Table) -> pa.Table:
         tokens = _tokens(column(rows, text_column))
         told = told.sort_by(PART)
         total, distinct = (sum(told[x].to_pylist()) for x in ("tokens", "words"))
-        sizes = np.asarray(told["size"])
-        counts = {size: np.concatenate([np.zeros(0), *arrays(
-            told.take(np.flatnonzero(sizes == size))["counts"], "<u8")])
+        counts = {size: np.concatenate([np.zeros(0), *(
+            undense(x[size - 1].as_buffer()) for x in told["counts"] if len(x))])
             for size in range(1, order + 1)}
         model = Automaton(tokens, counts, total, distinct, order, backoff)
         known = counts[1][model.words] if model.words else np.zeros(0)

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import decode_ids, encode_texts
+from .near_duplicates import near_duplicates
 from .ngram_scores import score_texts
 from .packing import pack
+from .quality_classifier import learn_from, quality_score
+from .quality_rules import judge_texts
 from .repeated_passages import remove_repeats
 from .token_counts import count_tokens
 from .url_filter import judge_urls
@@ -23,13 +26,14 @@ from .url_filter import judge_urls
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
               "com/fr/": "allow", "com/de/": "block"}
 SEQUENCE_END = 2
+LEAST_QUALITY = 0.3
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -40,14 +44,14 @@ def _fold(folds: int) -> Column:
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each page's URL, and the rule or terms behind it."""
-    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"),
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"),
                       SITE_RULES).drop("url")
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of what they decode to."""
-    path = _vocabulary("byte_bpe_multi_50k.tiktoken")
-    docs = _table(spark, folder, "documents").select(
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    docs = table(spark, folder, "documents").select(
         "doc_id", encode_texts(F.col("text"), path).alias("ids"))
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
@@ -56,18 +60,18 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of unigram tokens of each document."""
-    return _table(spark, folder, "documents").select(
-        "doc_id", count_tokens(F.col("text"), _vocabulary("piece_bpe_32k.model")).alias("n_tokens"))
+    return table(spark, folder, "documents").select(
+        "doc_id", count_tokens(F.col("text"), vocabulary("piece_bpe_32k.model")).alias("n_tokens"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of up to 4096 tokens, mixed by source."""
-    return pack(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), SEQUENCE_END)
+    return pack(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), SEQUENCE_END)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words that lie in no passage of 35 words found elsewhere."""
-    docs = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed",
                        F.sha2("kept_text", 256).alias("kept_sha256"))
 
@@ -75,5 +79,27 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability, learnt from all but one fold of seven."""
     held_out = F.coalesce(_fold(7) == 2, F.lit(False))
-    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return score_texts(docs, ~F.col("held_out")).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learnt from the labels of all but one fold of five."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    model = learn_from(docs, table(spark, folder, "labels").where(~held_out), "quality")
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep; those labelled good are trusted."""
+    trusted = table(spark, folder, "labels").where("quality = 1")
+    return judge_texts(table(spark, folder, "documents").select("doc_id", "text"),
+                       trusted).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates by word pairs, and whether it stands for it."""
+    return near_duplicates(table(spark, folder, "documents"), size=2)
