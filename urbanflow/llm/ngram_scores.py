@@ -117,7 +117,7 @@ class Automaton:
             count = counts[size].astype(float)
             at = ends[first]
             if size == 1:
-                self.words = which.tolist()
+                words = which
                 # Every distinct word is once more taken for an unknown one.
                 chance = np.where(count > 0, count, distinct or 1) / max(1, total + distinct)
                 known, begin = np.ones(len(keys), bool), np.zeros(len(keys), np.int64)
@@ -132,7 +132,7 @@ class Automaton:
                 weights = np.log10(backoff / (count[own] + backoff))
                 self.back += zip(weights.tolist(), lower[at[own]].tolist(), strict=True)
             after = np.where(state > 0, state, lower[at])
-            word = np.asarray(self.words)[at]
+            word = words[at]
             arc = (begin << 32 | word)[known].tolist()
             self.arcs.update(zip(arc, zip(np.log10(chance[known]).tolist(), after[known].tolist(),
                                           strict=True), strict=True))
@@ -141,6 +141,7 @@ class Automaton:
             context[ends], seen_before[ends] = state[which], count[which]
             shorter[ends] = chance[which]
             lower[ends] = after[which]
+        self.words: list[int] = words.tolist()
 
     def score(self, begin: int, end: int) -> float:
         """The log10 probability of the tokens from begin to end."""

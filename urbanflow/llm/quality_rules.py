@@ -80,7 +80,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     buckets, whose number is fixed, come to the driver.
     """
     good = trusted.select("doc_id").dropna().distinct().withColumn("good", F.lit(1))
-    grams = docs.select("doc_id", "text").join(good, "doc_id", "left").select(
+    # Labels grow with the documents, so neither side is sent to all executors.
+    grams = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select(
         F.explode(buckets(word_hashes(F.col("text")))).alias("bucket"), "good")
     counts = grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good"))
     counts = counts.withColumns({x: F.col(x) + F.lit(SMOOTHING) for x in ("all", "good")})
