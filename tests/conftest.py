@@ -4,10 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")

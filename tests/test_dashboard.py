@@ -4,8 +4,7 @@ import pytest
 
 from urbanflow.plans import dashboard as d
 
-from conftest import data_root
-from support import assert_same_rows, duck_frame
+from support import assert_same_rows, data_root, duck_frame
 
 CASES = [
     (d.vehicle_count, d.VEHICLE_COUNT_SQL),

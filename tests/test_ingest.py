@@ -6,11 +6,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from support import data_root
+
 from urbanflow.feeds import FEEDS
 from urbanflow.plans import loading
 from urbanflow.streaming import ingest as si
 
-from conftest import data_root
 
 
 def _text(v):

@@ -6,12 +6,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from support import data_root
+
 from urbanflow.sources.bus import capture_stream
 from urbanflow.streaming import ingest as si
 
 from urbanflow.session import local_path, shared_dir
 
-from conftest import data_root
 
 
 class Crash(Exception):

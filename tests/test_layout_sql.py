@@ -9,8 +9,7 @@ from urbanflow.operators.layout import between, read_time_layout
 from urbanflow.plans import dashboard, layout
 from urbanflow.streaming import refresh
 
-from conftest import data_root
-from support import assert_same_rows, duck_frame
+from support import assert_same_rows, data_root, duck_frame
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

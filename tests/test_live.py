@@ -12,8 +12,7 @@ from urbanflow.streaming import arrival, live
 
 from urbanflow.session import local_path, shared_dir
 
-from conftest import data_root
-from support import assert_same_rows, duck_frame
+from support import assert_same_rows, data_root, duck_frame
 
 TABLES = ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data",
           "journeys", "journey_steps"]

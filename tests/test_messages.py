@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from support import data_root
+
 from urbanflow.feeds import FEEDS, MESSAGE_SCHEMA, WEATHER
 from urbanflow.functions.payload import parse_payload
 from urbanflow.plans import messages as m
 
-from conftest import data_root
 
 
 def _records(spark, values):

@@ -55,7 +55,7 @@ def test_running_sum_matches_cumsum(spark):
 
 
 def test_trailing_window_matches_brute_force(spark):
-    got = trailing_window(_frame(spark), ["k"], "ts", 3600, {"n": F.count("v"), "t": F.sum("v")})
+    got = trailing_window(_frame(spark), ["k"], "ts", 3600, F.col("v"), "n", "t")
     got = {r.id: (r.n, r.t) for r in got.collect()}
     pdf = _pdf()
     pdf["kk"] = pdf.k.fillna("<null key>")

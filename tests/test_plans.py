@@ -5,9 +5,10 @@ import re
 
 import pytest
 
+from support import data_root
+
 from urbanflow.plans import dashboard, devices, formats, incidents, journeys, rollups, ticks
 
-from conftest import data_root
 
 BATCH_JOBS = [
     dashboard.feed_counts, dashboard.weather_condition_shares, dashboard.speed_timeline,

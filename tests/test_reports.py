@@ -4,8 +4,7 @@ import pytest
 
 from urbanflow.plans import formats, incidents, journeys, rollups, ticks
 
-from conftest import data_root
-from support import assert_same_rows, duck_frame
+from support import assert_same_rows, data_root, duck_frame
 
 CASES = [
     (ticks.tick_join, ticks.TICK_JOIN_SQL),

@@ -5,8 +5,7 @@ import pytest
 from urbanflow.operators import sketches as ops
 from urbanflow.plans import sketches as s
 
-from conftest import data_root
-from support import duck
+from support import data_root, duck
 
 
 @pytest.fixture(params=["sf0.01", "odd"])

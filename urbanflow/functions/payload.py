@@ -28,10 +28,50 @@ def decode_value(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+def _fixed(field: T.StructField, value: Column, text: Column) -> Column:
+    """A parsed value, or NULL where the JSON value is not of the field's type."""
+    quoted = text.rlike(f'"{field.name}"\\s*:\\s*"')
+    if isinstance(field.dataType, T.TimestampType):
+        seconds = (value.try_cast("decimal(38,6)") * 1_000_000).cast("long")
+        return (F.when(value.rlike(r"^\s*[0-9]{4}-[0-9]{2}"), value.try_cast("timestamp"))
+                .when(value.rlike(r"^-?[0-9][0-9.eE+-]*$") & ~quoted, F.timestamp_micros(seconds)))
+    # The parser takes quoted NaN and Infinity for numbers; only the bare forms are.
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(~(odd & quoted), value)
+
+
+def parse_struct(text: Column, schema: T.StructType) -> Column:
+    """Struct of the schema's fields plus the corrupt-record text.
+
+    Text that is anything but one JSON object gives NULL. Times are ISO-8601
+    text with a date, or bare numbers of seconds since 1970.
+    """
+    raw = T.StructType([
+        T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.TimestampType) else f
+        for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())])
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    parsed = F.when(alone, F.from_json(text, raw, PARSE_OPTIONS))
+    exact = (T.TimestampType, T.DoubleType, T.FloatType)
+
+    def fix(p: Column) -> Column:
+        fields, wrong = [], F.lit(False)
+        for f in schema.fields:
+            value = p.getField(f.name)
+            if isinstance(f.dataType, exact):
+                fixed = _fixed(f, value, text)
+                wrong = wrong | (value.isNotNull() & fixed.isNull())
+                value = fixed
+            fields.append(value.alias(f.name))
+        corrupt = F.coalesce(p.getField(CORRUPT), F.when(wrong, text))
+        return F.when(p.isNotNull(), F.struct(*fields, corrupt.alias(CORRUPT)))
+
+    # The one-element array has the text parsed once for all fields.
+    return F.get(F.transform(F.array(parsed), fix), F.lit(0))
+
+
 def parse_fields(text: Column, spec: FeedSpec) -> Column:
-    """Struct of the feed's fields plus the corrupt-record text."""
-    schema = T.StructType(list(spec.message_schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, schema, PARSE_OPTIONS)
+    """The feed's fields, as parse_struct gives them."""
+    return parse_struct(text, spec.message_schema)
 
 
 def malformed_flag(text: Column, parsed: Column) -> Column:
@@ -67,9 +107,14 @@ def encode_value(spec: FeedSpec) -> Column:
     and that one token is then replaced; a key followed by ``:null`` cannot
     occur inside a JSON string, where quotes are escaped.
     """
+    return encode_columns(spec, {c.name: F.col(c.name) for c in spec.columns})
+
+
+def encode_columns(spec: FeedSpec, values: dict[str, Column]) -> Column:
+    """What encode_value gives, with the fields' values taken from given columns."""
     fields, nan_fields = [], []
     for c in spec.columns:
-        col = F.col(c.name)
+        col = values[c.name]
         if isinstance(c.dtype, T.TimestampType):
             col = format_event_time(col)
         elif isinstance(c.dtype, (T.DoubleType, T.FloatType)):
@@ -79,7 +124,7 @@ def encode_value(spec: FeedSpec) -> Column:
     text = F.to_json(F.struct(*fields), ENCODE_OPTIONS)
     for name in nan_fields:
         token = f'"{name}":null'
-        text = F.when(F.isnan(F.col(name)),
+        text = F.when(F.isnan(values[name]),
                       F.replace(text, F.lit(token), F.lit(f'"{name}":NaN'))).otherwise(text)
     return text.cast("binary")
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def instant(at: datetime | str) -> Column:
+    """A fixed time; one without a zone is UTC, wherever the job is started."""
+    if isinstance(at, datetime) and at.tzinfo is None:
+        at = at.replace(tzinfo=timezone.utc)
+    return F.lit(at).cast("timestamp")
+
+
 def format_event_time(ts: Column | str) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` only when microseconds are not zero.
 

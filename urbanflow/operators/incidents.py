@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timefmt import instant
+
 RECORD_COLUMNS = ["incident_id", "device_id", "type", "status", "last_timestamp", "opened_at",
                   "updates", "last_processed_at", "last_id"]
 REPORT_COLUMNS = RECORD_COLUMNS[:7]
@@ -62,7 +64,7 @@ def merge_records(records: DataFrame) -> DataFrame:
 
 def open_incidents(records: DataFrame, as_of) -> DataFrame:
     """Incidents whose current status is exactly 'Active', with seconds open at ``as_of``."""
-    open_s = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("opened_at")) / 1e6
+    open_s = (F.unix_micros(instant(as_of)) - F.unix_micros("opened_at")) / 1e6
     return records.where(F.col("status") == "Active").select(
         "incident_id", "device_id", "type", "opened_at", open_s.cast("double").alias("open_s"))
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.timefmt import instant
+
 
 def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn("event_date", F.to_date(ts))
@@ -47,7 +49,9 @@ def write_time_layout(df: DataFrame, path: str, ts: str = "timestamp",
                           -(-input_bytes(df) // TARGET_TASK_BYTES))
     d = with_event_date(df, ts)
     d = d.repartitionByRange(n, F.col("event_date").asc_nulls_first(),
-                             F.col(ts).asc_nulls_first())
+                             F.col(ts).asc_nulls_first(),
+                             # Rows without a time, or with the same, are dealt out by id.
+                             *(["id"] if "id" in df.columns else []))
     (d.sortWithinPartitions(F.col("event_date").asc_nulls_first(), F.col(ts).asc_nulls_first())
      .write.mode("errorifexists").partitionBy("event_date").parquet(path))
 
@@ -62,7 +66,7 @@ def between(df: DataFrame, start: datetime | None, end: datetime | None,
     """Rows with start <= timestamp < end, with the date filter that prunes partitions."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(ts) >= F.lit(start)) & (F.col("event_date") >= F.lit(start.date()))
+        cond = cond & (F.col(ts) >= instant(start)) & (F.col("event_date") >= F.lit(start.date()))
     if end is not None:
-        cond = cond & (F.col(ts) < F.lit(end)) & (F.col("event_date") <= F.lit(end.date()))
+        cond = cond & (F.col(ts) < instant(end)) & (F.col("event_date") <= F.lit(end.date()))
     return df.where(cond)

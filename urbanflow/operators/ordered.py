@@ -169,22 +169,34 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return d if keep_group else d.drop(BUCKET, *group)
 
 
-def trailing_window(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
-                    aggregates: dict[str, Column], bucket_seconds: int | None = None
-                    ) -> DataFrame:
-    """Aggregate, for each row, the rows of its key with time in (t - seconds, t].
-
-    Each row is placed in its own time bucket and copied once into the next
-    bucket as context, with buckets at least as long as the window; every
-    window then lies inside one ``(key, bucket)`` group.
+def trailing_window(df: DataFrame, keys: Sequence[str], ts: str, seconds: int, value: Column,
+                    count: str, total: str, bucket_seconds: int | None = None) -> DataFrame:
+    """Count and sum, for each row, of its key's non-NULL values with time in (t - seconds, t].
+
+    A value enters at its time and leaves ``seconds`` later, so one running sum
+    over entries and exits gives every window, at a cost in proportion to the
+    rows. Sums are decimals with 12 places: what leaves cancels exactly. Buckets
+    are at least as long as a window; a value still present when its bucket ends
+    enters the next one too, so no group spans more than a bucket.
     """
     width = max(bucket_seconds or seconds, seconds)
-    micros = F.unix_micros(F.col(ts))
-    own = df.withColumn(BUCKET, time_bucket(ts, width)).withColumn("_own", F.lit(True))
-    ctx = own.withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ctx).withColumn("_t", micros)
+    at, span = F.unix_micros(F.col(ts)), F.lit(seconds * 1_000_000)
+    own = time_bucket(ts, width)
+    later = time_bucket(F.timestamp_micros(at + span), width)
+
+    def event(bucket: Column, time: Column, sign: int, is_row: bool) -> Column:
+        x = F.col("_x") * F.lit(sign)
+        return F.struct(bucket.alias("b"), time.alias("t"), x.alias("x"),
+                        F.lit(sign).alias("n"), F.lit(is_row).alias("own"))
+
+    d = df.withColumn("_x", value.try_cast("decimal(26,12)"))
+    events = F.array(event(own, at, 1, True), F.when(later != own, event(later, at, 1, False)),
+                     event(later, at + span, -1, False))
+    d = d.withColumn("_e", F.explode(F.filter(events, lambda e: e.isNotNull())))
+    d = d.withColumns({BUCKET: F.col("_e.b"), "_t": F.col("_e.t")})
     frame = (Window.partitionBy(*keys, BUCKET).orderBy("_t")
-             .rangeBetween(-(seconds * 1_000_000 - 1), 0))
-    for name, agg in aggregates.items():
-        both = both.withColumn(name, agg.over(frame))
-    return both.where("_own").drop(BUCKET, "_own", "_t")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    present = F.when(F.col("_e.x").isNotNull(), F.col("_e.n"))
+    d = d.withColumn(count, F.coalesce(F.sum(present).over(frame), F.lit(0)))
+    d = d.withColumn(total, F.sum("_e.x").over(frame).cast("double"))
+    return d.where("_e.own").drop(BUCKET, "_e", "_t", "_x")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..feeds import FeedSpec
+from ..functions.timefmt import instant
 
 # Largest number of batch keys sent to every task as a broadcast; above it the
 # lookups use shuffle joins.
@@ -104,4 +105,4 @@ def unique_key(df: DataFrame, eligible: Column, stored_keys: DataFrame,
 
 def stamp_processed_at(df: DataFrame, at: datetime, column: str = "processed_at") -> DataFrame:
     """The insert time as one literal for the whole batch."""
-    return df.withColumn(column, F.lit(at).cast("timestamp"))
+    return df.withColumn(column, instant(at))

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from ..feeds import FEED_NAMES, FEEDS, FeedSpec
 from ..functions.ids import natural_id
-from ..functions.payload import PARSE_OPTIONS, decode_value, encode_messages, parse_payload
-from ..functions.timefmt import format_event_time
+from ..functions.payload import (decode_value, encode_columns, encode_messages, parse_payload,
+                                 parse_struct)
 from ..session import new_run_dir
 from ..sources.bus import capture_stream, publish, records_of
 from ..sources.tables import read_feed, read_messages, table_path
@@ -48,8 +48,9 @@ def late_records(messages: DataFrame, topics: list[str], max_delay_s: float = MA
     not the whole bus.
     """
     recs = messages.where(F.col("topic").isin(topics))
-    p = F.from_json(decode_value("value"), _TIME_FIELDS, PARSE_OPTIONS)
-    d = recs.select(*RECORD_KEY, F.col("timestamp").alias("broker_time"), p.alias("_p"))
+    p = parse_struct(F.col("_text"), _TIME_FIELDS)
+    d = recs.select(*RECORD_KEY, F.col("timestamp").alias("broker_time"),
+                    decode_value("value").alias("_text")).withColumn("_p", p)
     d = d.select(*RECORD_KEY, F.col("_p.id").alias("id"),
                  F.col("_p.timestamp").alias("event_time"), "broker_time")
     delay = (F.unix_micros("broker_time") - F.unix_micros("event_time")).cast("double") / 1e6
@@ -116,7 +117,8 @@ def fan_out(wide: DataFrame, feeds: list[FeedSpec], defaults: dict[str, object]
 
     Each feed takes the columns of its declaration that the wide table has;
     the others are NULL, or their ``defaults``.  Every message gets an id
-    derived from the wide row's id and the feed, so a replay repeats ids.
+    derived from the wide row's id and the feed, so a replay repeats ids; so is
+    the incident id of emergency messages where the table has none.
     All five messages of a row come from one ``explode``; the table is read
     once.
     """
@@ -124,24 +126,22 @@ def fan_out(wide: DataFrame, feeds: list[FeedSpec], defaults: dict[str, object]
     have = set(wide.columns)
     msgs = []
     for spec in feeds:
-        cols = []
+        values = {}
         for c in spec.columns:
             if c.name == "id":
-                cols.append(natural_id(id_column, prefix=f"{spec.name}:").alias("id"))
+                v = natural_id(id_column, prefix=f"{spec.name}:")
+            elif c.name == "incident_id" and c.name not in have and c.name not in defaults:
+                v = natural_id(id_column, prefix="incident:")
             elif c.name in have:
                 v = F.col(c.name)
                 if c.name in defaults:
                     v = F.coalesce(v, F.lit(defaults[c.name]))
-                v = v.cast(c.dtype)
-                if isinstance(c.dtype, T.TimestampType):
-                    v = format_event_time(v)
-                cols.append(v.alias(c.name))
             else:
-                cols.append(F.lit(defaults.get(c.name)).cast(c.dtype).alias(c.name))
-        value = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-        msgs.append(F.struct(F.lit(spec.topic_name).alias("topic"), value.alias("value")))
-    out = wide.select(F.explode(F.array(*msgs)).alias("m"))
-    return out.select("m.topic", F.col("m.value").cast("binary").alias("value"))
+                v = F.lit(defaults.get(c.name))
+            values[c.name] = v.cast(c.dtype)
+        msgs.append(F.struct(F.lit(spec.topic_name).alias("topic"),
+                             encode_columns(spec, values).alias("value")))
+    return wide.select(F.explode(F.array(*msgs)).alias("m")).select("m.topic", "m.value")
 
 
 # Value given to GPS messages that carry no vehicle type.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import MESSAGE_SCHEMA, FeedSpec
 from ..functions.payload import decode_value, encode_messages
-from ..session import pin_result_settings
+from ..session import exists, pin_result_settings
 from .tables import conform, stream_parquet
 
 
@@ -63,13 +63,24 @@ def publish(df: DataFrame, spec: FeedSpec, topic: str | None = None,
     """Write a feed table to its topic, one JSON message per row, key empty.
 
     With ``bootstrap_servers`` the messages go to Kafka; with ``capture_path``
-    they are appended to a file capture.  Returns the messages written.
+    they are appended to a file capture, with offsets that go on from those
+    already there.  Returns the messages written.
     """
     messages = encode_messages(df, spec, topic)
     if bootstrap_servers:
         (messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
          .save())
     if capture_path:
-        messages.withColumn("key", F.lit(None).cast("binary")).write.mode("append").parquet(
-            capture_path)
+        first = 0
+        if exists(df.sparkSession, capture_path):
+            last = df.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(capture_path)
+            first = (last.agg(F.max("offset")).first()[0] or 0) + 1
+        # The row's number has its task in the upper bits and its place below.
+        row, place = F.monotonically_increasing_id(), (1 << 33) - 1
+        records = messages.withColumns({
+            "partition": F.shiftright(row, 33).cast("int"),
+            "offset": row.bitwiseAND(F.lit(place)) + F.lit(first),
+            "timestamp": F.current_timestamp(), "timestampType": F.lit(0),
+            "key": F.lit(None).cast("binary")})
+        conform(records, MESSAGE_SCHEMA).write.mode("append").parquet(capture_path)
     return messages

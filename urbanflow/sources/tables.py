@@ -74,7 +74,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     """
     pin_result_settings(spark)
     physical = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(physical)
+    # By default, files a week older than the newest one would be left out.
+    reader = spark.readStream.schema(physical).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):

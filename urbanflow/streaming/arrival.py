@@ -1,14 +1,11 @@
 """Streaming arrival cut-off: a journey's output stops once it reaches its destination.
 
-Steps arrive as a stream and are joined to the journeys table for origin and
-destination.  Per journey, a small state holds whether it has arrived, the
-running displacement sums and the last emitted seq.  Within a micro-batch each
-journey's steps are sorted by seq; a step is emitted with its rebuilt position
-until the first step at or beyond the destination latitude, after which the
-journey emits nothing, in this batch or any later one.  Repeated steps (seq
-not above the last one seen) are dropped.  When each journey's steps arrive in
-seq order the output equals the batch form; positions depend on all earlier
-steps, so steps arriving out of order give positions from the steps seen so far.
+Steps and journeys both arrive as streams, in any order. Per journey, a small
+state holds its origin and destination and the steps seen so far. Once the
+journey is known, each new step is emitted with the position that all steps up
+to its seq add up to, if it lies before the first step at or beyond the
+destination latitude. Repeated steps are dropped. Late steps are emitted like
+any other; a position is as exact as the steps that have come by then.
 """
 
 from __future__ import annotations
@@ -21,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..feeds import STEP_SCHEMA
-from ..sources.tables import read_journeys, stream_parquet, table_path
+from ..feeds import JOURNEY_SCHEMA, STEP_SCHEMA
+from ..sources.tables import stream_parquet, table_path
 from .batches import write_batch
 from .ingest import read_batches
 
@@ -31,46 +28,46 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])
 
 STATE_SCHEMA = T.StructType([
-    T.StructField("arrived", T.BooleanType()), T.StructField("sum_dlat", T.LongType()),
-    T.StructField("sum_dlon", T.LongType()), T.StructField("last_seq", T.LongType())])
+    T.StructField("known", T.BooleanType()), T.StructField("origin_lat", T.DoubleType()),
+    T.StructField("origin_lon", T.DoubleType()), T.StructField("dest_lat", T.DoubleType()),
+    *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("seqs", "dlats", "dlons"))])
 
 
 def _cut(key: tuple, chunks: Iterator[pd.DataFrame], st: GroupState) -> Iterator[pd.DataFrame]:
-    arrived, sum_dlat, sum_dlon, last_seq = (st.get if st.exists else (False, 0, 0, -(2 ** 62)))
-    if arrived:
-        return
+    old = st.get if st.exists else (False, None, None, None, [], [], [])
+    was_known, place = old[0], old[:4]
     pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf.drop_duplicates("seq").sort_values("seq")
-    pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
+    journeys = pdf[pdf["seq"].isna()]
+    if not was_known and len(journeys):
+        place = (True, *(None if pd.isna(x) else float(x) for x in journeys[
+            ["origin_lat", "origin_lon", "dest_lat"]].iloc[0]))
+    steps = pdf.dropna(subset=["seq"])[["seq", "dlat_e6", "dlon_e6"]].fillna(0).astype("int64")
+    seen = pd.DataFrame({"seq": list(old[4]), "dlat_e6": list(old[5]), "dlon_e6": list(old[6])},
+                        dtype="int64")
+    track = pd.concat([seen.assign(new=not was_known), steps.assign(new=True)])
+    track = track.drop_duplicates("seq").sort_values("seq")
+    st.update((*place, *(track[c].tolist() for c in ("seq", "dlat_e6", "dlon_e6"))))
+    known, origin_lat, origin_lon, dest = place
+    if not known or track.empty or origin_lat is None or origin_lon is None:
         return
-    origin_lat, origin_lon = float(pdf["origin_lat"].iloc[0]), float(pdf["origin_lon"].iloc[0])
-    dest = pdf["dest_lat"].iloc[0]
-    lat_e6 = round(origin_lat * 1_000_000) + sum_dlat + pdf["dlat_e6"].astype("int64").cumsum()
-    lon_e6 = round(origin_lon * 1_000_000) + sum_dlon + pdf["dlon_e6"].astype("int64").cumsum()
-    lat, lon = lat_e6.to_numpy() / 1e6, lon_e6.to_numpy() / 1e6
-    n = len(pdf)
-    stop = n
-    if dest is not None and not pd.isna(dest):
+    lat = (round(origin_lat * 1_000_000) + track["dlat_e6"].cumsum()).to_numpy() / 1e6
+    lon = (round(origin_lon * 1_000_000) + track["dlon_e6"].cumsum()).to_numpy() / 1e6
+    out = track["new"].to_numpy(dtype=bool)
+    if dest is not None:
         hit = lat >= dest if dest > origin_lat else lat <= dest
         if hit.any():
-            stop = int(np.argmax(hit))
-            arrived = True
-    seqs = pdf["seq"].to_numpy()
-    last = stop if arrived else n - 1
-    st.update((arrived, int(lat_e6.iloc[last]) - round(origin_lat * 1_000_000),
-               int(lon_e6.iloc[last]) - round(origin_lon * 1_000_000), int(seqs[last])))
-    if stop > 0:
-        yield pd.DataFrame({"journey_id": key[0], "seq": seqs[:stop],
-                            "latitude": lat[:stop], "longitude": lon[:stop]})
+            out = out & (np.arange(len(track)) < np.argmax(hit))
+    if out.any():
+        yield pd.DataFrame({"journey_id": key[0], "seq": track["seq"].to_numpy()[out],
+                            "latitude": lat[out], "longitude": lon[out]})
 
 
 def until_arrival_stream(steps: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Streaming steps cut at each journey's first arrival (append output)."""
-    j = journeys.select("journey_id", "origin_lat", "origin_lon", "dest_lat")
-    joined = steps.join(j, "journey_id").select(
-        "journey_id", "seq", "dlat_e6", "dlon_e6", "origin_lat", "origin_lon", "dest_lat")
-    return joined.groupBy("journey_id").applyInPandasWithState(
+    """Streams of steps and journeys to steps cut at each first arrival (append output)."""
+    steps = steps.where("seq IS NOT NULL").select("journey_id", "seq", "dlat_e6", "dlon_e6")
+    journeys = journeys.select("journey_id", "origin_lat", "origin_lon", "dest_lat")
+    both = steps.unionByName(journeys, allowMissingColumns=True)
+    return both.groupBy("journey_id").applyInPandasWithState(
         _cut, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -78,7 +75,8 @@ def stream_until_arrival(spark: SparkSession, root: str, out_dir: str,
                          available_now: bool = True, processing_time: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     steps = stream_parquet(spark, table_path(root, "journey_steps"), STEP_SCHEMA, max_files)
-    cut = until_arrival_stream(steps, read_journeys(spark, root))
+    cut = until_arrival_stream(steps, stream_parquet(
+        spark, table_path(root, "journeys"), JOURNEY_SCHEMA))
     path = f"{out_dir}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:

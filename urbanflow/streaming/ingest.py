@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..feeds import FEEDS, FeedSpec
+from ..functions.timefmt import instant
 from ..plans.ingest import REASONS, classify, prepare, split_outcomes
 from . import batches
 from ..sources.tables import read_parquet
@@ -118,7 +119,7 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
         stamp = clock()
         stored = read_parquet(spark, target.stored_path, spec.stored_schema)
         if target.stored_since is not None:
-            stored = stored.where(F.col(spec.stamp_column) >= F.lit(target.stored_since))
+            stored = stored.where(F.col(spec.stamp_column) >= instant(target.stored_since))
         appended = earlier(spark, target.table_dir, spec.stored_schema, batch_id)
         ledger = earlier(spark, target.ledger_dir, LEDGER_SCHEMA, batch_id)
         prepared = prepare(batch, spec, ledger).persist()
