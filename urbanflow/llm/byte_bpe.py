@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 SHORT = 64  # bytes of the longest piece that is merged together with others
 _CHARS = 2_000_000  # characters handled at once
 _NO_PAIR = (1 << 62) - 1

@@ -28,7 +28,7 @@ from ..session import new_run_dir
 
 WINDOW = 4096
 LEAST_PIECE = 128  # tokens that a source's credit must reach before it is served
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 PIECES = ("doc_id bigint, source string, start bigint, length bigint, ids_crc32 bigint, "
           "doc_tokens bigint, sequence_id bigint, offset bigint")
 
@@ -40,6 +40,41 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends[i] = token.endswith("</w>")
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of new words.
+
+        Plain words of letters are encoded many at a time, and told apart again
+        by the tokens that end a word; a comma or full stop after one is added.
+        """
+        plain, others, cores = [], [], set()
+        for word in words:
+            core = word[:-1] if word[-1:] in (",", ".") else word
+            low = core.lower()
+            if core.isalpha() and low.isalpha() and "Σ" not in core:
+                plain.append(word)
+                cores.add(low)
+            else:
+                others.append(word)
+        others += {",", "."} - self.keys()
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(
+                others, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, self.type).tobytes()
+        cores = [*(cores - self.keys())]
+        for at in range(0, len(cores), 2000):
+            some = cores[at : at + 2000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids,
+                           self.type)
+            for core, own in zip(some, np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1),
+                                 strict=True):
+                self[core] = own.tobytes()
+        for word in plain:
+            mark = word[-1]
+            self[word] = self[word[:-1].lower()] + self[mark] if mark in ",." else \
+                self[word.lower()]
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """The ids of each text with the end id. White space separates words and has no ids."""
@@ -48,12 +83,7 @@ class WordIds(dict):
         end, split = np.array([end_id], self.type).tobytes(), []
         for text in texts:
             split.append(text.replace("\n", " ").split(" "))
-        new = [*(set(chain.from_iterable(split)) - self.keys())]
-        for low in range(0, len(new), 50_000):
-            some = new[low : low + 50_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(
-                    some, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, self.type).tobytes()
+        self._learn([*(set(chain.from_iterable(split)) - self.keys())])
         return [b"".join(chain(map(self.__getitem__, words), (end,))) for words in split]
 
 
