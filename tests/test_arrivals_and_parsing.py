@@ -4,6 +4,7 @@ All records here are made up for the tests.
 """
 
 import os
+import threading
 import time
 
 import pytest
@@ -15,6 +16,7 @@ from urbanflow.functions.payload import parse_payload
 from urbanflow.functions.timefmt import instant
 from urbanflow.operators.quality import stamp_processed_at
 from urbanflow.sources.bus import capture_stream, publish
+from urbanflow.streaming import ingest
 from urbanflow.streaming.arrival import stream_until_arrival
 
 
@@ -119,3 +121,21 @@ def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
         return spark.read.parquet(out).count()
 
     assert (add(1, 0), add(2, 30)) == (1, 2)
+
+
+def test_continuous_feeds_go_on_after_an_earlier_stream_has_ended(spark, tmp_path):
+    capture, feed = str(tmp_path / "capture"), "weather_data"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(capture)
+    (capture_stream(spark, capture).writeStream.format("noop").trigger(availableNow=True)
+     .option("checkpointLocation", str(tmp_path / "c")).start().awaitTermination())
+    targets = ingest.targets_for(str(tmp_path / "stored"), str(tmp_path / "out"), [feed])
+    run = threading.Thread(target=ingest.run_feeds, kwargs={
+        "spark": spark, "records": lambda topic: capture_stream(spark, capture),
+        "targets": targets, "available_now": False, "processing_time": "1 second"})
+    run.start()
+    run.join(6)
+    assert run.is_alive()
+    for query in spark.streams.active:
+        query.stop()
+    run.join(30)
+    assert not run.is_alive()

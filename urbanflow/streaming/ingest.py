@@ -22,6 +22,7 @@ each holding ``batch_id=N/attempt=<id>`` folders and ``_commits`` markers.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -201,11 +202,10 @@ def run_feeds(spark: SparkSession, records: Callable[[str], DataFrame],
     queries = start_feeds(records, targets, available_now, processing_time, clock, after_write,
                           on_violation)
     try:
-        if available_now:
-            for q in queries:
-                q.awaitTermination()
-        else:
-            spark.streams.awaitAnyTermination()
+        # Other streams of the session, running or ended, do not count.
+        going = any if available_now else all
+        while going(q.isActive for q in queries) and not any(q.exception() for q in queries):
+            time.sleep(0.2)
     finally:
         for q in queries:
             if q.isActive:
