@@ -179,6 +179,17 @@ def test_near_duplicates_match_all_pairs(docs):
         assert row.kept == (row.doc_id == root[row.doc_id])
 
 
+def test_near_duplicates_are_found_among_texts_that_share_a_template(spark):
+    """Made-up texts, 75 % alike; 60 pairs with the highest ids share a little more."""
+    template = prose(50, 300)
+    texts = [f"{template} {prose(1000 + i, 50)}" for i in range(600)]
+    for i in range(60):
+        texts += [f"{template} {prose(5000 + i, 13)} {prose(k + i, 37)}" for k in (6000, 7000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i - (i >= 600 and i % 2) for i in range(720)}
+
+
 def test_components_follow_long_chains(spark):
     path, count = new_run_dir(spark, "test"), itertools.count()
 

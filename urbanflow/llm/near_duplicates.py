@@ -8,9 +8,12 @@ those that agree by chance, estimate their likeness and weed out candidates.
 The rest is confirmed on the full sets.
 
 Equal sets are one class from the start, so copies cost nothing further. In a
-bucket, members are compared with one of them and not each with each: links
-need only connect a group. Members that this leaves apart are compared again
-with one of their own. Links and groups stay distributed all the way.
+bucket, members are first compared with one of them: links need only connect a
+group. Where this leaves several groups in a bucket, all members of different
+groups are compared with each other, by parities: bits that each shingle flips.
+Two sets differ in at least as many shingles as their parities do in bits, so
+this rules out most pairs of texts that merely share a long passage, and never
+a pair that is alike. Links and groups stay distributed all the way.
 """
 
 from __future__ import annotations
@@ -31,12 +34,14 @@ SHINGLE, PERCENT = 5, 80
 BANDS, ROWS = 40, 5  # sets that are 80 % alike miss each other once in 7 million cases
 MINIMA = BANDS * ROWS
 SLACK = 25  # percent by which an estimate may be too low: six standard deviations
+BLOCK = 500  # members of a bucket that are compared in one go with as many others
 _PORTION = 200_000
 _random = np.random.default_rng(8)
 _FACTORS = _random.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
 _SIGNATURE = pa.struct([("n", pa.int64()), ("key", pa.binary()), ("bands", pa.list_(pa.int64())),
-                        ("bits", pa.list_(pa.int64()))])
+                        ("bits", pa.list_(pa.int64())), ("parity", pa.binary())])
+_PAIRS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 
 
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -69,17 +74,65 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return bands.T.view(np.int64), packed
 
 
+def _parity(one: np.ndarray) -> bytes:
+    """Which bits are flipped an odd number of times; there are as many as shingles or more."""
+    size = max(64, 1 << (len(one) - 1).bit_length())
+    flips = np.bincount((one >> np.uint64(32)).astype(np.int64) & (size - 1), minlength=size)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def _close(n: np.ndarray, groups: np.ndarray, parities: list[bytes],
+           percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(i, all j) of different groups whose sets may be alike; ``n`` must ascend."""
+    widths = np.array([len(x) // 8 for x in parities])
+    least = np.searchsorted(n * 100, n * percent)  # a much smaller set cannot be alike
+    for width in np.unique(widths).tolist():
+        begin, end = np.searchsorted(widths, [width, width + 1]).tolist()
+        own = np.frombuffer(b"".join(parities[begin:end]), np.uint64).reshape(-1, width)
+        for i in range(begin + 1, len(n)):
+            low, high = max(begin, least[i]), min(end, i)
+            if low >= end:
+                break
+            # Longer parities are folded: a bit of the shorter one stands for several.
+            one = np.bitwise_xor.reduce(np.frombuffer(parities[i], np.uint64).reshape(-1, width))
+            differ = np.bitwise_count(own[low - begin : high - begin] ^ one).sum(1, np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (n[low:high] + n[i])
+            if len(found := np.flatnonzero(near & (groups[low:high] != groups[i]))):
+                yield i, found + low
+
+
+def between_groups(members: Column, percent: int) -> Column:
+    """Pairs (a, b) among members (n, id, root, parity) that may be alike, but differ in root."""
+
+    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            out = []
+            for row in rows:
+                some = row.values
+                n, ids, groups = (some.field(k).to_numpy() for k in range(3))
+                order = np.argsort(n, kind="stable")
+                parities = some.field(3).take(pa.array(order)).to_pylist()
+                ids = ids[order]
+                out.append([{"a": ids[i], "b": b} for i, found in _close(
+                    n[order], groups[order], parities, percent) for b in ids[found]])
+            yield pa.array(out, _PAIRS)
+
+    return compare(members)
+
+
 def signature(text: Column, size: int) -> Column:
-    """n (distinct shingles), key (equal for equal sets), bands and bits of each text."""
+    """n (distinct shingles), key (equal for equal sets), bands, bits and parity of each text."""
 
-    @F.arrow_udf("struct<n:bigint,key:binary,bands:array<bigint>,bits:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,key:binary,bands:array<bigint>,bits:array<bigint>,parity:binary>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out, some, total = [], [], 0
             for low in range(0, len(texts), 200):
                 for one in _sets(texts[low : low + 200], size):
                     key = blake2b(one.tobytes(), digest_size=16).digest()
-                    out.append({"n": len(one), "key": key, "bands": [], "bits": []})
+                    out.append({"n": len(one), "key": key, "bands": [], "bits": [],
+                                "parity": _parity(one) if len(one) else b""})
                     if len(one):
                         some.append((out[-1], one))
                         total += len(one)
@@ -181,6 +234,36 @@ def components(links: DataFrame, saved) -> DataFrame:
         F.col("a").alias("id"), F.col("b").alias("root")).limit(0)
 
 
+def _apart(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that share a bucket, are in different groups and may be alike.
+
+    ``placed`` has a, a_root, band and value. A large bucket is dealt into blocks, and each
+    block meets each other one; those of the bucket's largest group do not meet each other.
+    """
+    bucket = ["band", "value"]
+    sizes = placed.groupBy(*bucket, "a_root").agg(F.count("*").alias("n")).groupBy(bucket).agg(
+        F.max(F.struct("n", "a_root")).alias("main"), F.sum("n").alias("n"),
+        F.count("*").alias("groups")).where("groups > 1")
+    large = F.col("n") > BLOCK
+    sizes = sizes.select(
+        *bucket, F.when(large, F.col("main.a_root")).alias("main"),
+        F.when(large, F.ceil(F.col("main.n") / BLOCK)).otherwise(0).alias("mains"),
+        F.when(large, F.ceil((F.col("n") - F.col("main.n")) / BLOCK)).otherwise(1).alias("others"))
+    in_main = F.coalesce(F.col("a_root") == F.col("main"), F.lit(False))
+    spread, last = F.xxhash64("a"), F.col("mains") + F.col("others") - 1
+    dealt = placed.join(sizes, bucket).select(
+        *bucket, "a", "a_root", F.when(in_main, F.pmod(spread, "mains")).otherwise(
+            F.col("mains") + F.pmod(spread, "others")).alias("block"),
+        F.explode(F.sequence(F.when(in_main, F.col("mains")).otherwise(0), last)).alias("with"))
+    dealt = dealt.join(classes.select(F.col("id").alias("a"), "n", "parity"), "a")
+    met = dealt.groupBy(*bucket, F.least("block", "with").alias("low"),
+                        F.greatest("block", "with").alias("high")).agg(
+        F.collect_list(F.struct("n", "a", "a_root", "parity")).alias("members"))
+    found = met.select(F.explode(between_groups(F.col("members"), percent)).alias("pair"))
+    return found.select(F.greatest("pair.a", "pair.b").alias("a"),
+                        F.least("pair.a", "pair.b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, n_shingles, component_id and kept.
@@ -197,41 +280,29 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     signed = saved(texts.select("_id", signature(F.col("_text"), size).alias("s"))
                    .select("_id", "s.*"))
     classes = saved(signed.where("n > 0 AND _id IS NOT NULL").groupBy("key").agg(
-        F.min("_id").alias("id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
+        F.min("_id").alias("id"), *(F.first(x).alias(x) for x in ("n", "bands", "bits", "parity"))))
     places = classes.select("id", F.posexplode("bands").alias("band", "value"))
     bits = classes.select("id", "bits")
-
-    def apart(members: DataFrame) -> DataFrame:
-        """(a, b) of members and the first of their bucket, where bits say they may be alike."""
-        firsts = members.groupBy("band", "value", "of").agg(
-            F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-        pairs = (members.join(firsts, ["band", "value", "of"]).where("id != b")
-                 .select(F.col("id").alias("a"), "b").distinct())
-        return (pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
-                .withColumn("alike", estimate(F.col("x"), F.col("y")))
-                .where(F.col("alike") >= percent - SLACK).select("a", "b", "alike"))
+    firsts = places.groupBy("band", "value").agg(
+        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = saved(places.join(firsts, ["band", "value"]))
 
     def rooted(table: DataFrame, name: str, groups: DataFrame) -> DataFrame:
         return table.join(groups.toDF(name, f"{name}_root"), name, "left").withColumn(
             f"{name}_root", F.coalesce(f"{name}_root", name))
 
-    pairs = saved(apart(places.withColumn("of", F.lit(0))))
+    # Members and the first of their bucket, where bits say they may be alike.
+    pairs = shared.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    pairs = saved(pairs.distinct().join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
+                  .withColumn("alike", estimate(F.col("x"), F.col("y")))
+                  .where(F.col("alike") >= percent - SLACK).select("a", "b", "alike"))
     # First each text's best candidate; then only what is still in different groups.
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
     links = saved(_confirmed(best, texts, size, percent))
     groups = components(links, saved)
-    more = rooted(rooted(pairs, "a", groups), "b", groups).where("a_root != b_root")
-    more = more.join(best, ["a", "b"], "left_anti").select("a", "b")
-    # In buckets whose members are in several groups, those outside the first's group.
-    placed = rooted(places.withColumnRenamed("id", "a"), "a", groups)
-    firsts = placed.groupBy("band", "value").agg(
-        F.min_by("a_root", "a").alias("root"), F.min("a_root").alias("low"),
-        F.max("a_root").alias("high")).where("low != high").select("band", "value", "root")
-    others = placed.join(firsts, ["band", "value"]).where("a_root != root")
-    others = apart(others.select(F.col("a").alias("id"), "band", "value", F.lit(1).alias("of")))
-    others = rooted(rooted(others, "a", groups), "b", groups).where("a_root != b_root")
-    more = saved(more.union(others.select("a", "b")).distinct())
-    groups = components(links.union(_confirmed(more, texts, size, percent)), saved)
+    placed = rooted(shared.select(F.col("id").alias("a"), "band", "value"), "a", groups)
+    rest = saved(_apart(placed, classes, percent).join(best, ["a", "b"], "left_anti"))
+    groups = components(links.union(_confirmed(rest, texts, size, percent)), saved)
 
     of_class = rooted(classes.select("key", F.col("id").alias("a")), "a", groups)
     result = signed.join(of_class.select("key", "a_root"), "key", "left").select(
