@@ -235,6 +235,23 @@ def test_quality_rules_count_exactly_and_keep_trusted_prose(spark, docs):
         assert row.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
 
 
+def test_quality_rules_keep_clean_texts_of_a_language_with_few_labels(spark):
+    """Made-up texts in two languages, one of them with a null name; every tenth is spoilt."""
+    def text(i):
+        words = [f"{w[::-1]}" if i % 2 else w for w in (x.rstrip("0123456789") for x in
+                                                        prose(i, 200).split())]
+        return " ".join(f"{w}###" if i % 20 < 2 else w for w in words)
+
+    docs = spark.createDataFrame([(i, text(i), None if i % 2 else "en") for i in range(400)],
+                                 "doc_id long, text string, lang string")
+    clean = docs.where("doc_id % 20 >= 2")
+    thin = clean.where("doc_id % 2 = 0 OR doc_id % 20 = 3")
+    for row in judge_texts(docs, thin).collect():
+        assert row.kept == (row.doc_id % 20 >= 2)
+    unlabelled = judge_texts(docs, clean.where("lang = 'en'")).where("lang IS NULL")
+    assert unlabelled.where("kept").count() == 200
+
+
 def test_classifier_finds_held_out_labels(spark):
     rows = [(i, prose(i, 60).upper() + "!!" if i % 3 == 0 else prose(i, 60)) for i in range(300)]
     docs = spark.createDataFrame([*rows, (300, None), (301, "")], "doc_id long, text string")

@@ -2,9 +2,11 @@
 
 Words and pairs of neighbouring words are hashed into buckets. Two multinomial
 distributions over the buckets are counted, one over trusted texts and one over
-all. A text's score is the mean, over its n-grams, of the logarithm of the ratio
-of the two chances; every text whose score is below a threshold goes. Simple
-counts come first: texts that are very short or repeat themselves go anyway.
+all. Each language has the same share in both, so that a text is not judged by
+how many trusted texts its language has. A text's score is the mean, over its
+n-grams, of the logarithm of the ratio of the two chances; every text whose score
+is below a threshold goes. Simple counts come first: texts that are very short or
+repeat themselves go anyway.
 
 All of it is built-in Spark functions. Each text is one row throughout.
 """
@@ -13,11 +15,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
-SMOOTHING = 1.0  # added to the count of every bucket
+SMOOTHING = 1.0 * BUCKETS  # n-grams added to a language's trusted ones, spread as in all its texts
 LEAST_RATIO = -0.08
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of the words
@@ -76,19 +78,26 @@ def buckets(hashes: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, ln of its chance in trusted texts over that in all texts.
 
-    ``trusted`` has the doc_id of trusted documents. Only the counts of the
-    buckets, whose number is fixed, come to the driver.
+    ``trusted`` has the doc_id of trusted documents. Trusted counts are weighted so
+    that each ``lang`` has its share of all texts; null is a language of its own, and
+    without the column all texts are one. A language without trusted texts counts as
+    it is. Only the sums of the buckets, whose number is fixed, come to the driver.
     """
     good = trusted.select("doc_id").dropna().distinct().withColumn("good", F.lit(1))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     # Labels grow with the documents, so neither side is sent to all executors.
-    grams = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").select(
-        F.explode(buckets(word_hashes(F.col("text")))).alias("bucket"), "good")
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good"))
-    counts = counts.withColumns({x: F.col(x) + F.lit(SMOOTHING) for x in ("all", "good")})
-    known = {r.bucket: (r["all"], r.good) for r in counts.collect()}
-    every = [known.get(i, (SMOOTHING, SMOOTHING)) for i in range(BUCKETS)]
-    total, of_good = (sum(column) for column in zip(*every, strict=True))
-    return [math.log(good / of_good * total / all) for all, good in every]
+    grams = docs.select("doc_id", "text", lang.alias("lang")).join(
+        good.hint("merge"), "doc_id", "left").select(
+        "lang", F.explode(buckets(word_hashes(F.col("text")))).alias("bucket"), "good")
+    counts = grams.groupBy("lang", "bucket").agg(F.count("*").alias("all"),
+                                                 F.count("good").alias("good"))
+    total, of_good = (F.sum(x).over(Window.partitionBy("lang")) for x in ("all", "good"))
+    weighted = (total * F.col("good") + SMOOTHING * F.col("all")) / (of_good + SMOOTHING)
+    sums = counts.select("bucket", "all", weighted.alias("good")).groupBy("bucket").agg(
+        F.sum("all").alias("all"), F.sum("good").alias("good"))
+    # Rounded, as the order in which fractions are added up may change the last digits.
+    known = {r.bucket: round(math.log(r.good / r["all"]), 9) for r in sums.collect()}
+    return [known.get(i, 0.0) for i in range(BUCKETS)]
 
 
 def judge_texts(docs: DataFrame, trusted: DataFrame, least: float = LEAST_RATIO) -> DataFrame:

@@ -96,8 +96,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the quality rules keep; those labelled good are trusted."""
     trusted = table(spark, folder, "labels").where("quality = 1")
-    return judge_texts(table(spark, folder, "documents").select("doc_id", "text"),
-                       trusted).drop("text")
+    return judge_texts(table(spark, folder, "documents").select("doc_id", "text", "lang"),
+                       trusted).drop("text", "lang")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
