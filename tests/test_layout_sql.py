@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from urbanflow.feeds import VEHICLE
+from urbanflow.feeds import FEED_NAMES, VEHICLE
 from urbanflow.operators.layout import between, read_time_layout
 from urbanflow.plans import dashboard, layout
 from urbanflow.streaming import refresh
@@ -35,7 +35,9 @@ def test_time_layout_rows_and_pruning(spark, folder, tmp_path):
 
 def test_sql_over_feeds(spark):
     root = os.path.join(data_root(), "sf0.01")
-    assert_same_rows(layout.sql_over_feeds(spark, root), duck_frame(root, layout.SQL_OVER_FEEDS_SQL))
+    got = layout.sql_over_feeds(spark, root)
+    assert_same_rows(got, duck_frame(root, layout.SQL_OVER_FEEDS_SQL))
+    assert {os.path.basename(f) for f in got.inputFiles()} == {f"{f}.parquet" for f in FEED_NAMES}
 
 
 @pytest.mark.parametrize("files", [None, 2])
