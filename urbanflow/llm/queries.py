@@ -1,13 +1,14 @@
 """The operators as jobs over the tables of a folder.
 
-Every function takes (spark, folder); the folder holds documents, labels and
-pages as Parquet tables. Tokenizer files lie in the folder that the environment
+Every function takes (spark, folder); the folder holds documents, labels, pages
+and embeddings as Parquet tables. Tokenizer files lie in the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from .packing import pack
 from .quality_classifier import learn_from, quality_score
 from .quality_rules import judge_texts
 from .repeated_passages import remove_repeats
+from .secret_scan import KINDS, secrets
 from .token_counts import count_tokens
 from .url_filter import judge_urls
+from .vector_codes import encode
+from .whitening import whiten
 
 #: Sites that are always taken or always left out.
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -103,3 +107,36 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates by word pairs, and whether it stands for it."""
     return near_duplicates(table(spark, folder, "documents"), size=2)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place along the four directions in which embeddings vary most."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as 16 codebook entries, with the error of its code and of its label's codes."""
+    codes, books = encode(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    by_label = by_label.withColumnRenamed("label", "of_label")
+    entries = ",".join(map(str, books.entries.ravel().tolist()))
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of_label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind each document holds, and where all of them are."""
+    docs = table(spark, folder, "documents").select("doc_id", secrets(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda x: x["layers"] == "")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long")
+
+    return docs.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("found")).alias("spans"))
