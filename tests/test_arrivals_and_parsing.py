@@ -26,7 +26,8 @@ def parsed(spark, text):
 
 
 @pytest.mark.parametrize("text", ['{"id":"a"} junk', '{"id":"a"} {"id":"b"}', '[{"id":"a"}]',
-                                  '{"id":"a"}, {"id":"b"}', '{"id":"a"', "null"])
+                                  '{"id":"a"}, {"id":"b"}', '{"id":"a"', "null", '{"id":"a"}]',
+                                  '{"id":"a"}] [', "{'id':'a'}", '{"id":"a"},0] [', '{"id":"a"},'])
 def test_anything_but_one_object_is_malformed(spark, text):
     row = parsed(spark, text)
     assert row.malformed and row.id is None
@@ -42,6 +43,23 @@ def test_only_bare_numbers_are_numbers(spark, value, temperature, malformed):
     assert (got, row.malformed, row.id) == (temperature, malformed, "a")
 
 
+@pytest.mark.parametrize("before", ['{"temperature":"x","timestamp":"soon"}', '"\\"temperature\\":\\""'])
+def test_other_fields_do_not_change_a_value(spark, before):
+    text = f'{{"id":"a","other":{before},"temperature":NaN,"timestamp":1772409600}}'
+    row = parsed(spark, text)
+    assert row.temperature != row.temperature and row.timestamp is not None and not row.malformed
+
+
+@pytest.mark.parametrize("value, text", [
+    ("12.50", "12.50"), ('"12.50"', "12.50"), ("-0", "-0"), ("1e400", "1e400"), ("7", "7"),
+    ("NaN", "NaN"), ('"NaN"', "NaN"),
+    ("1.0E+2", "1.0E+2"), ('"S1.5"', "S1.5"), ('"N1.5"', "N1.5"), ("true", "true"),
+    ('{"a":"b"}', '{"a":"b"}'), ('"\\u0031.5"', "1.5"), ("null", None)])
+def test_values_in_text_fields_keep_their_text(spark, value, text):
+    row = parsed(spark, f'{{"id":"a","location":{value}, "weather_condition" : "say \\"1.50\\""}}')
+    assert (row.location, row.weather_condition, row.malformed) == (text, 'say "1.50"', False)
+
+
 @pytest.mark.parametrize("value, micros", [
     ('"2026-03-02T00:00:00.5"', 1772409600500000), ("1772409600.5", 1772409600500000),
     ('"2026-03-02T02:00:00+02:00"', 1772409600000000), ("1772409600", 1772409600000000),

@@ -7,6 +7,9 @@ fields become NULL and the record is flagged as malformed.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,8 @@ from .timefmt import format_event_time
 CORRUPT = "_corrupt_record"
 # Options that make from_json keep every row and report type errors; the mode
 # is passed explicitly so that the corrupt-record column is always filled.
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+PARSE_OPTIONS = {**STRICT, "columnNameOfCorruptRecord": CORRUPT}
 # Options for writing: NULL fields are kept as null.
 ENCODE_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -28,45 +32,86 @@ def decode_value(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def _fixed(field: T.StructField, value: Column, text: Column) -> Column:
-    """A parsed value, or NULL where the JSON value is not of the field's type."""
-    quoted = text.rlike(f'"{field.name}"\\s*:\\s*"')
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:[0-9][0-9.eE+-]*+|NaN|Infinity)"
+# Texts that the parser also gives for numbers which were written in another way.
+_REWRITTEN = r'^"?-?(?:0|NaN|Infinity|[0-9]+[.eE][0-9.eE+-]*)"?$'
+
+
+def _tagged(text: Column) -> Column:
+    """JSON text with an S before each string, and each bare number as a string after an N."""
+    strings = F.regexp_replace(text, f'(?s)"({_STRING[1:-1]})"', '"S$1"')
+    # Each match goes on where the last one ended, so nothing inside a string is taken.
+    return F.regexp_replace(strings, rf'(?s)\G((?:[^"0-9IN-]++|{_STRING})*+)({_NUMBER})', '$1"N$2"')
+
+
+def _unsure(field: T.StructField, value: Column) -> Column:
+    """Whether a field's meaning depends on how its value was written."""
+    if isinstance(field.dataType, T.StringType):
+        return value.rlike(_REWRITTEN)
+    if isinstance(field.dataType, T.TimestampType):
+        return value.rlike(f"^{_NUMBER}$")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.lit(False)
+
+
+def _fixed(field: T.StructField, value: Column, written: Column) -> Column:
+    """A parsed value, or NULL where the JSON value is not of the field's type.
+
+    ``written`` is the value after its tag, or NULL if that does not matter.
+    """
+    number, raw = written.startswith("N"), F.substring(written, 2, 1 << 30)
+    if isinstance(field.dataType, T.StringType):
+        return F.when(number, raw).otherwise(value)
     if isinstance(field.dataType, T.TimestampType):
-        seconds = (value.try_cast("decimal(38,6)") * 1_000_000).cast("long")
+        seconds = (raw.try_cast("decimal(38,6)") * 1_000_000).cast("long")
         return (F.when(value.rlike(r"^\s*[0-9]{4}-[0-9]{2}"), value.try_cast("timestamp"))
-                .when(value.rlike(r"^-?[0-9][0-9.eE+-]*$") & ~quoted, F.timestamp_micros(seconds)))
-    # The parser takes quoted NaN and Infinity for numbers; only the bare forms are.
-    odd = F.isnan(value) | (F.abs(value) == float("inf"))
-    return F.when(~(odd & quoted), value)
+                .when(number, F.timestamp_micros(seconds)))
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        # The parser takes quoted NaN and Infinity for numbers; only the bare forms are.
+        return F.when(F.coalesce(number, F.lit(True)), value)
+    return value
 
 
 def parse_struct(text: Column, schema: T.StructType) -> Column:
     """Struct of the schema's fields plus the corrupt-record text.
 
     Text that is anything but one JSON object gives NULL. Times are ISO-8601
-    text with a date, or bare numbers of seconds since 1970.
+    text with a date, or bare numbers of seconds since 1970. A number in a text
+    field keeps its text as written.
     """
     raw = T.StructType([
         T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.TimestampType) else f
         for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())])
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    tags = T.StructType([T.StructField(f"S{f.name}", T.StringType()) for f in schema.fields])
+    # The text is one value if a mark behind it, which it cannot hold itself, is the second.
+    mark = F.xxhash64(text).cast("string")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")),
+                         "array<string>", STRICT)
+    alone = (F.size(values) == 2) & (F.get(values, F.lit(1)) == mark)
     parsed = F.when(alone, F.from_json(text, raw, PARSE_OPTIONS))
-    exact = (T.TimestampType, T.DoubleType, T.FloatType)
 
-    def fix(p: Column) -> Column:
+    def once(value: Column, use) -> Column:
+        """A one-element array has a value computed once for all its uses."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def fix(p: Column, written: Column) -> Column:
         fields, wrong = [], F.lit(False)
         for f in schema.fields:
             value = p.getField(f.name)
-            if isinstance(f.dataType, exact):
-                fixed = _fixed(f, value, text)
-                wrong = wrong | (value.isNotNull() & fixed.isNull())
-                value = fixed
-            fields.append(value.alias(f.name))
+            fixed = _fixed(f, value, written.getField(f"S{f.name}"))
+            wrong = wrong | (value.isNotNull() & fixed.isNull())
+            fields.append(fixed.alias(f.name))
         corrupt = F.coalesce(p.getField(CORRUPT), F.when(wrong, text))
         return F.when(p.isNotNull(), F.struct(*fields, corrupt.alias(CORRUPT)))
 
-    # The one-element array has the text parsed once for all fields.
-    return F.get(F.transform(F.array(parsed), fix), F.lit(0))
+    def tagged(p: Column) -> Column:
+        unsure = reduce(or_, (F.coalesce(_unsure(f, p.getField(f.name)), F.lit(False))
+                              for f in schema.fields))
+        return F.when(unsure, F.from_json(_tagged(text), tags, STRICT))
+
+    return once(parsed, lambda p: once(tagged(p), lambda written: fix(p, written)))
 
 
 def parse_fields(text: Column, spec: FeedSpec) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..feeds import FeedSpec
-from ..functions.payload import CORRUPT, decode_value, malformed_flag, parse_fields
+from ..functions.payload import CORRUPT, STRICT, decode_value, malformed_flag, parse_fields
 from ..operators.quality import (check_lengths, narrow, require_key, stamp_processed_at,
                                  unique_key)
 
@@ -70,7 +70,7 @@ def parse_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
     d = d.withColumn("_p", parse_fields(F.col("value_text"), spec))
     typed_error = F.col("_p").getField(CORRUPT).isNotNull()
     d = d.withColumn("_t", F.when(typed_error, F.from_json(
-        "value_text", _as_text(spec), {"mode": "PERMISSIVE"})))
+        "value_text", _as_text(spec), STRICT)))
     nulled = F.filter(
         F.array(*[F.when(F.col(f"_p.{c.name}").isNull() & F.col("_t").getField(c.name).isNotNull(),
                          F.lit(c.name)) for c in spec.columns]),
