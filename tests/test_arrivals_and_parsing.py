@@ -16,6 +16,7 @@ from urbanflow.functions.payload import parse_payload
 from urbanflow.functions.timefmt import instant
 from urbanflow.operators.quality import stamp_processed_at
 from urbanflow.sources.bus import capture_stream, publish
+from urbanflow.sources.tables import create_feed_tables
 from urbanflow.streaming import ingest
 from urbanflow.streaming.arrival import stream_until_arrival
 
@@ -146,6 +147,7 @@ def test_continuous_feeds_go_on_after_an_earlier_stream_has_ended(spark, tmp_pat
     spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(capture)
     (capture_stream(spark, capture).writeStream.format("noop").trigger(availableNow=True)
      .option("checkpointLocation", str(tmp_path / "c")).start().awaitTermination())
+    create_feed_tables(spark, str(tmp_path / "stored"), [feed])
     targets = ingest.targets_for(str(tmp_path / "stored"), str(tmp_path / "out"), [feed])
     run = threading.Thread(target=ingest.run_feeds, kwargs={
         "spark": spark, "records": lambda topic: capture_stream(spark, capture),

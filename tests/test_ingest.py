@@ -150,22 +150,3 @@ def test_feeds_keep_running_and_load_new_arrivals(spark, tmp_path):
         q.stop()
     want = msgs.where("topic = 'weather_data'").select("partition", "offset").distinct().count()
     assert first < want and si.ledger_rows(spark, targets[0]).count() == want
-
-
-def test_stored_lookback_limits_the_id_check(spark, tmp_path):
-    from datetime import datetime
-    from urbanflow.sources.bus import capture_stream
-    root = os.path.join(data_root(), "odd")
-    path = os.path.join(root, "feed_messages.parquet")
-    full = si.targets_for(root, str(tmp_path / "full"), ["vehicle_data"])
-    # A look-back starting after every stored row: no stored id is checked.
-    recent = si.targets_for(root, str(tmp_path / "recent"), ["vehicle_data"],
-                            stored_since=datetime(2100, 1, 1))
-    for t in (full, recent):
-        si.run_feeds(spark, lambda topic: capture_stream(spark, path), t)
-    full_led = si.ledger_rows(spark, full[0])
-    recent_led = si.ledger_rows(spark, recent[0])
-    stored = full_led.where("outcome = 'stored_id'").count()
-    assert stored > 0
-    assert recent_led.where("outcome = 'stored_id'").count() == 0
-    assert recent_led.count() == full_led.count()

@@ -26,19 +26,41 @@ from pyspark.sql import functions as F
 from ..feeds import FeedSpec
 from ..functions.timefmt import instant
 
-# Largest number of batch keys sent to every task as a broadcast; above it the
-# lookups use shuffle joins.
-BROADCAST_KEYS_LIMIT = 2_000_000
+# Up to this many ids (at most 100 characters each) are looked up by a filter that
+# names them; above it, by a join.
+NAMED_IDS_LIMIT = 50_000
 
 
-def narrow(big: DataFrame, keys: DataFrame, on: list[str], key_count: int) -> DataFrame:
-    """Rows of ``big`` whose key occurs in ``keys``: a semi-join led by the small side.
+def _literal(text: str) -> str:
+    """Any text as an SQL literal; $ is escaped, since SQL text may refer to settings."""
+    for char, escaped in (("\\", r"\\"), ("'", r"\'"), ("$", r"\u0024")):
+        text = text.replace(char, escaped)
+    return f"'{text}'"
 
-    ``keys`` is broadcast when ``key_count`` shows it is small, so ``big`` is
-    scanned once and never shuffled.
+
+def with_ids(stored: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Keys of ``stored`` that occur in ``ids``, a table of distinct non-NULL keys.
+
+    A filter that names the ids reaches the Parquet files: row groups whose
+    statistics or Bloom filters rule all of them out are not read.
+    """
+    named = [row[0] for row in ids.limit(NAMED_IDS_LIMIT + 1).collect()]
+    if len(named) > NAMED_IDS_LIMIT:
+        return stored.select(key).join(ids, key, "left_semi")
+    found = F.expr(f"`{key}` IN ({','.join(map(_literal, named))})") if named else F.lit(False)
+    return stored.select(key).where(found)
+
+
+def seen_records(earlier: DataFrame, records: DataFrame) -> DataFrame:
+    """Records (topic, partition, offset) of ``records`` that occur in ``earlier``.
+
+    Offsets mostly rise from batch to batch, so the range of the new ones rules
+    out the files of nearly all earlier batches by their statistics.
     """
-    small = F.broadcast(keys) if key_count <= BROADCAST_KEYS_LIMIT else keys
-    return big.join(small, on, "left_semi")
+    keys = ["topic", "partition", "offset"]
+    low, high = records.agg(F.min("offset"), F.max("offset")).first()
+    near = earlier.select(*keys).where(F.col("offset").between(low, high))
+    return near.join(records.select(*keys), keys, "left_semi").distinct()
 
 
 def require_key(df: DataFrame, key: str = "id", flag: str = "_null_id") -> DataFrame:
@@ -83,8 +105,7 @@ def unique_key(df: DataFrame, eligible: Column, stored_keys: DataFrame,
     """
     d = df.withColumn("_eligible", eligible)
     cand = d.where("_eligible").select(key).distinct()
-    n = cand.count()
-    hits = narrow(stored_keys.select(key), cand, [key], n).distinct()
+    hits = with_ids(stored_keys, cand, key).distinct()
     d = d.join(hits.withColumn("_hit", F.lit(True)), key, "left")
     d = d.withColumn("_stored", F.col("_eligible") & F.col("_hit").isNotNull())
     live = d.where(F.col("_eligible") & ~F.col("_stored"))
@@ -93,7 +114,7 @@ def unique_key(df: DataFrame, eligible: Column, stored_keys: DataFrame,
     d = d.join(first, [key, *order], "left")
     repeated = F.col("_eligible") & ~F.col("_stored") & F.col("_first").isNull()
     if earlier_keys is not None:
-        seen = narrow(earlier_keys.select(key), cand, [key], n).distinct()
+        seen = with_ids(earlier_keys, cand, key).distinct()
         d = d.join(seen.withColumn("_seen", F.lit(True)), key, "left")
         repeated = F.col("_eligible") & ~F.col("_stored") & (
             F.col("_first").isNull() | F.col("_seen").isNotNull())

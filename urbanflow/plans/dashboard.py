@@ -7,11 +7,16 @@ suite runs them on DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from ..feeds import FEED_NAMES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..feeds import FEED_NAMES, FEEDS
 from ..operators import dashboard as ops
-from ..sources.tables import read_feed
+from ..operators.layout import holding_newest, read_newest
+from ..session import pin_result_settings
+from ..sources.tables import read_feed, table_path
 
 TIMELINE_ROWS = 300
 RECENT_ROWS = 20
@@ -58,33 +63,69 @@ def incident_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.group_counts(read_feed(spark, root, "emergency_data"), "type")
 
 
+def _newest(spark: SparkSession, root: str, feed: str, n: int) -> DataFrame:
+    """Rows of a feed that include its n newest, without other dates if it is in time layout."""
+    pin_result_settings(spark)
+    return read_newest(spark, table_path(root, feed), FEEDS[feed].stored_schema, n)
+
+
 def speed_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return ops.newest(read_feed(spark, root, "vehicle_data"), TIMELINE_ROWS, ["timestamp", "speed"])
+    return ops.newest(_newest(spark, root, "vehicle_data", TIMELINE_ROWS), TIMELINE_ROWS,
+                      ["timestamp", "speed"])
 
 
 def temperature_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return ops.newest(read_feed(spark, root, "weather_data"), TIMELINE_ROWS,
+    return ops.newest(_newest(spark, root, "weather_data", TIMELINE_ROWS), TIMELINE_ROWS,
                       ["timestamp", "temperature"])
 
 
 def recent_vehicle_events(spark: SparkSession, root: str) -> DataFrame:
-    return ops.newest(read_feed(spark, root, "vehicle_data"), RECENT_ROWS,
+    return ops.newest(_newest(spark, root, "vehicle_data", RECENT_ROWS), RECENT_ROWS,
                       ["device_id", "timestamp", "speed", "location"])
 
 
 def speed_timeline_ascending(spark: SparkSession, root: str) -> DataFrame:
-    return ops.timeline_ascending(read_feed(spark, root, "vehicle_data"), TIMELINE_ROWS, "speed")
+    return ops.timeline_ascending(_newest(spark, root, "vehicle_data", TIMELINE_ROWS),
+                                  TIMELINE_ROWS, "speed")
 
 
 def temperature_timeline_ascending(spark: SparkSession, root: str) -> DataFrame:
-    return ops.timeline_ascending(read_feed(spark, root, "weather_data"), TIMELINE_ROWS,
-                                  "temperature")
+    return ops.timeline_ascending(_newest(spark, root, "weather_data", TIMELINE_ROWS),
+                                  TIMELINE_ROWS, "temperature")
 
 
 def top_active_devices(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_groups(read_feed(spark, root, "vehicle_data"), "device_id", TOP_DEVICES)
 
 
+def page(tables: dict[str, DataFrame]) -> DataFrame:
+    """The whole page, one row per entry of a panel, from the feed tables with event_date.
+
+    Panels 'feed', 'weather_condition' and 'incident_type' have label and count;
+    'speed', 'temperature' and 'recent' have pos (1 is the newest), timestamp and
+    value; 'recent' also has the device as its label, and location.
+    """
+    def counted(panel: str, counts: DataFrame) -> DataFrame:
+        return counts.toDF("label", "count").select(F.lit(panel).alias("panel"), "label", "count")
+
+    def listed(panel: str, feed: str, value: str, n: int, *more: Column) -> DataFrame:
+        rows = ops.newest_ranked(holding_newest(tables[feed], n), n,
+                                 ["timestamp", "device_id", value, "location"])
+        return rows.select(F.lit(panel).alias("panel"), F.col("rank").alias("pos"), "timestamp",
+                           F.col(value).alias("value"), *more)
+
+    parts = [
+        counted("feed", ops.counts_by_table(tables)),
+        counted("weather_condition", ops.group_counts(tables["weather_data"], "weather_condition")),
+        counted("incident_type", ops.group_counts(tables["emergency_data"], "type")),
+        listed("speed", "vehicle_data", "speed", TIMELINE_ROWS),
+        listed("temperature", "weather_data", "temperature", TIMELINE_ROWS),
+        listed("recent", "vehicle_data", "speed", RECENT_ROWS, F.col("device_id").alias("label"),
+               "location")]
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return whole.select("panel", "label", "pos", "count", "timestamp", "value", "location")
+
+
 VEHICLE_COUNT_SQL = "SELECT count(*) AS c FROM vehicle_data"
 GPS_COUNT_SQL = "SELECT count(*) AS c FROM gps_data"
 TRAFFIC_COUNT_SQL = "SELECT count(*) AS c FROM traffic_data"

@@ -17,10 +17,8 @@ Accepted records become rows of the feed table, stamped with one
 whether it was malformed and which fields a type error turned to NULL.
 Quality reports and cross-batch duplicate checks read the ledger.
 
-Lookups into large tables (stored ids, earlier ledgers) first narrow the big
-side with a semi-join against the batch's own keys; the batch side is
-broadcast only when a count shows it is small, so the stored table is scanned
-but never shuffled.
+Lookups into large tables (stored ids, earlier ledgers) carry filters made from
+the batch's own keys, so that files without them are skipped.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ from pyspark.sql import types as T
 
 from ..feeds import FeedSpec
 from ..functions.payload import CORRUPT, STRICT, decode_value, malformed_flag, parse_fields
-from ..operators.quality import (check_lengths, narrow, require_key, stamp_processed_at,
+from ..operators.quality import (check_lengths, require_key, seen_records, stamp_processed_at,
                                  unique_key)
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -93,9 +91,7 @@ def prepare(batch: DataFrame, spec: FeedSpec, earlier_ledger: DataFrame | None =
     """
     records = distinct_records(batch, spec.topic_name)
     if earlier_ledger is not None:
-        keys = records.select(*RECORD_KEY)
-        seen = narrow(earlier_ledger.select(*RECORD_KEY), keys, RECORD_KEY, keys.count())
-        records = records.join(seen, RECORD_KEY, "left_anti")
+        records = records.join(seen_records(earlier_ledger, records), RECORD_KEY, "left_anti")
     parsed = require_key(parse_records(records, spec), spec.key)
     return check_lengths(parsed, spec)
 

@@ -8,14 +8,18 @@ The stored tables in ``root`` are only read, to reject ids they already hold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import FEED_NAMES
+from ..operators.layout import write_time_layout
 from ..session import new_run_dir
 from ..sources.bus import capture_stream
-from ..sources.tables import table_path
+from ..sources.tables import read_feed, table_path
 from ..streaming import ingest as si
+from .dashboard import page
 
 
 def run_ingest(spark: SparkSession, root: str, feeds: list[str] | None = None,
@@ -63,6 +67,35 @@ def stream_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     return report.select("feed", "accepted", rejected.cast("long").alias("rejected"))
 
 
+def ingest_stored_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """Feed and id of every row that the five ingests append, with stored ids looked up.
+
+    The ids of the stored tables are indexed first, as for feeds that run for long:
+    each micro-batch then reads only those parts of the history that may hold its ids.
+    """
+    path = table_path(root, "feed_messages")
+    targets = [si.index_ids(spark, t)
+               for t in si.targets_for(root, new_run_dir(spark, "ingest"))]
+    si.run_feeds(spark, lambda topic: capture_stream(spark, path), targets)
+    parts = [si.appended_rows(spark, t).select(F.lit(t.feed.name).alias("feed"), "id")
+             for t in targets]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def topic_to_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard page over the feed tables, after all that has arrived is ingested.
+
+    The tables are put in time layout first, where the page finds the newest rows
+    and the ingests find stored ids without reading whole tables.
+    """
+    tables, path = f"{new_run_dir(spark, 'tables')}", table_path(root, "feed_messages")
+    for feed in FEED_NAMES:
+        write_time_layout(read_feed(spark, root, feed), table_path(tables, feed))
+    targets = si.targets_for(tables, new_run_dir(spark, "ingest"))
+    si.run_feeds(spark, lambda topic: capture_stream(spark, path), targets)
+    return page({t.feed.name: si.whole_table(spark, t) for t in targets})
+
+
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every record the five ingests refused, with the first failed rule."""
     targets = run_ingest(spark, root, FEED_NAMES)

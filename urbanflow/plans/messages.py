@@ -15,7 +15,7 @@ from ..sources.bus import capture_stream, publish, records_of
 from ..sources.tables import read_feed, read_messages, table_path
 from ..streaming.batches import write_batch
 from ..streaming.ingest import read_batches
-from ..operators.quality import narrow
+from ..operators.quality import seen_records
 from .ingest import RECORD_KEY
 
 MAX_DELAY_S = 600  # a record is late when the bus got it over ten minutes after event time
@@ -85,8 +85,8 @@ def topic_source(spark: SparkSession, root: str, topics: list[str] | None = None
     """Read the capture's records as a stream from the start; one row per distinct record.
 
     Copies of a record within a micro-batch collapse; a copy arriving in a
-    later batch is dropped by a lookup of the keys written so far, narrowed to
-    the batch's own keys.  Each batch is written once under its id, so a
+    later batch is dropped by a lookup of the keys written so far that lie in
+    the batch's own range of offsets.  Each batch is written once under its id, so a
     replay adds nothing.
     """
     topics = topics or [FEEDS[f].topic_name for f in FEED_NAMES]
@@ -97,10 +97,9 @@ def topic_source(spark: SparkSession, root: str, topics: list[str] | None = None
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(RECORD_KEY).persist()
         try:
-            keys = fresh.select(*RECORD_KEY)
             earlier = read_batches(batch.sparkSession, path, SOURCE_SCHEMA, before=batch_id)
-            seen = narrow(earlier.select(*RECORD_KEY), keys, RECORD_KEY, keys.count())
-            write_batch(fresh.join(seen, RECORD_KEY, "left_anti"), path, batch_id)
+            write_batch(fresh.join(seen_records(earlier, fresh), RECORD_KEY, "left_anti"), path,
+                        batch_id)
         finally:
             fresh.unpersist()
 

@@ -1,7 +1,8 @@
 """Reading and creating the stored tables.
 
 A catalog is a folder holding one Parquet table per name (``<root>/<name>.parquet``,
-a file or a folder of files).  Every read applies the declared schema, so
+a file or a folder of files).  A table may be in time layout, partitioned by
+event date (:mod:`urbanflow.operators.layout`).  Every read applies the declared schema, so
 column order and types are fixed no matter how a file was written; Parquet
 ``timestamp_ntz`` columns become UTC ``timestamp`` columns.
 """
@@ -39,11 +40,17 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+#: Writer options that give each row group a Bloom filter of its ids. A lookup of a few
+#: ids then skips nearly all row groups that do not hold them.
+ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true",
+              "parquet.bloom.filter.adaptive.enabled": "true",
+              "parquet.bloom.filter.fpp#id": "0.000001",
+              "parquet.bloom.filter.max.bytes": str(8 << 20)}
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table with its declared schema; an absent table is empty."""
+    """Read a Parquet table with its declared schema; an absent one is an error."""
     pin_result_settings(spark)
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
     return conform(spark.read.parquet(path), schema)
 
 

@@ -13,6 +13,7 @@ read of the root would also see attempts that were never committed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,13 +48,15 @@ def _mark(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
     fs.create(p, False).close()
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = (),
+                options: dict[str, str] | None = None) -> bool:
     """Write one batch's output once; returns False when it was already committed."""
     spark = df.sparkSession
     if batch_id in committed(spark, root):
         return False
     attempt = uuid.uuid4().hex[:16]
-    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    (df.write.options(**(options or {})).partitionBy(*partition_by).mode("errorifexists")
+     .parquet(f"{root}/batch_id={batch_id}/attempt={attempt}"))
     _mark(spark, root, batch_id, attempt)
     return True
 
@@ -74,7 +77,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     paths = batch_paths(spark, root, before, after, upto)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    # With a base path, batches may themselves be partitioned.
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    return rows.select(*schema.names)
 
 
 def latest(spark: SparkSession, root: str, schema: T.StructType,
@@ -84,7 +89,3 @@ def latest(spark: SparkSession, root: str, schema: T.StructType,
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(done[max(done)])
-
-
-def has_batches(spark: SparkSession, root: str) -> bool:
-    return bool(committed(spark, root))

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +33,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..feeds import FEEDS, FeedSpec
-from ..functions.timefmt import instant
+from ..operators.layout import with_event_date
 from ..plans.ingest import REASONS, classify, prepare, split_outcomes
+from ..session import pin_result_settings
+from ..sources.tables import ID_FILTERS, conform
 from . import batches
-from ..sources.tables import read_parquet
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -65,9 +66,8 @@ class FeedTarget:
     feed: FeedSpec
     stored_path: str  # the feed table as it is before the run
     out_dir: str
-    # Opt-in look-back: check new ids only against stored rows with
-    # processed_at at or after this instant.  None checks the whole table.
-    stored_since: datetime | None = None
+    # Where the stored table's ids are looked up, if not in the table itself; see index_ids.
+    ids_path: str | None = None
 
     @property
     def table_dir(self) -> str:
@@ -118,9 +118,7 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stamp = clock()
-        stored = read_parquet(spark, target.stored_path, spec.stored_schema)
-        if target.stored_since is not None:
-            stored = stored.where(F.col(spec.stamp_column) >= instant(target.stored_since))
+        stored = spark.read.parquet(target.ids_path or target.stored_path)
         appended = earlier(spark, target.table_dir, spec.stored_schema, batch_id)
         ledger = earlier(spark, target.ledger_dir, LEDGER_SCHEMA, batch_id)
         prepared = prepare(batch, spec, ledger).persist()
@@ -133,7 +131,8 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
                     raise RejectedRecords(
                         f"{spec.name}: record {bad[0].partition}/{bad[0].offset} "
                         f"rejected ({bad[0].reason})")
-            batches.write_batch(out.accepted, target.table_dir, batch_id)
+            accepted = with_event_date(out.accepted, spec.time_column).repartition("event_date")
+            batches.write_batch(accepted, target.table_dir, batch_id, ["event_date"], ID_FILTERS)
             batches.write_batch(out.rejects, target.quarantine_dir, batch_id)
             batches.write_batch(out.ledger, target.ledger_dir, batch_id)
         finally:
@@ -216,23 +215,46 @@ def run_feeds(spark: SparkSession, records: Callable[[str], DataFrame],
 
 
 def targets_for(stored_root: str, out_root: str, feeds: list[str] | None = None,
-                topics: dict[str, str] | None = None,
-                stored_since: datetime | None = None) -> list[FeedTarget]:
-    """Targets of the named feeds (all five by default); topics default to the names.
-
-    ``stored_since`` limits the stored-id check to rows stored since then
-    (opt-in; it trades the full uniqueness check for a bounded scan).
-    """
+                topics: dict[str, str] | None = None) -> list[FeedTarget]:
+    """Targets of the named feeds (all five by default); topics default to the names."""
     out = []
     for name in feeds or list(FEEDS):
         spec = FEEDS[name]
         if topics and name in topics:
             spec = spec.with_topic(topics[name])
         out.append(FeedTarget(spec, f"{stored_root.rstrip('/')}/{name}.parquet",
-                              f"{out_root.rstrip('/')}/{name}", stored_since))
+                              f"{out_root.rstrip('/')}/{name}"))
     return out
 
 
+def index_ids(spark: SparkSession, target: FeedTarget) -> FeedTarget:
+    """The target with its stored ids in a table of their own, made to be looked up.
+
+    Micro-batches then need not look through the stored table, however often they
+    come. The ids are copied once, without a shuffle; later runs find them there. A
+    table in time layout can be looked up as it is and needs no such copy.
+    """
+    root = f"{target.out_dir}/stored_ids"
+    batches.write_batch(spark.read.parquet(target.stored_path).select(target.feed.key), root, 0,
+                        options=ID_FILTERS)
+    return replace(target, ids_path=batches.committed(spark, root)[0])
+
+
+def whole_table(spark: SparkSession, target: FeedTarget) -> DataFrame:
+    """The feed table as it stands: rows from before the run and all committed batches.
+
+    Every row comes once, also while the ingest goes on or repeats a batch.
+    Columns are the stored ones and event_date.
+    """
+    schema = target.feed.stored_schema.add("event_date", T.DateType())
+    pin_result_settings(spark)
+    stored = spark.read.parquet(target.stored_path)
+    if "event_date" not in stored.columns:
+        stored = with_event_date(conform(stored, target.feed.stored_schema),
+                                 target.feed.time_column)
+    return conform(stored, schema).unionByName(read_batches(spark, target.table_dir, schema))
+
+
 def appended_rows(spark: SparkSession, target: FeedTarget) -> DataFrame:
     return read_batches(spark, target.table_dir, target.feed.stored_schema)
 

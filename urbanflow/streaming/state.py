@@ -58,7 +58,9 @@ def _with_base(spark: SparkSession, path: str, schema: T.StructType, deltas: Dat
                base_id: int | None) -> DataFrame:
     if base_id is None:
         return deltas
-    return batches.latest(spark, f"{path}/base", schema).unionByName(deltas)
+    # A newer base may have come since; it would hold some of these deltas, too.
+    base = batches.read_batches(spark, f"{path}/base", schema, after=base_id - 1, upto=base_id)
+    return base.unionByName(deltas)
 
 
 def read_merged(spark: SparkSession, path: str, schema: T.StructType,
