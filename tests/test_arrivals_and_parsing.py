@@ -7,6 +7,7 @@ import os
 import threading
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from urbanflow.operators.quality import stamp_processed_at
 from urbanflow.sources.bus import capture_stream, publish
 from urbanflow.sources.tables import create_feed_tables
 from urbanflow.streaming import ingest
-from urbanflow.streaming.arrival import stream_until_arrival
+from urbanflow.streaming.arrival import _cut, stream_until_arrival
 
 
 def parsed(spark, text):
@@ -126,6 +127,33 @@ def test_late_steps_and_new_journeys_are_emitted(spark, tmp_path):
     assert (got[1, 2], got[1, 4], got[2, 2]) == (2.0, 4.0, 2.0)
 
 
+def test_a_journey_ends_for_good_with_its_first_arrived_step():
+    """Batches of made-up steps of one journey, heading from 0 to 2.5 degrees north."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def batch(*steps, journey=False):
+        rows = [{"seq": None, "origin_lat": 0.0, "origin_lon": 0.0, "dest_lat": 2.5}] * journey
+        rows += [{"seq": s, "dlat_e6": 1_000_000, "dlon_e6": 0} for s in steps]
+        frame = pd.DataFrame(rows, columns=["seq", "dlat_e6", "dlon_e6", "origin_lat", "origin_lon",
+                                            "dest_lat"])
+        return [seq for out in _cut((1,), iter([frame]), state) for seq in out["seq"]]
+
+    state = State()
+    assert batch(1, 1) == []  # its journey is not known yet
+    assert batch(5, journey=True) == [1, 5]
+    assert batch(5, 1) == []
+    assert batch(2, 7, 8) == [2] and state.get[0]
+    assert batch(3, 4, 9) == []
+    assert state.get[1:] == (False, None, None, None, 0, 0, 0, [], [], [])
+    state = State()
+    batch(*range(1, 3), journey=True)
+    assert state.get[5:] == (2, 2_000_000, 0, [], [], [])  # all have come: only sums are kept
+
+
 def test_files_much_older_than_the_newest_are_read(spark, tmp_path):
     capture, out = str(tmp_path / "capture"), str(tmp_path / "out")
 

@@ -31,12 +31,15 @@ def test_latest_status_rules(spark):
     assert got["B"].status == "resolved" and got["B"].updates == 2
 
 
-def test_merge_in_any_split_gives_the_same_table(spark):
+def test_merging_rows_in_any_split_or_again_gives_the_same_table(spark):
     rows = _rows(spark)
     whole = sorted(map(tuple, inc.summarize(rows).collect()))
-    a = inc.summarize(rows.where("id IN ('r1', 'r4', 'r7')"))
-    b = inc.summarize(rows.where("id NOT IN ('r1', 'r4', 'r7')"))
-    assert sorted(map(tuple, inc.merge(b, a).collect())) == whole
+    a = inc.merge_rows(rows.where("id IN ('r1', 'r4', 'r7')"))
+    b = inc.merge_rows(rows.where("id NOT IN ('r1', 'r4', 'r7')"))
+    both = inc.merge_rows(b.unionByName(a))
+    assert sorted(map(tuple, inc.summarize(both).collect())) == whole
+    again = inc.merge_rows(both.unionByName(inc.merge_rows(rows)).unionByName(a))
+    assert sorted(map(tuple, inc.summarize(again).collect())) == whole
 
 
 def test_open_and_resolution(spark):

@@ -120,11 +120,10 @@ def test_compaction_keeps_the_table(spark, split_root):
     before = live.incident_status(spark, dst, out, max_files=1)
     want = sorted(map(tuple, before.collect()))
     path = f"{out}/table"
-    upto = state.compact(spark, path, live.INCIDENT_SCHEMA, inc.merge_records,
-                         f"{out}/checkpoint")
+    upto = state.compact(spark, path, live.INCIDENT_SCHEMA, inc.merge_rows, f"{out}/checkpoint")
     assert upto is not None
-    after = state.read_merged(spark, path, live.INCIDENT_SCHEMA, inc.merge_records)
-    assert sorted(map(tuple, after.select(*inc.REPORT_COLUMNS).collect())) == want
+    after = state.read_merged(spark, path, live.INCIDENT_SCHEMA, inc.merge_rows)
+    assert sorted(map(tuple, inc.summarize(after).collect())) == want
 
 
 def test_live_counts_keep_running(spark, tmp_path):

@@ -75,3 +75,14 @@ def test_running_max_before_matches_cummax(spark):
     pdf["m"] = pdf.groupby("kk").v.transform(lambda s: s.cummax().shift())
     for r in pdf.itertuples():
         assert got[r.id] == (None if pd.isna(r.m) else int(r.m)), r
+
+
+def test_trailing_window_counts_infinite_and_very_large_values(spark):
+    """Made-up readings, a minute apart, in windows of two minutes."""
+    inf, values = float("inf"), [1.0, 4e14, float("inf"), 2.0, None, float("-inf"), 0.5, 3.0]
+    rows = [("a", 60 * i, v) for i, v in enumerate(values)]
+    readings = spark.createDataFrame(rows, "k string, s long, v double").withColumn(
+        "t", F.timestamp_seconds("s"))
+    got = trailing_window(readings, ["k"], "t", 120, F.col("v"), "n", "total").orderBy("s").collect()
+    assert [(r.n, r.total) for r in got] == [
+        (1, 1.0), (2, 4e14 + 1), (2, inf), (2, inf), (1, 2.0), (1, -inf), (2, -inf), (2, 3.5)]

@@ -2,11 +2,10 @@
 
 An incident record carries the values of its current row (the latest by
 timestamp with NULL earliest, then processed_at, then id), the first report
-time and the number of rows merged.  Records merge associatively and
-commutatively, so a table of records can absorb batches of new rows in any
-order and grouping.  Each row must be merged once: the streaming job writes
-each micro-batch's records under the batch id, so a replayed batch replaces
-its own records instead of adding its rows again.
+time and the number of rows.  A table of records that takes updates is kept as
+the incidents' status rows, each once (``merge_rows``), and summarized when it
+is read.  So batches may come in any order and grouping, and merging the same
+rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,50 +15,35 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import instant
 
-RECORD_COLUMNS = ["incident_id", "device_id", "type", "status", "last_timestamp", "opened_at",
-                  "updates", "last_processed_at", "last_id"]
-REPORT_COLUMNS = RECORD_COLUMNS[:7]
+REPORT_COLUMNS = ["incident_id", "device_id", "type", "status", "last_timestamp", "opened_at",
+                  "updates"]
+ROW_COLUMNS = ["incident_id", "id", "device_id", "type", "status", "timestamp", "processed_at"]
 
 
-def _current(ts: str, processed: str, rid: str) -> F.Column:
-    return F.max(F.struct(
-        F.col(ts).alias("ts"), F.col(processed).alias("pa"), F.col(rid).alias("rid"),
-        F.col("device_id").alias("device_id"), F.col("type").alias("type"),
-        F.col("status").alias("status"))).alias("_cur")
-
-
-def _flatten(df: DataFrame) -> DataFrame:
-    c = F.col("_cur")
-    return df.select(
-        "incident_id", c.getField("device_id").alias("device_id"),
-        c.getField("type").alias("type"), c.getField("status").alias("status"),
-        c.getField("ts").alias("last_timestamp"), "opened_at", "updates",
-        c.getField("pa").alias("last_processed_at"), c.getField("rid").alias("last_id"))
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """Status rows of incidents, each once however often it comes; others are left out."""
+    rows = rows.select(*ROW_COLUMNS).where(F.col("incident_id").isNotNull())
+    return rows.dropDuplicates(["incident_id", "id"])
 
 
 def summarize(rows: DataFrame) -> DataFrame:
-    """Incident records of a set of emergency rows (NULL incident ids skipped)."""
-    keyed = rows.where(F.col("incident_id").isNotNull())
-    agg = keyed.groupBy("incident_id").agg(
-        _current("timestamp", "processed_at", "id"),
-        F.min("timestamp").alias("opened_at"),
+    """The record of each incident in a set of distinct rows (NULL incident ids skipped)."""
+    current = F.max(F.struct("timestamp", "processed_at", "id", "device_id", "type", "status"))
+    records = rows.where(F.col("incident_id").isNotNull()).groupBy("incident_id").agg(
+        current.alias("_current"), F.min("timestamp").alias("opened_at"),
         F.count(F.lit(1)).alias("updates"))
-    return _flatten(agg)
-
-
-def merge(records: DataFrame, more: DataFrame) -> DataFrame:
-    """Merge two record tables; a record changes only for a later current row."""
-    return merge_records(records.select(*RECORD_COLUMNS).unionByName(
-        more.select(*RECORD_COLUMNS)))
-
-
-def merge_records(records: DataFrame) -> DataFrame:
-    """Fold a table of records that may hold several per incident."""
-    agg = records.select(*RECORD_COLUMNS).groupBy("incident_id").agg(
-        _current("last_timestamp", "last_processed_at", "last_id"),
-        F.min("opened_at").alias("opened_at"),
-        F.sum("updates").alias("updates"))
-    return _flatten(agg)
+    return records.withColumns({
+        **{c: F.col(f"_current.{c}") for c in ("device_id", "type", "status")},
+        "last_timestamp": F.col("_current.timestamp")}).select(*REPORT_COLUMNS)
+
+
+def first_reports(rows: DataFrame) -> DataFrame:
+    """Each incident's earliest row with a time, ties by smallest id; its time is opened_at."""
+    timed = rows.where(F.col("incident_id").isNotNull() & F.col("timestamp").isNotNull())
+    firsts = timed.groupBy("incident_id").agg(
+        F.min(F.struct("timestamp", "id", "device_id", "type", "location")).alias("_first"))
+    return firsts.select("incident_id", "_first.device_id", "_first.type", "_first.location",
+                         F.col("_first.timestamp").alias("opened_at"))
 
 
 def open_incidents(records: DataFrame, as_of) -> DataFrame:

@@ -52,7 +52,7 @@ def rebuild(steps: DataFrame, journeys: DataFrame, bucket_size: int = SEQ_BUCKET
     first = F.col("_n") == 1
     lat, lon = lat0 + F.col("_dlat"), lon0 + F.col("_dlon")
     return d.select(
-        "journey_id", "device_id", "seq", "origin_lat", "origin_lon", "dest_lat",
+        "journey_id", "device_id", "seq", "start_time", "origin_lat", "origin_lon", "dest_lat",
         F.timestamp_micros(F.unix_micros("start_time") + F.col("_secs") * F.lit(1_000_000))
         .alias("timestamp"),
         (lat / F.lit(1e6)).alias("latitude"),
@@ -89,6 +89,39 @@ def until_arrival(track: DataFrame) -> DataFrame:
     return t.where(keep).select("journey_id", "seq", "latitude", "longitude")
 
 
+def before_arrival(track: DataFrame) -> DataFrame:
+    """The steps that until_arrival keeps, all columns, with ``arrival_time`` (NULL if never).
+
+    First arrivals are aggregated before they are joined back, so a very long
+    journey can be spread over several tasks.
+    """
+    firsts = track.groupBy("journey_id").agg(F.min(F.when(
+        arrived(), F.struct("seq", "timestamp"))).alias("_first"))
+    kept = track.join(firsts, "journey_id").where("_first IS NULL OR seq < _first.seq")
+    return kept.withColumn("arrival_time", F.col("_first.timestamp")).drop("_first")
+
+
+def arrival_estimates(track: DataFrame) -> DataFrame:
+    """Per step before arrival, the seconds left at the journey's average pace and in truth.
+
+    Only latitude counts. ``eta_s`` is NULL while the vehicle is no nearer than
+    at its start, ``actual_s`` if it never arrives. No later step changes an
+    estimate. Journeys without a destination latitude are left out.
+    """
+    steps = before_arrival(track.where(F.col("dest_lat").isNotNull()))
+    north = F.col("dest_lat") > F.col("origin_lat")
+    covered = F.when(north, F.col("latitude") - F.col("origin_lat")).otherwise(
+        F.col("origin_lat") - F.col("latitude"))
+    left = F.abs(F.col("dest_lat") - F.col("latitude"))
+
+    def seconds(later: str, earlier: str) -> Column:
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+
+    return steps.select("journey_id", "seq", "timestamp", F.when(
+        covered > 0, seconds("timestamp", "start_time") * left / covered).alias("eta_s"),
+        seconds("arrival_time", "timestamp").alias("actual_s"))
+
+
 def arrival_report(track: DataFrame, journeys: DataFrame) -> DataFrame:
     firsts = track.groupBy("journey_id", "device_id").agg(
         F.count(F.lit(1)).alias("steps"),

@@ -175,7 +175,8 @@ def trailing_window(df: DataFrame, keys: Sequence[str], ts: str, seconds: int, v
 
     A value enters at its time and leaves ``seconds`` later, so one running sum
     over entries and exits gives every window, at a cost in proportion to the
-    rows. Sums are decimals with 12 places: what leaves cancels exactly. Buckets
+    rows. Sums are decimals with 12 places: what leaves cancels exactly. Values of
+    10^20 and more count as infinite, and a sum with them is infinite. Buckets
     are at least as long as a window; a value still present when its bucket ends
     enters the next one too, so no group spans more than a bucket.
     """
@@ -185,18 +186,30 @@ def trailing_window(df: DataFrame, keys: Sequence[str], ts: str, seconds: int, v
     later = time_bucket(F.timestamp_micros(at + span), width)
 
     def event(bucket: Column, time: Column, sign: int, is_row: bool) -> Column:
-        x = F.col("_x") * F.lit(sign)
-        return F.struct(bucket.alias("b"), time.alias("t"), x.alias("x"),
-                        F.lit(sign).alias("n"), F.lit(is_row).alias("own"))
+        def signed(c: str) -> Column:
+            return F.when(F.col("_x").isNotNull(), F.col(c) * F.lit(sign)).alias(c)
 
-    d = df.withColumn("_x", value.try_cast("decimal(26,12)"))
+        return F.struct(bucket.alias("b"), time.alias("t"), F.lit(is_row).alias("own"),
+                        *(signed(c) for c in ("_n", "_exact", "_high", "_low")))
+
+    def when(c: Column) -> Column:
+        return F.when(c, 1).otherwise(0)
+
+    large = F.abs("_x") >= 1e20
+    d = df.withColumn("_x", value.cast("double")).withColumns({
+        "_n": F.lit(1), "_high": when(large & (F.col("_x") > 0)),
+        "_low": when(large & (F.col("_x") < 0)),
+        "_exact": F.when(~large, F.col("_x")).otherwise(0).try_cast("decimal(32,12)")})
     events = F.array(event(own, at, 1, True), F.when(later != own, event(later, at, 1, False)),
                      event(later, at + span, -1, False))
     d = d.withColumn("_e", F.explode(F.filter(events, lambda e: e.isNotNull())))
     d = d.withColumns({BUCKET: F.col("_e.b"), "_t": F.col("_e.t")})
     frame = (Window.partitionBy(*keys, BUCKET).orderBy("_t")
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    present = F.when(F.col("_e.x").isNotNull(), F.col("_e.n"))
-    d = d.withColumn(count, F.coalesce(F.sum(present).over(frame), F.lit(0)))
-    d = d.withColumn(total, F.sum("_e.x").over(frame).cast("double"))
-    return d.where("_e.own").drop(BUCKET, "_e", "_t", "_x")
+    sums = {c: F.sum(f"_e.{c}").over(frame) for c in ("_n", "_exact", "_high", "_low")}
+    d = d.withColumns(sums)
+    infinite = F.when((F.col("_high") > 0) & (F.col("_low") > 0), float("nan")).when(
+        F.col("_high") > 0, float("inf")).when(F.col("_low") > 0, float("-inf"))
+    d = d.withColumn(count, F.coalesce("_n", F.lit(0)))
+    d = d.withColumn(total, F.coalesce(infinite, F.col("_exact").cast("double")))
+    return d.where("_e.own").drop(BUCKET, "_e", "_t", "_x", *sums)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.location import latitude
+from ..feeds import EMERGENCY, FEEDS
+from ..functions.ids import random_uuid
+from ..functions.location import format_location, latitude
 from ..operators import journeys as ops
-from ..sources.tables import read_feed, read_journeys, read_steps
+from ..session import new_run_dir, stored
+from ..sources.bus import publish
+from ..sources.tables import conform, read_feed, read_journeys, read_steps
 
 # Destination latitude of the arrival test on stored vehicle readings.
 ARRIVAL_LATITUDE = 21.5
@@ -37,6 +41,37 @@ def journey_distance(spark: SparkSession, root: str) -> DataFrame:
     return ops.track_lengths(track(spark, root), read_journeys(spark, root))
 
 
+def journey_eta(spark: SparkSession, root: str) -> DataFrame:
+    """The time left at each step at the average pace so far, beside the time it really took."""
+    return ops.arrival_estimates(track(spark, root))
+
+
+def publish_journeys(spark: SparkSession, root: str, bootstrap_servers: str | None = None
+                     ) -> DataFrame:
+    """Publish five feed messages for each step that a journey takes before it arrives.
+
+    Returns one row per message. Ids are random; the messages are stored before
+    they are sent, so a repeated task sends the same ids again. Without servers,
+    they go to a file capture per topic in the shared folder.
+    """
+    steps = ops.before_arrival(track(spark, root)).select(
+        "journey_id", "seq", "device_id", "timestamp",
+        format_location("latitude", "longitude").alias("location"))
+    specs = list(FEEDS.values())
+    rows = steps.withColumn("topic", F.explode(F.array(*(F.lit(s.topic_name) for s in specs))))
+    located = F.col("topic").isin([s.topic_name for s in specs if "location" in s.field_names])
+    incident = F.col("topic") == EMERGENCY.topic_name
+    messages = stored(rows.select(
+        "topic", "journey_id", "seq", random_uuid().alias("id"), "device_id",
+        F.when(incident, random_uuid()).alias("incident_id"), "timestamp",
+        F.when(located, F.col("location")).alias("location")), "messages")
+    out = None if bootstrap_servers else new_run_dir(spark, "published")
+    for spec in specs:
+        own = conform(messages.where(F.col("topic") == spec.topic_name), spec.message_schema)
+        publish(own, spec, None, bootstrap_servers, out and f"{out}/{spec.topic_name}")
+    return messages
+
+
 def at_destination(spark: SparkSession, root: str, max_lat: float = ARRIVAL_LATITUDE
                    ) -> DataFrame:
     """Vehicle readings at or south of ``max_lat`` (longitude ignored)."""
@@ -79,6 +114,22 @@ FROM firsts f JOIN journeys j ON f.journey_id = j.journey_id
 LEFT JOIN arr a ON a.journey_id = f.journey_id AND a.seq = f.stop
 """
 
+JOURNEY_ETA_SQL = _TRACK + """,
+kept AS (
+  SELECT a.*, j.start_time, stopped.timestamp AS arrival_time,
+         CASE WHEN a.dest_lat > a.origin_lat THEN 1 ELSE -1 END AS heading
+  FROM arr AS a JOIN firsts AS f ON a.journey_id = f.journey_id
+  JOIN journeys AS j ON j.journey_id = a.journey_id
+  LEFT JOIN arr AS stopped ON stopped.journey_id = a.journey_id AND stopped.seq = f.stop
+  WHERE a.dest_lat IS NOT NULL AND (f.stop IS NULL OR a.seq < f.stop))
+SELECT journey_id, seq, timestamp,
+       CASE WHEN heading * (latitude - origin_lat) > 0
+            THEN (epoch_us(timestamp) - epoch_us(start_time)) / 1e6 * abs(dest_lat - latitude)
+                 / (heading * (latitude - origin_lat)) END AS eta_s,
+       (epoch_us(arrival_time) - epoch_us(timestamp)) / 1e6 AS actual_s
+FROM kept
+"""
+
 JOURNEY_DISTANCE_SQL = _TRACK + """,
 legs AS (SELECT journey_id, device_id, latitude, longitude,
                 coalesce(lag(latitude) OVER w, origin_lat) AS la0,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that make results independent of the machine the job runs on.
 RESULT_SETTINGS = {
@@ -83,6 +83,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/urbanflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows, written to the shared folder and read back.
+
+    What follows starts from there, also after an executor is lost, and values
+    made at random stay the same.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
@@ -103,5 +114,5 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "build_session", "pin_result_settings", "shared_dir", "new_run_dir", "exists",
-    "is_file", "local_path",
+    "is_file", "local_path", "stored",
 ]

@@ -1,11 +1,12 @@
 """Streaming arrival cut-off: a journey's output stops once it reaches its destination.
 
-Steps and journeys both arrive as streams, in any order. Per journey, a small
-state holds its origin and destination and the steps seen so far. Once the
-journey is known, each new step is emitted with the position that all steps up
-to its seq add up to, if it lies before the first step at or beyond the
-destination latitude. Repeated steps are dropped. Late steps are emitted like
-any other; a position is as exact as the steps that have come by then.
+Steps and journeys both arrive as streams, in any order; a micro-batch's steps
+are taken by seq. Once the journey is known, each new step is emitted with the
+position that all steps up to its seq add up to. The first one at or beyond the
+destination latitude ends the journey: neither it nor any later-arriving step
+is emitted, and of the state only a flag stays. Before that, repeated steps are
+dropped and late ones are emitted like any other; a position is as exact as the
+steps that have come by then.
 """
 
 from __future__ import annotations
@@ -27,39 +28,56 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("journey_id", T.LongType()), T.StructField("seq", T.IntegerType()),
     T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])
 
+# Steps 1 to ``upto`` have all come; of them only the sums are kept. The lists hold
+# steps beyond a gap, or all steps while their journey is not known.
 STATE_SCHEMA = T.StructType([
-    T.StructField("known", T.BooleanType()), T.StructField("origin_lat", T.DoubleType()),
-    T.StructField("origin_lon", T.DoubleType()), T.StructField("dest_lat", T.DoubleType()),
+    T.StructField("arrived", T.BooleanType()), T.StructField("known", T.BooleanType()),
+    *(T.StructField(c, T.DoubleType()) for c in ("origin_lat", "origin_lon", "dest_lat")),
+    *(T.StructField(c, T.LongType()) for c in ("upto", "lat", "lon")),
     *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("seqs", "dlats", "dlons"))])
+_NEW = (False, False, None, None, None, 0, 0, 0, [], [], [])
+_FLAG = (True, *_NEW[1:])
 
 
 def _cut(key: tuple, chunks: Iterator[pd.DataFrame], st: GroupState) -> Iterator[pd.DataFrame]:
-    old = st.get if st.exists else (False, None, None, None, [], [], [])
-    was_known, place = old[0], old[:4]
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    journeys = pdf[pdf["seq"].isna()]
+    arrived, was_known, *place, upto, lat0, lon0, seqs, dlats, dlons = st.get if st.exists else _NEW
+    rows = pd.concat(list(chunks), ignore_index=True)
+    if arrived:
+        return
+    journeys, known = rows[rows["seq"].isna()], was_known
     if not was_known and len(journeys):
-        place = (True, *(None if pd.isna(x) else float(x) for x in journeys[
-            ["origin_lat", "origin_lon", "dest_lat"]].iloc[0]))
-    steps = pdf.dropna(subset=["seq"])[["seq", "dlat_e6", "dlon_e6"]].fillna(0).astype("int64")
-    seen = pd.DataFrame({"seq": list(old[4]), "dlat_e6": list(old[5]), "dlon_e6": list(old[6])},
-                        dtype="int64")
-    track = pd.concat([seen.assign(new=not was_known), steps.assign(new=True)])
+        known, place = True, [None if pd.isna(x) else float(x) for x in journeys[
+            ["origin_lat", "origin_lon", "dest_lat"]].iloc[0]]
+    steps = rows.dropna(subset=["seq"])[["seq", "dlat_e6", "dlon_e6"]].fillna(0).astype("int64")
+    steps = steps[(steps["seq"] > upto) | (steps["seq"] < 1)]
+    waiting = pd.DataFrame({"seq": list(seqs), "dlat_e6": list(dlats), "dlon_e6": list(dlons)},
+                           dtype="int64")
+    track = pd.concat([waiting.assign(new=not was_known), steps.assign(new=True)])
     track = track.drop_duplicates("seq").sort_values("seq")
-    st.update((*place, *(track[c].tolist() for c in ("seq", "dlat_e6", "dlon_e6"))))
-    known, origin_lat, origin_lon, dest = place
-    if not known or track.empty or origin_lat is None or origin_lon is None:
-        return
-    lat = (round(origin_lat * 1_000_000) + track["dlat_e6"].cumsum()).to_numpy() / 1e6
-    lon = (round(origin_lon * 1_000_000) + track["dlon_e6"].cumsum()).to_numpy() / 1e6
+    origin_lat, origin_lon, dest = place
+    lats = lat0 + track["dlat_e6"].cumsum().to_numpy()
+    lons = lon0 + track["dlon_e6"].cumsum().to_numpy()
     out = track["new"].to_numpy(dtype=bool)
-    if dest is not None:
-        hit = lat >= dest if dest > origin_lat else lat <= dest
-        if hit.any():
-            out = out & (np.arange(len(track)) < np.argmax(hit))
-    if out.any():
-        yield pd.DataFrame({"journey_id": key[0], "seq": track["seq"].to_numpy()[out],
-                            "latitude": lat[out], "longitude": lon[out]})
+    if known and origin_lat is not None and origin_lon is not None and len(track):
+        lat = (round(origin_lat * 1_000_000) + lats) / 1e6
+        lon = (round(origin_lon * 1_000_000) + lons) / 1e6
+        if dest is not None:
+            hit = out & (lat >= dest if dest > origin_lat else lat <= dest)
+            if hit.any():
+                arrived, out = True, out & (np.arange(len(track)) < np.argmax(hit))
+        if out.any():
+            yield pd.DataFrame({"journey_id": key[0], "seq": track["seq"].to_numpy()[out],
+                                "latitude": lat[out], "longitude": lon[out]})
+    if arrived:
+        st.update(_FLAG)
+        return
+    done = 0
+    if known and (not len(track) or track["seq"].iloc[0] > 0):
+        done = int((track["seq"].to_numpy() == upto + 1 + np.arange(len(track))).cumprod().sum())
+    if done:
+        upto, lat0, lon0 = upto + done, int(lats[done - 1]), int(lons[done - 1])
+    st.update((False, known, *place, upto, lat0, lon0, *(
+        track[c].tolist()[done:] for c in ("seq", "dlat_e6", "dlon_e6"))))
 
 
 def until_arrival_stream(steps: DataFrame, journeys: DataFrame) -> DataFrame:

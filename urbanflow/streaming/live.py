@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..feeds import FEED_NAMES, FEEDS
+from ..feeds import EMERGENCY, FEED_NAMES, FEEDS
 from ..operators import devices as dev
 from ..operators import incidents as inc
 from ..operators.dashboard import newest_first
@@ -209,13 +209,7 @@ def device_latest(spark: SparkSession, root: str, out_dir: str, available_now: b
 
 # ---------------------------------------------------------------- incidents
 
-INCIDENT_SCHEMA = T.StructType([
-    T.StructField("incident_id", T.StringType()), T.StructField("device_id", T.StringType()),
-    T.StructField("type", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("last_timestamp", T.TimestampType()),
-    T.StructField("opened_at", T.TimestampType()), T.StructField("updates", T.LongType()),
-    T.StructField("last_processed_at", T.TimestampType()),
-    T.StructField("last_id", T.StringType())])
+INCIDENT_SCHEMA = T.StructType([EMERGENCY.stored_schema[c] for c in inc.ROW_COLUMNS])
 
 
 def incident_status(spark: SparkSession, root: str, out_dir: str, available_now: bool = True,
@@ -223,20 +217,18 @@ def incident_status(spark: SparkSession, root: str, out_dir: str, available_now:
                     max_files: int | None = None) -> DataFrame:
     """Incident table keyed by incident id, merged with every micro-batch.
 
-    Each batch writes the records of its own rows; reading merges them with
-    the incident merge rule (a later current row wins, counts add up), and a
-    replayed batch overwrites its own records instead of adding them again.
+    Each batch writes its own status rows; reading takes each row once, also if
+    several batches hold it, and makes the incidents' records of them.
     """
     path = f"{out_dir}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        state.append_delta(inc.summarize(batch), path, batch_id)
+        state.append_delta(inc.merge_rows(batch), path, batch_id)
 
     rows = stream_feed(spark, root, "emergency_data", max_files_per_trigger=max_files)
     w = rows.writeStream.foreachBatch(write)
     _run(w, f"{out_dir}/checkpoint", available_now, processing_time, "incident_status")
-    return state.read_merged(spark, path, INCIDENT_SCHEMA, inc.merge_records).select(
-        *inc.REPORT_COLUMNS)
+    return inc.summarize(state.read_merged(spark, path, INCIDENT_SCHEMA, inc.merge_rows))
 
 
 # ---------------------------------------------------------------- sessions
