@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from urbanflow.llm import byte_bpe, packing, token_counts
+from urbanflow.llm import near_duplicates as nd
 from urbanflow.llm.fingerprints import fingerprint, likeness
 from urbanflow.llm.near_duplicates import components, near_duplicates
 from urbanflow.llm.ngram_scores import BACKOFF, score_texts
@@ -149,6 +150,8 @@ def test_language_model_is_the_smoothed_bigram_model(docs):
         out = 0.0
         for i, word in enumerate(t):
             chance = (one[word] or distinct) / (total + distinct)
+            if not one[word]:
+                chance *= 251.0 ** -len(word) / 250
             if i and one[t[i - 1]]:
                 chance = (two[t[i - 1], word] + BACKOFF * chance) / (one[t[i - 1]] + BACKOFF)
             out += math.log10(chance)
@@ -159,7 +162,16 @@ def test_language_model_is_the_smoothed_bigram_model(docs):
         assert (row.n_tokens, row.n_known, pytest.approx(row.score)) == expected[row.doc_id]
         assert row.train_tokens == total
     nothing = score_texts(docs, F.lit(None).cast("boolean")).collect()
-    assert all(row.n_known == 0 and row.score == 0 for row in nothing)
+    assert all(row.n_known == 0 and (row.score < 0) == (row.n_tokens > 1) for row in nothing)
+
+
+def test_random_letters_are_less_likely_than_unseen_prose(spark):
+    random = np.random.default_rng(7)
+    noise = " ".join("".join(map(chr, random.integers(97, 123, 7))) for _ in range(80))
+    rows = [(i, prose(i, 80)) for i in range(200)] + [(200, noise)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 150).collect()}
+    assert scores[200] < min(scores[i] for i in range(150, 200))
 
 
 def test_near_duplicates_match_all_pairs(docs):
@@ -190,6 +202,29 @@ def test_near_duplicates_are_found_among_texts_that_share_a_template(spark):
     assert got == {i: i - (i >= 600 and i % 2) for i in range(720)}
 
 
+def test_links_join_the_same_groups_as_all_pairs(spark, monkeypatch):
+    """Many made-up near copies around the threshold, compared in small blocks."""
+    monkeypatch.setattr(nd, "BLOCK_BITS", 25)
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 8000)
+    random, base = np.random.default_rng(11), prose(60, 150).split()
+    texts = []
+    for _ in range(160):
+        words = [*base]
+        for at in random.integers(0, 150, random.integers(2, 9)):
+            words[at] = f"new{random.integers(1000)}"
+        texts.append(words)
+    sets = [{tuple(w[k : k + 5]) for k in range(146)} for w in texts]
+    root = [*range(160)]
+    for i, j in itertools.combinations(range(160), 2):
+        if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            a, b = sorted((root[i], root[j]))
+            root = [a if x == b else x for x in root]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)],
+                                 "doc_id long, text string")
+    assert 2 < len(set(root)) < 150
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(root))
+
+
 def test_components_follow_long_chains(spark):
     path, count = new_run_dir(spark, "test"), itertools.count()
 

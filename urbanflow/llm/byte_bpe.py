@@ -6,14 +6,14 @@ neighbours with the lowest rank merges first, the leftmost at ties. A segment
 tree over the byte positions holds the lowest pair rank of each range: a merge
 costs a few updates of logarithmic depth, and a piece of n bytes n log n steps.
 The trees of many short pieces advance together in NumPy arrays. Pieces repeat
-a lot, so each task remembers those it has met, up to a fixed number.
+a lot, so each task remembers those it has met, up to a fixed size.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -24,7 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 500_000
+REMEMBERED = 100 << 20  # bytes of words and pieces with their ids
+_ENTRY = 160  # bytes of an entry beside its text and ids
 SHORT = 64  # bytes of the longest piece that is merged together with others
 _CHARS = 2_000_000  # characters handled at once
 _NO_PAIR = (1 << 62) - 1
@@ -49,6 +50,7 @@ class ByteBpe:
         self.bytes = np.array([ranks.get(bytes([i]), 0) for i in range(256)], np.int64)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece of any length."""
@@ -149,6 +151,7 @@ class ByteBpe:
         groups: dict[int, list[str]] = {}
         for piece in set(chain.from_iterable(split)) - self.pieces.keys():
             data = piece.encode()
+            self.held += 2 * len(data) + _ENTRY
             if data in self.ranks:
                 self.pieces[piece] = self.ranks[data].to_bytes(4, "little")
             elif len(data) > SHORT:
@@ -163,21 +166,23 @@ class ByteBpe:
         return split
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > REMEMBERED or len(self.pieces) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.words.clear()
             self.pieces.clear()
+            self.held = 0
         # A space with no other white space beside it always begins a piece, so
         # texts without such neighbours are looked up by the words between spaces.
         spaced = [text.split(" ") if not _WIDE.search(text) else None for text in texts]
         new = [*(set(chain.from_iterable(x[1:] for x in spaced if x)) - self.words.keys())]
         for word, split in zip(new, self._learn(" " + word for word in new), strict=True):
-            self.words[word] = b"".join(map(self.pieces.__getitem__, split))
+            ids = self.words[word] = b"".join(map(self.pieces.__getitem__, split))
+            self.held += len(word) + len(ids) + _ENTRY
         whole = self._learn(x[0] if x else text for x, text in zip(spaced, texts, strict=True))
         return [b"".join(chain(map(self.pieces.__getitem__, first),
                                map(self.words.__getitem__, words[1:] if words else ())))
                 for first, words in zip(whole, spaced, strict=True)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         out, some, chars = [], [], 0
         for text in texts:
@@ -211,10 +216,8 @@ def encode_texts(text: Column, path: str) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = load_byte_bpe(path)
-        for texts in batches:
-            yield pa.array(bpe.encode(texts.fill_null("").to_pylist()), pa.binary())
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array(load_byte_bpe(path).encode(x.as_py() or "" for x in texts), pa.binary())
 
     return encode(text)
 
@@ -223,9 +226,8 @@ def decode_ids(ids: Column, path: str) -> Column:
     """The bytes that the ids stand for; null ids give no bytes."""
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(ids: pa.Array) -> pa.Array:
         bpe = load_byte_bpe(path)
-        for batch in batches:
-            yield pa.array((bpe.decode(x.as_py() or b"") for x in batch), pa.binary())
+        return pa.array((bpe.decode(x.as_py() or b"") for x in ids), pa.binary())
 
     return decode(ids)

@@ -27,6 +27,7 @@ FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
 TYPICAL_BITS = 3.5  # entropy of a window of running text
 LEAST_BITS = 1.0  # windows below it, such as blank space, say nothing
 _SLICE = 1 << 14
+_PORTION = 1 << 19
 _COMMON = 4095
 _SCALE = 1 << 10
 _COUNTS = np.arange(WINDOW + 2)
@@ -117,6 +118,16 @@ def _filters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(bits, axis=1), begins
 
 
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in portions of about half a megabyte, or one text that is longer."""
+    _, starts = utf8(texts)
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(starts, starts[low] + _PORTION, side="right")) - 1)
+        yield texts[low:high]
+        low = high
+
+
 def fingerprint(text: Column) -> Column:
     """A text's fingerprint: its Bloom filters in base64; empty for a null or empty text.
 
@@ -124,12 +135,13 @@ def fingerprint(text: Column) -> Column:
     """
 
     @F.arrow_udf("string")
-    def make(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            filters, begins = _filters(texts)
-            yield pa.array((base64.b64encode(filters[a:b].tobytes()).decode() for a, b in
-                            zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True)),
-                           pa.string())
+    def make(texts: pa.Array) -> pa.Array:
+        out = []
+        for some in _portions(texts):
+            filters, begins = _filters(some)
+            out += (base64.b64encode(filters[a:b].tobytes()).decode() for a, b in
+                    zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True))
+        return pa.array(out, pa.string())
 
     return make(text)
 
@@ -159,9 +171,8 @@ def likeness(one: Column, other: Column) -> Column:
     """
 
     @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for ones, others in batches:
-            yield pa.array((_alike(a or "", b or "") for a, b in
-                            zip(ones.to_pylist(), others.to_pylist(), strict=True)), pa.float64())
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((_alike(a.as_py() or "", b.as_py() or "")
+                         for a, b in zip(ones, others, strict=True)), pa.float64())
 
     return compare(one, other)

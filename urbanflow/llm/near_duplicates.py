@@ -9,11 +9,10 @@ The rest is confirmed on the full sets.
 
 Equal sets are one class from the start, so copies cost nothing further. In a
 bucket, members are first compared with one of them: links need only connect a
-group. Where this leaves several groups in a bucket, all members of different
-groups are compared with each other, by parities: bits that each shingle flips.
-Two sets differ in at least as many shingles as their parities do in bits, so
-this rules out most pairs of texts that merely share a long passage, and never
-a pair that is alike. Links and groups stay distributed all the way.
+group. Where this leaves several groups in a bucket, members of different groups
+meet once more, first with their bits alone, then those that may be alike with
+their full sets. Only links that join groups are written, so the output follows
+the number of texts, not of pairs. Links and groups stay distributed all the way.
 """
 
 from __future__ import annotations
@@ -34,13 +33,15 @@ SHINGLE, PERCENT = 5, 80
 BANDS, ROWS = 40, 5  # sets that are 80 % alike miss each other once in 7 million cases
 MINIMA = BANDS * ROWS
 SLACK = 25  # percent by which an estimate may be too low: six standard deviations
-BLOCK = 500  # members of a bucket that are compared in one go with as many others
+BLOCK_BITS = 20_000  # members of a bucket whose bits are compared in one go with as many others
+BLOCK_SHINGLES = 400_000  # shingles of members whose sets are; a set counts as 400 at least
 _PORTION = 200_000
+_COLUMNS = 4096
 _random = np.random.default_rng(8)
 _FACTORS = _random.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
 _SIGNATURE = pa.struct([("n", pa.int64()), ("key", pa.binary()), ("bands", pa.list_(pa.int64())),
-                        ("bits", pa.list_(pa.int64())), ("parity", pa.binary())])
+                        ("bits", pa.list_(pa.int64()))])
 _PAIRS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 
 
@@ -74,65 +75,97 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return bands.T.view(np.int64), packed
 
 
-def _parity(one: np.ndarray) -> bytes:
-    """Which bits are flipped an odd number of times; there are as many as shingles or more."""
-    size = max(64, 1 << (len(one) - 1).bit_length())
-    flips = np.bincount((one >> np.uint64(32)).astype(np.int64) & (size - 1), minlength=size)
-    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
-
-
-def _close(n: np.ndarray, groups: np.ndarray, parities: list[bytes],
-           percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(i, all j) of different groups whose sets may be alike; ``n`` must ascend."""
-    widths = np.array([len(x) // 8 for x in parities])
-    least = np.searchsorted(n * 100, n * percent)  # a much smaller set cannot be alike
-    for width in np.unique(widths).tolist():
-        begin, end = np.searchsorted(widths, [width, width + 1]).tolist()
-        own = np.frombuffer(b"".join(parities[begin:end]), np.uint64).reshape(-1, width)
-        for i in range(begin + 1, len(n)):
-            low, high = max(begin, least[i]), min(end, i)
-            if low >= end:
-                break
-            # Longer parities are folded: a bit of the shorter one stands for several.
-            one = np.bitwise_xor.reduce(np.frombuffer(parities[i], np.uint64).reshape(-1, width))
-            differ = np.bitwise_count(own[low - begin : high - begin] ^ one).sum(1, np.int64)
-            near = differ * (100 + percent) <= (100 - percent) * (n[low:high] + n[i])
-            if len(found := np.flatnonzero(near & (groups[low:high] != groups[i]))):
-                yield i, found + low
+def _may_be_alike(sizes: np.ndarray, groups: np.ndarray, bits: np.ndarray,
+                  percent: int) -> np.ndarray:
+    """Which sets have one in another group that they may be alike with, by their bits."""
+    names, own, counts = np.unique(groups, return_inverse=True, return_counts=True)
+    found = np.zeros(len(sizes), bool)
+    # Two sets of different groups are not both in the largest one.
+    for i in np.flatnonzero(own != counts.argmax()).tolist():
+        differ = np.bitwise_count(bits ^ bits[i]).sum(1, np.int64)
+        near = (100 - differ * (200 / MINIMA) >= percent - SLACK) & (groups != groups[i])
+        near &= np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * percent
+        if near.any():
+            found |= near
+            found[i] = True
+    return found
 
 
-def between_groups(members: Column, percent: int) -> Column:
-    """Pairs (a, b) among members (n, id, root, parity) that may be alike, but differ in root."""
+def candidates(members: Column, percent: int) -> Column:
+    """Ids of the members (n, id, root, bits) that may be alike with one of another group."""
 
-    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    @F.arrow_udf("array<bigint>")
     def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             out = []
             for row in rows:
                 some = row.values
                 n, ids, groups = (some.field(k).to_numpy() for k in range(3))
-                order = np.argsort(n, kind="stable")
-                parities = some.field(3).take(pa.array(order)).to_pylist()
-                ids = ids[order]
-                out.append([{"a": ids[i], "b": b} for i, found in _close(
-                    n[order], groups[order], parities, percent) for b in ids[found]])
+                bits = some.field(3).flatten().to_numpy().reshape(len(n), -1)
+                out.append(ids[_may_be_alike(n, groups, bits, percent)])
+            yield pa.array(out, pa.list_(pa.int64()))
+
+    return compare(members)
+
+
+def in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items every two sets share."""
+    _, item, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    place = np.cumsum(counts > 1) - 1  # items of one set alone are not counted
+    several = counts[item] > 1
+    item, owner = place[item[several]], owner[several]
+    order = np.argsort(item, kind="stable")
+    item, owner = item[order], owner[order]
+    shared = np.zeros((len(sets),) * 2, np.float32)
+    for low in range(0, int(item[-1]) + 1 if len(item) else 0, _COLUMNS):
+        begin, end = np.searchsorted(item, [low, low + _COLUMNS])
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[owner[begin:end], item[begin:end] - low] = 1
+        shared += holds @ holds.T
+    return shared.astype(np.int64)
+
+
+def joining(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between sets that are alike, as few as join all groups that any links do."""
+    sizes, both = np.array([len(x) for x in sets]), in_common(sets)
+    alike = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    groups = groups.copy()
+    for i in range(1, len(sets)):
+        others = np.flatnonzero(alike[i, :i] & (groups[:i] != groups[i]))
+        for group, at in zip(*np.unique(groups[others], return_index=True), strict=True):
+            yield i, int(others[at])
+            groups[groups == group] = groups[i]
+
+
+def links_between(members: Column, percent: int) -> Column:
+    """Links (a, b) that join the groups of members (id, root, set)."""
+
+    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            out = []
+            for row in rows:
+                some = row.values
+                ids, groups = (some.field(k).to_numpy() for k in range(2))
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in some.field(2)]
+                out.append([{"a": ids[i], "b": ids[j]} for i, j in joining(sets, groups, percent)])
             yield pa.array(out, _PAIRS)
 
     return compare(members)
 
 
 def signature(text: Column, size: int) -> Column:
-    """n (distinct shingles), key (equal for equal sets), bands, bits and parity of each text."""
+    """n (distinct shingles), key (equal for equal sets), bands and bits of each text."""
 
-    @F.arrow_udf("struct<n:bigint,key:binary,bands:array<bigint>,bits:array<bigint>,parity:binary>")
+    @F.arrow_udf("struct<n:bigint,key:binary,bands:array<bigint>,bits:array<bigint>>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out, some, total = [], [], 0
             for low in range(0, len(texts), 200):
                 for one in _sets(texts[low : low + 200], size):
                     key = blake2b(one.tobytes(), digest_size=16).digest()
-                    out.append({"n": len(one), "key": key, "bands": [], "bits": [],
-                                "parity": _parity(one) if len(one) else b""})
+                    out.append({"n": len(one), "key": key, "bands": [], "bits": []})
                     if len(one):
                         some.append((out[-1], one))
                         total += len(one)
@@ -172,8 +205,8 @@ class _Saved:
         return self.spark.read.parquet(path)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
+def _full_sets(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(_id, set) for each id in the only column of ``wanted``."""
 
     @F.arrow_udf("binary")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -181,6 +214,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             yield pa.array((x.tobytes() for low in range(0, len(texts), 200)
                             for x in _sets(texts[low : low + 200], size)), pa.binary())
 
+    sets = docs.join(wanted.toDF("_id"), "_id", "left_semi").dropDuplicates(["_id"])
+    return sets.select("_id", shingles(F.col("_text")).alias("set"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough."""
+
     @F.arrow_udf("boolean")
     def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for ones, others in batches:
@@ -191,9 +231,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 out.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.array(out, pa.bool_())
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.join(wanted, docs["_id"] == wanted["id"], "left_semi").dropDuplicates(["_id"])
-    sets = sets.select("_id", shingles(F.col("_text")).alias("set"))
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b"))).distinct(), docs, size)
     first = sets.select(F.col("_id").alias("a"), F.col("set").alias("one"))
     second = sets.select(F.col("_id").alias("b"), F.col("set").alias("other"))
     return pairs.join(first, "a").join(second, "b").where(alike("one", "other")).select("a", "b")
@@ -234,34 +272,31 @@ def components(links: DataFrame, saved) -> DataFrame:
         F.col("a").alias("id"), F.col("b").alias("root")).limit(0)
 
 
-def _apart(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) that share a bucket, are in different groups and may be alike.
+def _meetings(placed: DataFrame, members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Arrays of members in which all of one bucket meet that are in different groups.
 
-    ``placed`` has a, a_root, band and value. A large bucket is dealt into blocks, and each
-    block meets each other one; those of the bucket's largest group do not meet each other.
+    ``placed`` has a, a_root, band and value; ``members`` has a and member. A bucket
+    that weighs more than ``most`` is dealt into blocks, and each block meets each
+    other one; those of the bucket's largest group do not meet each other.
     """
     bucket = ["band", "value"]
-    sizes = placed.groupBy(*bucket, "a_root").agg(F.count("*").alias("n")).groupBy(bucket).agg(
-        F.max(F.struct("n", "a_root")).alias("main"), F.sum("n").alias("n"),
+    sizes = placed.groupBy(*bucket, "a_root").agg(F.sum(weight).alias("w")).groupBy(bucket).agg(
+        F.max(F.struct("w", "a_root")).alias("main"), F.sum("w").alias("w"),
         F.count("*").alias("groups")).where("groups > 1")
-    large = F.col("n") > BLOCK
+    large = F.col("w") > most
     sizes = sizes.select(
         *bucket, F.when(large, F.col("main.a_root")).alias("main"),
-        F.when(large, F.ceil(F.col("main.n") / BLOCK)).otherwise(0).alias("mains"),
-        F.when(large, F.ceil((F.col("n") - F.col("main.n")) / BLOCK)).otherwise(1).alias("others"))
+        F.when(large, F.ceil(F.col("main.w") / most)).otherwise(0).alias("mains"),
+        F.when(large, F.ceil((F.col("w") - F.col("main.w")) / most)).otherwise(1).alias("others"))
     in_main = F.coalesce(F.col("a_root") == F.col("main"), F.lit(False))
     spread, last = F.xxhash64("a"), F.col("mains") + F.col("others") - 1
     dealt = placed.join(sizes, bucket).select(
         *bucket, "a", "a_root", F.when(in_main, F.pmod(spread, "mains")).otherwise(
             F.col("mains") + F.pmod(spread, "others")).alias("block"),
         F.explode(F.sequence(F.when(in_main, F.col("mains")).otherwise(0), last)).alias("with"))
-    dealt = dealt.join(classes.select(F.col("id").alias("a"), "n", "parity"), "a")
-    met = dealt.groupBy(*bucket, F.least("block", "with").alias("low"),
-                        F.greatest("block", "with").alias("high")).agg(
-        F.collect_list(F.struct("n", "a", "a_root", "parity")).alias("members"))
-    found = met.select(F.explode(between_groups(F.col("members"), percent)).alias("pair"))
-    return found.select(F.greatest("pair.a", "pair.b").alias("a"),
-                        F.least("pair.a", "pair.b").alias("b")).distinct()
+    return dealt.join(members, "a").groupBy(
+        *bucket, F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")
+    ).agg(F.collect_list("member").alias("members"))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
@@ -280,7 +315,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     signed = saved(texts.select("_id", signature(F.col("_text"), size).alias("s"))
                    .select("_id", "s.*"))
     classes = saved(signed.where("n > 0 AND _id IS NOT NULL").groupBy("key").agg(
-        F.min("_id").alias("id"), *(F.first(x).alias(x) for x in ("n", "bands", "bits", "parity"))))
+        F.min("_id").alias("id"), *(F.first(x).alias(x) for x in ("n", "bands", "bits"))))
     places = classes.select("id", F.posexplode("bands").alias("band", "value"))
     bits = classes.select("id", "bits")
     firsts = places.groupBy("band", "value").agg(
@@ -300,9 +335,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
     links = saved(_confirmed(best, texts, size, percent))
     groups = components(links, saved)
-    placed = rooted(shared.select(F.col("id").alias("a"), "band", "value"), "a", groups)
-    rest = saved(_apart(placed, classes, percent).join(best, ["a", "b"], "left_anti"))
-    groups = components(links.union(_confirmed(rest, texts, size, percent)), saved)
+    placed = saved(rooted(shared.select(F.col("id").alias("a"), "band", "value"), "a", groups)
+                   .join(classes.select(F.col("id").alias("a"), "n"), "a"))
+    known = rooted(classes.select(F.col("id").alias("a"), "n", "bits"), "a", groups)
+    known = known.select("a", F.struct("n", "a", "a_root", "bits").alias("member"))
+    met = _meetings(placed, known, F.lit(1), BLOCK_BITS)
+    near = saved(met.select("band", "value", F.explode(candidates(F.col("members"), percent))
+                            .alias("a")).distinct())
+    sets = _full_sets(near.select("a").distinct(), texts, size).withColumnRenamed("_id", "a")
+    sets = rooted(sets, "a", groups).select("a", F.struct("a", "a_root", "set").alias("member"))
+    met = _meetings(placed.join(near, ["band", "value", "a"], "left_semi"), sets,
+                    F.greatest("n", F.lit(400)), BLOCK_SHINGLES)
+    more = saved(met.select(F.explode(links_between(F.col("members"), percent)).alias("link"))
+                 .select("link.*").distinct())
+    groups = components(links.union(more), saved)
 
     of_class = rooted(classes.select("key", F.col("id").alias("a")), "a", groups)
     result = signed.join(of_class.select("key", "a_root"), "key", "left").select(

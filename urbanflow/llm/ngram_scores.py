@@ -39,7 +39,17 @@ def _tokens(texts: pa.Array) -> Words:
     """The texts' words, A-Z lower-cased, each text followed by its end."""
     words = hash_words(texts, fold_case=True)
     hashes = np.insert(words.hashes, words.bounds[1:], _END)
-    return Words(hashes, words.bounds + np.arange(len(words.bounds)))
+    return Words(hashes, words.bounds + np.arange(len(words.bounds)),
+                 np.insert(words.sizes, words.bounds[1:], 0))
+
+
+def spelling(sizes: np.ndarray) -> np.ndarray:
+    """The log10 chance of an unknown word, of so many bytes, among all unknown words.
+
+    Each of its bytes, and its end, is one of 251 signs that are equally likely; a word
+    has one byte at least. The end of a text is no word and is not spelt.
+    """
+    return np.where(sizes > 0, -sizes * np.log10(251) - np.log10(250), 0.0)
 
 
 def _ngrams(tokens: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -132,9 +142,11 @@ class Automaton:
                 weights = np.log10(backoff / (count[own] + backoff))
                 self.back += zip(weights.tolist(), lower[at[own]].tolist(), strict=True)
             after = np.where(state > 0, state, lower[at])
-            word = words[at]
+            word, log = words[at], np.log10(chance)
+            if size == 1:
+                log = np.where(count > 0, log, log + spelling(tokens.sizes[at]))
             arc = (begin << 32 | word)[known].tolist()
-            self.arcs.update(zip(arc, zip(np.log10(chance[known]).tolist(), after[known].tolist(),
+            self.arcs.update(zip(arc, zip(log[known].tolist(), after[known].tolist(),
                                           strict=True), strict=True))
             # What the next size needs to know of the n-gram that ends at each token.
             context, seen_before = np.zeros(n, np.int64), np.zeros(n)
@@ -164,8 +176,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
     The model learns from the rows where ``learn`` is true. Tokens are words
     between white space, A-Z lower-cased, and one end of text. n_known counts
     those that training texts have, and train_tokens all of the latter's tokens.
-    ``score`` is the log10 probability of the whole text; all words that are
-    unknown share the probability of one. ``base_score`` is that of single words with
+    ``score`` is the log10 probability of the whole text; unknown words share
+    what is left for them by their spelling. ``base_score`` is that of single words with
     one added to each count. A null or empty text is just its end. Without any
     training text, every word is unknown. Columns of ``docs`` that have one of
     the added names are replaced; repeated rows count as often as they occur.

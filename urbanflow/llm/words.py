@@ -24,10 +24,11 @@ _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
 
 
 class Words(NamedTuple):
-    """hashes: one per word. bounds: text i has the words bounds[i] to bounds[i + 1]."""
+    """hashes: one per word. bounds: text i has the words bounds[i] to bounds[i + 1]. sizes: bytes."""
 
     hashes: np.ndarray
     bounds: np.ndarray
+    sizes: np.ndarray
 
     def room(self) -> np.ndarray:
         """Per word, the number of words from it to the end of its text, itself included."""
@@ -90,7 +91,7 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Wo
         begin, end = first[at:to] - low, last[at:to] - low
         hashes[at:to] = (sums[end] - sums[begin]) * down[begin]
         at = to
-    return Words(mix(hashes), np.searchsorted(first, starts))
+    return Words(mix(hashes), np.searchsorted(first, starts), last - first)
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
