@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .words import mix, utf8
+from .words import mix, portions, utf8
 
 WINDOW = 32  # bytes of a feature, and windows of a neighbourhood
 POPULARITY = 6  # neighbourhoods in which a feature must be the rarest window
@@ -27,7 +27,7 @@ FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
 TYPICAL_BITS = 3.5  # entropy of a window of running text
 LEAST_BITS = 1.0  # windows below it, such as blank space, say nothing
 _SLICE = 1 << 14
-_PORTION = 1 << 19
+_PORTION = 1 << 19  # bytes of text read at once
 _COMMON = 4095
 _SCALE = 1 << 10
 _COUNTS = np.arange(WINDOW + 2)
@@ -118,16 +118,6 @@ def _filters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(bits, axis=1), begins
 
 
-def _portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in portions of about half a megabyte, or one text that is longer."""
-    _, starts = utf8(texts)
-    low = 0
-    while low < len(texts):
-        high = max(low + 1, int(np.searchsorted(starts, starts[low] + _PORTION, side="right")) - 1)
-        yield texts[low:high]
-        low = high
-
-
 def fingerprint(text: Column) -> Column:
     """A text's fingerprint: its Bloom filters in base64; empty for a null or empty text.
 
@@ -137,7 +127,7 @@ def fingerprint(text: Column) -> Column:
     @F.arrow_udf("string")
     def make(texts: pa.Array) -> pa.Array:
         out = []
-        for some in _portions(texts):
+        for some in portions(texts, _PORTION):
             filters, begins = _filters(some)
             out += (base64.b64encode(filters[a:b].tobytes()).decode() for a, b in
                     zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True))

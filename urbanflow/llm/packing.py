@@ -16,25 +16,27 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import new_run_dir
+from .words import hash_words, portions, utf8
 
 WINDOW = 4096
 LEAST_PIECE = 128  # tokens that a source's credit must reach before it is served
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
+_PORTION = 1 << 21  # bytes of text encoded at once
 PIECES = ("doc_id bigint, source string, start bigint, length bigint, ids_crc32 bigint, "
           "doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 class WordIds(dict):
-    """Maps a word between white space to its ids, as unsigned 16- or 32-bit integers."""
+    """Maps the bytes of a word between white space to its ids, of 16 or 32 unsigned bits."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -44,47 +46,60 @@ class WordIds(dict):
         for token, i in self.tokenizer.get_vocab().items():
             self.ends[i] = token.endswith("</w>")
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Remembers the ids of new words.
 
-        Plain words of letters are encoded many at a time, and told apart again
-        by the tokens that end a word; a comma or full stop after one is added.
+        Words of letters are encoded many at a time, and told apart again by the
+        tokens that end a word.
         """
-        plain, others, cores = [], [], set()
-        for word in words:
-            core = word[:-1] if word[-1:] in (",", ".") else word
-            low = core.lower()
-            if core.isalpha() and low.isalpha() and "Σ" not in core:
-                plain.append(word)
-                cores.add(low)
-            else:
-                others.append(word)
-        others += {",", "."} - self.keys()
+        plain, others = [], []
+        for word in map(bytes.decode, words):
+            alone = word.isalpha() and word.lower().isalpha() and "Σ" not in word
+            (plain if alone else others).append(word)
+        for at in range(0, len(plain), 2000):
+            some = plain[at : at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                [" ".join(some)], add_special_tokens=False)[0].ids, self.type)
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
+            if len(cuts) != len(some):  # a letter that the tokenizer does not know as one
+                others += some
+                continue
+            data = ids.tobytes()
+            self.update(zip(map(str.encode, some), map(data.__getitem__, map(
+                slice, [0, *cuts[:-1]], cuts)), strict=True))
         for word, found in zip(others, self.tokenizer.encode_batch_fast(
                 others, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, self.type).tobytes()
-        cores = [*(cores - self.keys())]
-        for at in range(0, len(cores), 2000):
-            some = cores[at : at + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids,
-                           self.type)
-            for core, own in zip(some, np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1),
-                                 strict=True):
-                self[core] = own.tobytes()
-        for word in plain:
-            mark = word[-1]
-            self[word] = self[word[:-1].lower()] + self[mark] if mark in ",." else \
-                self[word.lower()]
-
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        """The ids of each text with the end id. White space separates words and has no ids."""
+            self[word.encode()] = np.array(found.ids, self.type).tobytes()
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text with the end id. White space separates words and has no ids.
+
+        Each distinct word of the texts is looked up once. Case makes no
+        difference, and a comma or full stop after a word is one of its own.
+        """
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        end, split = np.array([end_id], self.type).tobytes(), []
-        for text in texts:
-            split.append(text.replace("\n", " ").split(" "))
-        self._learn([*(set(chain.from_iterable(split)) - self.keys())])
-        return [b"".join(chain(map(self.__getitem__, words), (end,))) for words in split]
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")),
+                                           r"([a-z0-9])([,.])(\s|$)", r"\1 \2\3")
+        words, data = hash_words(texts), utf8(texts)[0].tobytes()
+        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        begins = words.begins[first]
+        distinct = [*map(data.__getitem__, map(
+            slice, begins.tolist(), (begins + words.sizes[first]).tolist()))]
+        self._learn(set(distinct) - self.keys())
+        found = [*map(self.__getitem__, distinct), np.array([end_id], self.type).tobytes()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(self.type).itemsize
+        ids = np.frombuffer(b"".join(found), self.type)
+        # The words of all texts in order, each text followed by the end id.
+        which = np.insert(which, words.bounds[1:], len(found) - 1)
+        sized, starts = sizes[which], np.cumsum(sizes) - sizes
+        ends = np.cumsum(sized)
+        at = np.repeat(starts[which] - ends + sized, sized)
+        at += np.arange(len(at))
+        cuts = np.append(0, ends[words.bounds[1:] + np.arange(len(texts))])
+        cuts = (cuts * ids.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [
+            None, pa.py_buffer(cuts.tobytes()), pa.py_buffer(ids[at].tobytes())])
 
 
 @lru_cache(maxsize=1)
@@ -100,10 +115,8 @@ def encode_words(text: Column, path: str, end_id: int) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = load_word_ids(path)
         for texts in batches:
-            out = []
-            for low in range(0, len(texts), 500):
-                out += words.encode(texts[low : low + 500].fill_null("").to_pylist(), end_id)
-            yield pa.array(out, pa.binary())
+            some = [words.encode(part, end_id) for part in portions(texts, _PORTION)]
+            yield pa.concat_arrays(some) if some else pa.array([], pa.binary())
 
     return encode(text)
 

@@ -7,6 +7,7 @@ words of a table share a hash is about 2^-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -24,11 +25,15 @@ _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
 
 
 class Words(NamedTuple):
-    """hashes: one per word. bounds: text i has the words bounds[i] to bounds[i + 1]. sizes: bytes."""
+    """hashes: one per word. bounds: text i has the words bounds[i] to bounds[i + 1]. sizes: bytes.
+
+    begins: where each word begins in the bytes of all texts, end to end.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
     sizes: np.ndarray
+    begins: np.ndarray | None = None
 
     def room(self) -> np.ndarray:
         """Per word, the number of words from it to the end of its text, itself included."""
@@ -48,6 +53,16 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0] : starts[-1]], starts - starts[0]
 
 
+def portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in portions of about so many bytes, or one text that is longer."""
+    _, starts = utf8(texts)
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(starts, starts[low] + size, side="right")) - 1)
+        yield texts[low:high]
+        low = high
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values so that each output bit depends on all input bits."""
     x = x ^ (x >> np.uint64(30))
@@ -91,7 +106,7 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Wo
         begin, end = first[at:to] - low, last[at:to] - low
         hashes[at:to] = (sums[end] - sums[begin]) * down[begin]
         at = to
-    return Words(mix(hashes), np.searchsorted(first, starts), last - first)
+    return Words(mix(hashes), np.searchsorted(first, starts), last - first, first)
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
