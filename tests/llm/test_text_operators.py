@@ -73,27 +73,33 @@ def test_byte_bpe_gives_the_ids_of_the_public_library_and_decodes_them(spark, do
 
 
 def test_token_counts_are_those_of_the_best_of_all_segmentations():
-    scores = {"▁": -3.0, "a": -3.0, "b": -3.0, "ab": -4.5, "▁a": -4.0, "ba": -5.0, "bab": -7.9}
+    random = np.random.default_rng(5)
+    parts = ["▁", "a", "b", "ab", "▁a", "ba", "bab", "aab", "▁abb", "bbbb"]
+    scores = dict(zip(parts, (-3 * random.random(len(parts)) - 1).tolist(), strict=True))
     counts = token_counts.PieceCounts(scores)
 
     def best(word):
         found = []
         for cuts in itertools.product([0, 1], repeat=len(word) - 1):
             ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(word)]
-            parts = [word[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-            if all(x in scores for x in parts):
-                found.append((sum(map(scores.get, parts)), -len(parts)))
-        return max(found)[0]
-
-    for word in map("".join, itertools.product("ab", repeat=5)):
-        counts.count(word)
-        node = counts.root
-        for char in "▁" + word:
-            node = node[char]
-        assert node[""][0] == pytest.approx(best("▁" + word))
-    assert counts.count("") == 0
-    assert counts.count("é") == 3  # the space, and two bytes
-    assert counts.count("ab ab") == 2 * counts.count("ab")
+            cut = [word[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+            if all(x in scores for x in cut):
+                found.append((sum(map(scores.get, cut)), len(cut)))
+        return max(found)[1]
+
+    words = ["".join(x) for n in range(1, 9) for x in itertools.product("ab", repeat=n)]
+    expected = [best("▁" + word) for word in words]
+    assert counts.count(words[::-1]) == expected[::-1]
+    assert counts.count([" ".join(words)]) == [sum(expected)]
+    assert [counts._count_long("▁" + word) for word in words] == expected
+    # The space, and two bytes; with a zero byte, one.
+    assert counts.count(["", "é", "\0", "ab ab", "ab"]) == [
+        0, 3, 2, 2 * expected[words.index("ab")], expected[words.index("ab")]]
+
+
+def test_of_equal_scores_the_longer_last_piece_counts():
+    scores = {"▁": -1.0, "a": -1.0, "aa": -2.0, "▁a": -2.0}
+    assert token_counts.PieceCounts(scores).count(["a", "aa", "aaa", "a" * 99]) == [1, 2, 2, 50]
 
 
 def test_token_counts_of_odd_texts(docs):
