@@ -64,7 +64,9 @@ def test_byte_bpe_gives_the_ids_of_the_public_library_and_decodes_them(spark, do
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=bpe.ranks,
                               special_tokens={})
     ids = docs.select("doc_id", "text", byte_bpe.encode_texts(F.col("text"), path).alias("ids"))
-    for row in ids.withColumn("back", byte_bpe.decode_ids(F.col("ids"), path)).collect():
+    ids = ids.withColumn("back", byte_bpe.decode_ids(F.col("ids"), path))
+    for row in ids.withColumn("both", byte_bpe.round_trip(F.col("text"), path)).collect():
+        assert (row.both.ids, row.both.decoded) == (row.ids, row.back)
         assert np.frombuffer(row.ids, "<u4").tolist() == known.encode_ordinary(row.text or "")
         assert row.back.decode() == (row.text or "")
     for piece in ("aaaaaaa", "überraschend", "x" * 63, " the"):

@@ -231,3 +231,21 @@ def decode_ids(ids: Column, path: str) -> Column:
         return pa.array((bpe.decode(x.as_py() or b"") for x in ids), pa.binary())
 
     return decode(ids)
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """A struct of each text's ids and the bytes that they decode to.
+
+    It does both in one step, so that texts are encoded once and each worker
+    holds one vocabulary. Odd texts are treated as by the two functions above.
+    """
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = load_byte_bpe(path)
+        ids = bpe.encode(x.as_py() or "" for x in texts)
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())],
+            ["ids", "decoded"])
+
+    return both(text)

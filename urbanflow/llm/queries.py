@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .byte_bpe import decode_ids, encode_texts
+from .byte_bpe import round_trip
 from .near_duplicates import near_duplicates
 from .ngram_scores import score_texts
 from .packing import pack
@@ -56,10 +56,10 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of what they decode to."""
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     docs = table(spark, folder, "documents").select(
-        "doc_id", encode_texts(F.col("text"), path).alias("ids"))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
+        "doc_id", round_trip(F.col("text"), path).alias("of"))
+    return docs.select("doc_id", (F.octet_length("of.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("of.ids", 256).alias("ids_sha256"),
+                       F.sha2("of.decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
