@@ -138,8 +138,13 @@ def joining(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> Iterato
             groups[groups == group] = groups[i]
 
 
-def links_between(members: Column, percent: int) -> Column:
-    """Links (a, b) that join the groups of members (id, root, set)."""
+def _all_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """Each text's shingles, worked out for some texts at a time."""
+    return [x for low in range(0, len(texts), 200) for x in _sets(texts[low : low + 200], size)]
+
+
+def links_between(members: Column, size: int, percent: int) -> Column:
+    """Links (a, b) that join the groups of members (id, root, text)."""
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -148,7 +153,7 @@ def links_between(members: Column, percent: int) -> Column:
             for row in rows:
                 some = row.values
                 ids, groups = (some.field(k).to_numpy() for k in range(2))
-                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in some.field(2)]
+                sets = _all_sets(some.field(2), size)
                 out.append([{"a": ids[i], "b": ids[j]} for i, j in joining(sets, groups, percent)])
             yield pa.array(out, _PAIRS)
 
@@ -205,17 +210,13 @@ class _Saved:
         return self.spark.read.parquet(path)
 
 
-def _full_sets(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """(_id, set) for each id in the only column of ``wanted``."""
+def _full_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """(_id, text) for each id in the only column of ``wanted``.
 
-    @F.arrow_udf("binary")
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array((x.tobytes() for low in range(0, len(texts), 200)
-                            for x in _sets(texts[low : low + 200], size)), pa.binary())
-
-    sets = docs.join(wanted.toDF("_id"), "_id", "left_semi").dropDuplicates(["_id"])
-    return sets.select("_id", shingles(F.col("_text")).alias("set"))
+    Texts travel in place of their sets, which take about twice the room.
+    """
+    texts = docs.join(wanted.toDF("_id"), "_id", "left_semi").dropDuplicates(["_id"])
+    return texts.select("_id", F.col("_text").alias("text"))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -225,15 +226,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for ones, others in batches:
             out = []
-            for one, other in zip(ones, others, strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                both = len(a) + len(b) - len(np.union1d(a, b))
-                out.append(100 * both >= percent * (len(a) + len(b) - both))
+            for low in range(0, len(ones), 200):
+                for a, b in zip(_sets(ones[low : low + 200], size),
+                                _sets(others[low : low + 200], size), strict=True):
+                    union = len(np.union1d(a, b))
+                    out.append(100 * (len(a) + len(b) - union) >= percent * union)
             yield pa.array(out, pa.bool_())
 
-    sets = _full_sets(pairs.select(F.explode(F.array("a", "b"))).distinct(), docs, size)
-    first = sets.select(F.col("_id").alias("a"), F.col("set").alias("one"))
-    second = sets.select(F.col("_id").alias("b"), F.col("set").alias("other"))
+    texts = _full_texts(pairs.select(F.explode(F.array("a", "b"))).distinct(), docs)
+    first = texts.select(F.col("_id").alias("a"), F.col("text").alias("one"))
+    second = texts.select(F.col("_id").alias("b"), F.col("text").alias("other"))
     return pairs.join(first, "a").join(second, "b").where(alike("one", "other")).select("a", "b")
 
 
@@ -342,11 +344,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     met = _meetings(placed, known, F.lit(1), BLOCK_BITS)
     near = saved(met.select("band", "value", F.explode(candidates(F.col("members"), percent))
                             .alias("a")).distinct())
-    sets = _full_sets(near.select("a").distinct(), texts, size).withColumnRenamed("_id", "a")
-    sets = rooted(sets, "a", groups).select("a", F.struct("a", "a_root", "set").alias("member"))
-    met = _meetings(placed.join(near, ["band", "value", "a"], "left_semi"), sets,
+    full = _full_texts(near.select("a").distinct(), texts).withColumnRenamed("_id", "a")
+    full = rooted(full, "a", groups).select("a", F.struct("a", "a_root", "text").alias("member"))
+    met = _meetings(placed.join(near, ["band", "value", "a"], "left_semi"), full,
                     F.greatest("n", F.lit(400)), BLOCK_SHINGLES)
-    more = saved(met.select(F.explode(links_between(F.col("members"), percent)).alias("link"))
+    more = saved(met.select(F.explode(links_between(F.col("members"), size, percent)).alias("link"))
                  .select("link.*").distinct())
     groups = components(links.union(more), saved)
 
