@@ -199,6 +199,17 @@ def test_near_duplicates_match_all_pairs(docs):
         assert row.kept == (row.doc_id == root[row.doc_id])
 
 
+def test_only_wanted_texts_are_moved(spark):
+    docs = spark.range(-5000, 5000).select(F.col("id").alias("_id"), F.lit("text").alias("_text"))
+    wanted = docs.where("_id % 10 = 0").select("_id")
+    left = nd._likely_in(docs.union(docs), wanted)
+    assert left.columns == docs.columns
+    assert left.where("_id % 10 = 0").count() == 2000
+    assert left.where("_id % 10 != 0").count() < 100
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the bitmap
+
+
 def test_near_duplicates_are_found_among_texts_that_share_a_template(spark):
     """Made-up texts, 75 % alike; 60 pairs with the highest ids share a little more."""
     template = prose(50, 300)

@@ -35,6 +35,7 @@ MINIMA = BANDS * ROWS
 SLACK = 25  # percent by which an estimate may be too low: six standard deviations
 BLOCK_BITS = 20_000  # members of a bucket whose bits are compared in one go with as many others
 BLOCK_SHINGLES = 400_000  # shingles of members whose sets are; a set counts as 400 at least
+FILTER_BITS = 1 << 26  # 8 MB; ids that share a bit only let some texts travel in vain
 _PORTION = 200_000
 _COLUMNS = 4096
 _random = np.random.default_rng(8)
@@ -210,12 +211,29 @@ class _Saved:
         return self.spark.read.parquet(path)
 
 
+def _likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose _id is among ``ids``, and a few others.
+
+    The ids are sent to all rows as a bitmap of fixed size, so no row is moved.
+    """
+    place = F.pmod(F.xxhash64("_id"), F.lit(FILTER_BITS))
+    at = F.bitmap_bit_position(place)
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("_part")).agg(
+        F.bitmap_construct_agg(at).alias("_map"))
+    byte = F.conv(F.hex(F.substring("_map", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10)
+    there = F.getbit(byte.cast("int"), at.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return docs.withColumn("_part", F.bitmap_bucket_number(place)).join(
+        F.broadcast(maps), "_part").where(there).select(docs.columns)
+
+
 def _full_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """(_id, text) for each id in the only column of ``wanted``.
+    """(_id, text) for each id in the only column of ``wanted``, and a few others.
 
-    Texts travel in place of their sets, which take about twice the room.
+    Texts travel in place of their sets, which take about twice the room; nearly
+    all texts that are not wanted stay where they are. Callers join the rest away:
+    a semi join here would be moved before the bitmap, and every text with it.
     """
-    texts = docs.join(wanted.toDF("_id"), "_id", "left_semi").dropDuplicates(["_id"])
+    texts = _likely_in(docs, wanted.toDF("_id")).dropDuplicates(["_id"])
     return texts.select("_id", F.col("_text").alias("text"))
 
 
