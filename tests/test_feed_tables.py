@@ -11,7 +11,7 @@ from support import assert_same_rows, data_root
 
 from urbanflow.feeds import FEED_NAMES, FEEDS, VEHICLE
 from urbanflow.operators.layout import between, write_time_layout
-from urbanflow.operators.quality import with_ids
+from urbanflow.operators.quality import unique_key, with_ids
 from urbanflow.plans import dashboard, loading
 from urbanflow.sources.bus import capture_stream
 from urbanflow.sources.tables import ID_FILTERS, create_feed_tables, read_feed, table_path
@@ -115,6 +115,20 @@ def test_stored_ids_are_found_by_reading_a_part_of_the_table(spark, tmp_path):
     assert set(odd) <= found and "A" not in found
 
 
+def test_stored_ids_are_looked_up_once(spark, tmp_path):
+    path = str(tmp_path / "stored")
+    spark.createDataFrame([("old",)], "id string").write.parquet(path)
+    rows = spark.createDataFrame(
+        [("old", 0, 1), ("old", 0, 2), ("new", 1, 3), ("new", 0, 9), (None, 0, 4)],
+        "id string, partition int, offset long")
+    flagged = unique_key(rows, F.col("id").isNotNull(), spark.read.parquet(path),
+                         ["partition", "offset"])
+    assert {(r.offset, r._stored, r._repeated) for r in flagged.collect()} == {
+        (1, True, False), (2, True, False), (3, False, True), (9, False, False),
+        (4, False, False)}
+    assert flagged._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_lookback_finds_what_a_scan_finds_in_any_batches(spark, tmp_path):
     root = os.path.join(data_root(), "odd")
     got = loading.ingest_stored_lookback(spark, root)

@@ -91,9 +91,16 @@ def check_lengths(df: DataFrame, spec: FeedSpec, flag: str = "_too_long") -> Dat
     return df.select(*others, *fixed, too_long.alias(flag))
 
 
-def unique_key(df: DataFrame, eligible: Column, stored_keys: DataFrame,
-               order: Sequence[str], key: str = "id", earlier_keys: DataFrame | None = None
+def first_rows(df: DataFrame, eligible: Column, order: Sequence[str], key: str = "id"
                ) -> DataFrame:
+    """Each key of the eligible rows once, with the smallest ``order`` among its rows."""
+    return (df.where(eligible).groupBy(key).agg(F.min(F.struct(*order)).alias("_m"))
+            .select(key, *[F.col(f"_m.{c}").alias(c) for c in order]))
+
+
+def unique_key(df: DataFrame, eligible: Column, stored_keys: DataFrame,
+               order: Sequence[str], key: str = "id", earlier_keys: DataFrame | None = None,
+               first: DataFrame | None = None) -> DataFrame:
     """Flag ``_stored`` (key already stored) and ``_repeated`` (not the first of its key).
 
     Only rows where ``eligible`` holds take part.  The first row of a key is
@@ -101,27 +108,25 @@ def unique_key(df: DataFrame, eligible: Column, stored_keys: DataFrame,
     key appended by an earlier batch (``earlier_keys``) makes every row of it
     repeated.  The per-key minimum is a partial aggregation and the join back
     runs on key plus order columns, so a very common key is not gathered in
-    one task.
+    one task.  ``first`` is what ``first_rows`` gives for the same arguments;
+    it is read several times, so callers may pass it persisted.
     """
+    if first is None:
+        first = first_rows(df, eligible, order, key)
+    ids = first.select(key)
     d = df.withColumn("_eligible", eligible)
-    cand = d.where("_eligible").select(key).distinct()
-    hits = with_ids(stored_keys, cand, key).distinct()
+    hits = with_ids(stored_keys, ids, key).distinct()
     d = d.join(hits.withColumn("_hit", F.lit(True)), key, "left")
     d = d.withColumn("_stored", F.col("_eligible") & F.col("_hit").isNotNull())
-    live = d.where(F.col("_eligible") & ~F.col("_stored"))
-    first = live.groupBy(key).agg(F.min(F.struct(*order)).alias("_m")).select(
-        key, *[F.col(f"_m.{c}").alias(c) for c in order], F.lit(True).alias("_first"))
-    d = d.join(first, [key, *order], "left")
-    repeated = F.col("_eligible") & ~F.col("_stored") & F.col("_first").isNull()
+    # All rows of a stored key are flagged as such, so its first row needs no exception.
+    d = d.join(first.withColumn("_first", F.lit(True)), [key, *order], "left")
+    repeated = F.col("_first").isNull()
     if earlier_keys is not None:
-        seen = with_ids(earlier_keys, cand, key).distinct()
+        seen = with_ids(earlier_keys, ids, key).distinct()
         d = d.join(seen.withColumn("_seen", F.lit(True)), key, "left")
-        repeated = F.col("_eligible") & ~F.col("_stored") & (
-            F.col("_first").isNull() | F.col("_seen").isNotNull())
-        d = d.withColumn("_repeated", repeated).drop("_seen")
-    else:
-        d = d.withColumn("_repeated", repeated)
-    return d.drop("_hit", "_first", "_eligible")
+        repeated = repeated | F.col("_seen").isNotNull()
+    d = d.withColumn("_repeated", F.col("_eligible") & ~F.col("_stored") & repeated)
+    return d.drop("_hit", "_first", "_seen", "_eligible")
 
 
 def stamp_processed_at(df: DataFrame, at: datetime, column: str = "processed_at") -> DataFrame:

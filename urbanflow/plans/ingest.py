@@ -25,14 +25,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..feeds import FeedSpec
 from ..functions.payload import CORRUPT, STRICT, decode_value, malformed_flag, parse_fields
-from ..operators.quality import (check_lengths, require_key, seen_records, stamp_processed_at,
-                                 unique_key)
+from ..operators.quality import (check_lengths, first_rows, require_key, seen_records,
+                                 stamp_processed_at, unique_key)
 
 RECORD_KEY = ["topic", "partition", "offset"]
 REASONS = ["null_id", "too_long", "stored_id", "repeated_id"]
@@ -96,16 +96,25 @@ def prepare(batch: DataFrame, spec: FeedSpec, earlier_ledger: DataFrame | None =
     return check_lengths(parsed, spec)
 
 
+def _eligible() -> Column:
+    return ~F.col("_null_id") & ~F.col("_too_long")
+
+
+def first_records(prepared: DataFrame, key: str = "id") -> DataFrame:
+    """Each id that may be appended, with the partition and offset of its first record."""
+    return first_rows(prepared, _eligible(), ["partition", "offset"], key)
+
+
 def classify(prepared: DataFrame, stored: DataFrame, appended: DataFrame | None = None,
-             key: str = "id") -> DataFrame:
+             key: str = "id", first: DataFrame | None = None) -> DataFrame:
     """Every prepared record with ``reason`` (NULL for accepted records).
 
     ``stored`` holds the feed table as it was before the run and ``appended``
-    the rows earlier batches of this run added.  ``prepared`` is read several
-    times, so callers should persist it.
+    the rows earlier batches of this run added.  ``prepared`` and ``first`` (its
+    ``first_records``, made here if not given) are read several times, so
+    callers should persist them.
     """
-    eligible = ~F.col("_null_id") & ~F.col("_too_long")
-    d = unique_key(prepared, eligible, stored, ["partition", "offset"], key, appended)
+    d = unique_key(prepared, _eligible(), stored, ["partition", "offset"], key, appended, first)
     reason = (F.when(F.col("_null_id"), F.lit("null_id"))
               .when(F.col("_too_long"), F.lit("too_long"))
               .when(F.col("_stored"), F.lit("stored_id"))

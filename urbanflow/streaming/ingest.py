@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..feeds import FEEDS, FeedSpec
 from ..operators.layout import with_event_date
-from ..plans.ingest import REASONS, classify, prepare, split_outcomes
+from ..plans.ingest import REASONS, classify, first_records, prepare, split_outcomes
 from ..session import pin_result_settings
 from ..sources.tables import ID_FILTERS, conform
 from . import batches
@@ -122,7 +122,8 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
         appended = earlier(spark, target.table_dir, spec.stored_schema, batch_id)
         ledger = earlier(spark, target.ledger_dir, LEDGER_SCHEMA, batch_id)
         prepared = prepare(batch, spec, ledger).persist()
-        classified = classify(prepared, stored, appended).persist()
+        first = first_records(prepared, spec.key).persist()
+        classified = classify(prepared, stored, appended, spec.key, first).persist()
         try:
             out = split_outcomes(classified, spec, stamp)
             if on_violation == "fail":
@@ -131,12 +132,14 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
                     raise RejectedRecords(
                         f"{spec.name}: record {bad[0].partition}/{bad[0].offset} "
                         f"rejected ({bad[0].reason})")
-            accepted = with_event_date(out.accepted, spec.time_column).repartition("event_date")
+            accepted = with_event_date(out.accepted, spec.time_column).hint(
+                "rebalance", "event_date")
             batches.write_batch(accepted, target.table_dir, batch_id, ["event_date"], ID_FILTERS)
             batches.write_batch(out.rejects, target.quarantine_dir, batch_id)
             batches.write_batch(out.ledger, target.ledger_dir, batch_id)
         finally:
             classified.unpersist()
+            first.unpersist()
             prepared.unpersist()
         if after_write is not None:
             after_write(batch_id)
