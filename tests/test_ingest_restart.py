@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from support import data_root
 
 from urbanflow.sources.bus import capture_stream
+from urbanflow.sources.tables import read_messages
 from urbanflow.streaming import ingest as si
 
 from urbanflow.session import local_path, shared_dir
@@ -54,3 +55,17 @@ def test_restart_and_replay_equal_one_run(spark):
     got, want = _ids(spark, targets), _ids(spark, once)
     assert len(got) == len(set(got))
     assert got == want
+
+
+def test_a_written_batch_is_not_read_again(spark, small_root, tmp_path):
+    (target,) = si.targets_for(small_root, str(tmp_path), ["gps_data"])
+    batch = read_messages(spark, small_root)
+    replayed = []
+    si.batch_writer(target)(batch, 0)
+    before = sorted(r.id for r in si.appended_rows(spark, target).collect())
+    gone = batch.withColumn("value", F.raise_error(F.lit("read again")).cast("binary"))
+    si.batch_writer(target, after_write=replayed.append)(gone, 0)
+    assert before and replayed == [0]
+    assert sorted(r.id for r in si.appended_rows(spark, target).collect()) == before
+    with pytest.raises(Exception):  # to fail on a rejected record takes a look at them
+        si.batch_writer(target, on_violation="fail")(batch, 0)

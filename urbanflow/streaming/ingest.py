Ingest: do not work through a replayed batch that is already written

Symptom: ingest_restart_resume, restarted after a crash, read, parsed and looked up all records of a micro-batch again although its three outputs were already stored.
Evidence: over 244,638 messages, running the written batches of all five feeds again took 42 Spark jobs, read 368,819 rows, shuffled 52 MB and used 53 CPU seconds, and wrote nothing.
Fix: a batch whose table rows, rejects and ledger are all committed is skipped; with on_violation="fail" its records are still judged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2563 -> 1952 s, shuffle 3.85 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 8.77 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 170 MB; at 6 GB of input CPU 4874 -> 3772 s, shuffle 26.57 -> 17.81 GB, spill 0.00 -> 0.00 GB, read 52.73 -> 50.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2355 -> 2245 s, shuffle 3.85 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 8.69 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 170 MB.

@@ -115,7 +115,11 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
             return None
         return read_batches(spark, path, schema, before=batch_id)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def is_written(spark: SparkSession, batch_id: int) -> bool:
+        return all(batch_id in batches.committed(spark, root)
+                   for root in (target.table_dir, target.quarantine_dir, target.ledger_dir))
+
+    def write_outputs(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stamp = clock()
         stored = spark.read.parquet(target.ids_path or target.stored_path)
@@ -141,6 +145,12 @@ def batch_writer(target: FeedTarget, clock: Callable[[], datetime] = utc_now,
             classified.unpersist()
             first.unpersist()
             prepared.unpersist()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch may have all its outputs, and then its records need no second look,
+        # except to fail on those that break a rule.
+        if on_violation == "fail" or not is_written(batch.sparkSession, batch_id):
+            write_outputs(batch, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
