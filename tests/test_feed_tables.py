@@ -11,6 +11,7 @@ from support import assert_same_rows, data_root
 
 from urbanflow.feeds import FEED_NAMES, FEEDS, VEHICLE
 from urbanflow.operators.layout import between, write_time_layout
+from urbanflow.operators import quality
 from urbanflow.operators.quality import unique_key, with_ids
 from urbanflow.plans import dashboard, loading
 from urbanflow.sources.bus import capture_stream
@@ -34,6 +35,19 @@ def rows_scanned(df) -> int:
     return scanned(df._jdf.queryExecution().executedPlan())
 
 
+def moved(df, column: str) -> int:
+    """Shuffles of a query's plan that carry a column."""
+    def count(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        children = node.children()
+        below = sum(count(children.apply(i)) for i in range(children.size()))
+        return below + (name == "ShuffleExchangeExec" and f"{column}#" in node.output().toString())
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 def by_panel(page, panel: str, columns: list[str], pos: bool = True):
     rows = page.where(F.col("panel") == panel)
     return (rows.orderBy("pos") if pos else rows).select(*columns)
@@ -129,6 +143,31 @@ def test_stored_ids_are_looked_up_once(spark, tmp_path):
     assert flagged._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
 
 
+@pytest.mark.parametrize("limit, shuffles", [(100, 0), (2, 1)])
+def test_rows_are_joined_to_what_is_known_of_their_keys_once(spark, monkeypatch, limit, shuffles):
+    monkeypatch.setattr(quality, "NAMED_IDS_LIMIT", limit)
+    rows = spark.createDataFrame(
+        [("old", 0, 1, "a"), ("old", None, 2, "b"), ("new", 1, 3, "c"), ("new", 0, 9, "d"),
+         (None, 0, 4, "e"), ("", 0, 5, None), ("", 0, 6, "g"), ("late", 0, 7, "h"),
+         ("bare", None, 8, "i"), ("bare", 0, 10, "j")],
+        "id string, partition int, offset long, text string")
+    old, late = (spark.createDataFrame([(x,), (x,)], "id string") for x in ("old", "late"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        flagged = unique_key(rows, F.col("id").isNotNull(), old, ["partition", "offset"],
+                             earlier_keys=late)
+        assert moved(flagged, "text") == shuffles
+        got = {r.offset: (r._stored, r._repeated) for r in flagged.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert flagged.columns == [*rows.columns, "_stored", "_repeated"]
+    stored, repeated, accepted = (True, False), (False, True), (False, False)
+    assert got == {1: stored, 2: stored, 3: repeated, 9: accepted, 4: accepted, 5: accepted,
+                   6: repeated, 7: repeated, 8: repeated, 10: repeated}
+
+
 def test_lookback_finds_what_a_scan_finds_in_any_batches(spark, tmp_path):
     root = os.path.join(data_root(), "odd")
     got = loading.ingest_stored_lookback(spark, root)

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +40,21 @@ def _literal(text: str) -> str:
     return f"'{text}'"
 
 
-def with_ids(stored: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+def ids_to_name(ids: DataFrame) -> list[str]:
+    """The ids of a table; of one with more than NAMED_IDS_LIMIT, one more than that."""
+    return [row[0] for row in ids.limit(NAMED_IDS_LIMIT + 1).collect()]
+
+
+def with_ids(stored: DataFrame, ids: DataFrame, key: str = "id",
+             named: list[str] | None = None) -> DataFrame:
     """Keys of ``stored`` that occur in ``ids``, a table of distinct non-NULL keys.
 
     A filter that names the ids reaches the Parquet files: row groups whose
-    statistics or Bloom filters rule all of them out are not read.
+    statistics or Bloom filters rule all of them out are not read.  ``named`` is
+    what ``ids_to_name`` gives for the ids, if it is known already.
     """
-    named = [row[0] for row in ids.limit(NAMED_IDS_LIMIT + 1).collect()]
+    if named is None:
+        named = ids_to_name(ids)
     if len(named) > NAMED_IDS_LIMIT:
         return stored.select(key).join(ids, key, "left_semi")
     found = F.expr(f"`{key}` IN ({','.join(map(_literal, named))})") if named else F.lit(False)
@@ -106,27 +116,34 @@ def unique_key(df: DataFrame, eligible: Column, stored_keys: DataFrame,
     Only rows where ``eligible`` holds take part.  The first row of a key is
     the smallest by ``order`` among eligible rows whose key is not stored; a
     key appended by an earlier batch (``earlier_keys``) makes every row of it
-    repeated.  The per-key minimum is a partial aggregation and the join back
-    runs on key plus order columns, so a very common key is not gathered in
-    one task.  ``first`` is what ``first_rows`` gives for the same arguments;
-    it is read several times, so callers may pass it persisted.
+    repeated.  What is known of each key is put together first, so that the
+    rows themselves are joined once.  While the keys are few enough to be named,
+    they are sent to the rows, which then stay where they are, however common a
+    key is.  ``first`` is what ``first_rows`` gives for the same arguments; it is
+    read several times, so callers may pass it persisted.
     """
     if first is None:
         first = first_rows(df, eligible, order, key)
     ids = first.select(key)
-    d = df.withColumn("_eligible", eligible)
-    hits = with_ids(stored_keys, ids, key).distinct()
-    d = d.join(hits.withColumn("_hit", F.lit(True)), key, "left")
-    d = d.withColumn("_stored", F.col("_eligible") & F.col("_hit").isNotNull())
+    named = ids_to_name(ids)
+
+    def found_in(keys: DataFrame, flag: str) -> DataFrame:
+        return with_ids(keys, ids, key, named).distinct().withColumn(flag, F.lit(True))
+
+    known = first.select(key, *[F.col(c).alias(f"_first_{c}") for c in order])
+    known = known.join(found_in(stored_keys, "_hit"), key, "left")
     # All rows of a stored key are flagged as such, so its first row needs no exception.
-    d = d.join(first.withColumn("_first", F.lit(True)), [key, *order], "left")
-    repeated = F.col("_first").isNull()
+    is_first = reduce(and_, (F.col(c) == F.col(f"_first_{c}") for c in order))
+    repeated = ~F.coalesce(is_first, F.lit(False))
     if earlier_keys is not None:
-        seen = with_ids(earlier_keys, ids, key).distinct()
-        d = d.join(seen.withColumn("_seen", F.lit(True)), key, "left")
+        known = known.join(found_in(earlier_keys, "_seen"), key, "left")
         repeated = repeated | F.col("_seen").isNotNull()
+    if len(named) <= NAMED_IDS_LIMIT:
+        known = F.broadcast(known)
+    d = df.withColumn("_eligible", eligible).join(known, key, "left")
+    d = d.withColumn("_stored", F.col("_eligible") & F.col("_hit").isNotNull())
     d = d.withColumn("_repeated", F.col("_eligible") & ~F.col("_stored") & repeated)
-    return d.drop("_hit", "_first", "_seen", "_eligible")
+    return d.drop("_hit", "_seen", "_eligible", *[f"_first_{c}" for c in order])
 
 
 def stamp_processed_at(df: DataFrame, at: datetime, column: str = "processed_at") -> DataFrame:
