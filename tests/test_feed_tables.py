@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_root
 
 from urbanflow.feeds import FEED_NAMES, FEEDS, VEHICLE
-from urbanflow.operators.layout import between, write_time_layout
 from urbanflow.operators import quality
+from urbanflow.operators.layout import between, write_time_layout
 from urbanflow.operators.quality import unique_key, with_ids
 from urbanflow.plans import dashboard, loading
 from urbanflow.sources.bus import capture_stream
@@ -197,6 +197,16 @@ def test_timelines_read_only_the_dates_that_hold_the_newest_rows(spark, tmp_path
     assert got.where("timestamp IS NULL").count() > 0
 
 
+def test_the_page_looks_for_the_newest_rows_of_a_feed_once(spark, tmp_path):
+    root, tables = os.path.join(data_root(), "odd"), {}
+    for feed in FEED_NAMES:
+        write_time_layout(read_feed(spark, root, feed), table_path(str(tmp_path), feed))
+        tables[feed] = spark.read.parquet(table_path(str(tmp_path), feed))
+    plan = dashboard.page(tables)._jdf.queryExecution().optimizedPlan().toString()
+    # Each table is counted; then come two breakdowns, and the newest rows of two feeds.
+    assert plan.count("Relation [") == len(FEED_NAMES) + 2 + 2
+
+
 def test_time_filters_take_zones_into_account(spark, tmp_path):
     rows = spark.createDataFrame([("a", datetime(2026, 3, 9, 20, tzinfo=timezone.utc))],
                                  "id string, timestamp timestamp")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import FEED_NAMES, FEEDS
@@ -108,20 +108,24 @@ def page(tables: dict[str, DataFrame]) -> DataFrame:
     def counted(panel: str, counts: DataFrame) -> DataFrame:
         return counts.toDF("label", "count").select(F.lit(panel).alias("panel"), "label", "count")
 
-    def listed(panel: str, feed: str, value: str, n: int, *more: Column) -> DataFrame:
+    def listed(feed: str, value: str, panels: dict[str, int]) -> DataFrame:
+        """The newest rows of a feed, in each panel up to its number; they are looked for once."""
+        n = max(panels.values())
         rows = ops.newest_ranked(holding_newest(tables[feed], n), n,
                                  ["timestamp", "device_id", value, "location"])
-        return rows.select(F.lit(panel).alias("panel"), F.col("rank").alias("pos"), "timestamp",
-                           F.col(value).alias("value"), *more)
+        shown = [F.when(F.col("rank") <= most, F.lit(panel)) for panel, most in panels.items()]
+        recent = F.col("panel") == "recent"
+        return rows.withColumn("panel", F.explode(F.array_compact(F.array(*shown)))).select(
+            "panel", F.col("rank").alias("pos"), "timestamp", F.col(value).alias("value"),
+            F.when(recent, F.col("device_id")).alias("label"),
+            F.when(recent, F.col("location")).alias("location"))
 
     parts = [
         counted("feed", ops.counts_by_table(tables)),
         counted("weather_condition", ops.group_counts(tables["weather_data"], "weather_condition")),
         counted("incident_type", ops.group_counts(tables["emergency_data"], "type")),
-        listed("speed", "vehicle_data", "speed", TIMELINE_ROWS),
-        listed("temperature", "weather_data", "temperature", TIMELINE_ROWS),
-        listed("recent", "vehicle_data", "speed", RECENT_ROWS, F.col("device_id").alias("label"),
-               "location")]
+        listed("vehicle_data", "speed", {"speed": TIMELINE_ROWS, "recent": RECENT_ROWS}),
+        listed("weather_data", "temperature", {"temperature": TIMELINE_ROWS})]
     whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return whole.select("panel", "label", "pos", "count", "timestamp", "value", "location")
 
